@@ -1,0 +1,139 @@
+"""DuckDB statements that state what the batch jobs return.
+
+They read the raw tables as views named ``crash_reports``,
+``violation_pages`` and ``community_areas`` and recompute each result the
+slow, obvious way - the area of a point by testing it against every polygon
+edge, positions by ``row_number`` over whole days - so that the tests can
+hold the distributed plans against an independent computation.
+"""
+
+from __future__ import annotations
+
+# Shared common table expressions: landed and typed feeds, the published table.
+DATATABLE_CTES = r"""
+WITH
+crash_typed AS (
+  SELECT *,
+    strptime(CRASH_DATE, '%m/%d/%Y %I:%M:%S %p') AS crash_ts,
+    CASE WHEN regexp_full_match(coalesce(INJURIES_TOTAL, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trunc(TRY_CAST(INJURIES_TOTAL AS DOUBLE)) AS BIGINT) ELSE 0 END AS inj,
+    CASE WHEN regexp_full_match(coalesce(CRASH_HOUR, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trunc(TRY_CAST(CRASH_HOUR AS DOUBLE)) AS BIGINT) ELSE 0 END AS hr,
+    CASE WHEN regexp_full_match(coalesce(CRASH_DAY_OF_WEEK, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trunc(TRY_CAST(CRASH_DAY_OF_WEEK AS DOUBLE)) AS BIGINT) ELSE 0 END AS dow,
+    CASE WHEN regexp_full_match(coalesce(CRASH_MONTH, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trunc(TRY_CAST(CRASH_MONTH AS DOUBLE)) AS BIGINT) ELSE 0 END AS mon,
+    CASE WHEN regexp_full_match(coalesce(LATITUDE, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN coalesce(TRY_CAST(LATITUDE AS DOUBLE), 0.0) ELSE 0.0 END AS lat,
+    CASE WHEN regexp_full_match(coalesce(LONGITUDE, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN coalesce(TRY_CAST(LONGITUDE AS DOUBLE), 0.0) ELSE 0.0 END AS lon
+  FROM crash_reports
+),
+candidates AS (
+  SELECT page_id, fetched_at, generate_subscripts(data, 1) - 1 AS item, unnest(data) AS r
+  FROM violation_pages
+),
+named AS (
+  SELECT page_id, fetched_at, CAST(item AS INTEGER) AS item,
+    r[1] AS row_id, r[2] AS guid, r[3] AS meta1, r[4] AS created_at, r[5] AS meta2,
+    r[6] AS updated_at, r[7] AS meta3, r[8] AS meta4, r[9] AS address, r[10] AS camera_id,
+    strptime(r[11], '%Y-%m-%dT%H:%M:%S') AS violation_date, r[12] AS violations,
+    r[13] AS x_coordinate, r[14] AS y_coordinate, r[15] AS latitude, r[16] AS longitude,
+    r[17] AS location
+  FROM candidates
+),
+landed_violations AS (
+  SELECT * FROM named WHERE row_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY page_id, item) = 1
+),
+violation_typed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(coalesce(violations, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN CAST(trunc(TRY_CAST(violations AS DOUBLE)) AS BIGINT) ELSE 0 END AS vcount,
+    CASE WHEN regexp_full_match(coalesce(latitude, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN coalesce(TRY_CAST(latitude AS DOUBLE), 0.0) ELSE 0.0 END AS lat,
+    CASE WHEN regexp_full_match(coalesce(longitude, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+         THEN coalesce(TRY_CAST(longitude AS DOUBLE), 0.0) ELSE 0.0 END AS lon
+  FROM landed_violations
+),
+area_parts AS (SELECT area_pos, community, unnest(geometry) AS part FROM community_areas),
+area_rings AS (SELECT area_pos, community, unnest(part) AS ring FROM area_parts),
+ring_steps AS (SELECT area_pos, community, ring, unnest(range(1, len(ring))) AS i FROM area_rings),
+edges AS (
+  SELECT area_pos, community, ring[i][1] AS x1, ring[i][2] AS y1, ring[i + 1][1] AS x2, ring[i + 1][2] AS y2
+  FROM ring_steps
+),
+crash_hits AS (
+  SELECT p.src_pos, e.area_pos, e.community,
+    bool_or((e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) = 0
+            AND p.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AS on_edge,
+    sum(CASE WHEN (e.y1 > p.lat) <> (e.y2 > p.lat)
+              AND ((e.x1 - p.lon) * (e.y2 - e.y1) + (p.lat - e.y1) * (e.x2 - e.x1)) * (e.y2 - e.y1) > 0
+             THEN 1 ELSE 0 END) AS crossings
+  FROM crash_typed p JOIN edges e
+    ON p.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+  WHERE p.lon <> 0 AND p.lat <> 0
+  GROUP BY p.src_pos, e.area_pos, e.community
+),
+crash_place AS (
+  SELECT src_pos, arg_min(community, area_pos) AS place
+  FROM crash_hits WHERE NOT on_edge AND crossings % 2 = 1 GROUP BY src_pos
+),
+violation_hits AS (
+  SELECT p.row_id, e.area_pos, e.community,
+    bool_or((e.x2 - e.x1) * (p.lat - e.y1) - (e.y2 - e.y1) * (p.lon - e.x1) = 0
+            AND p.lon BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)) AS on_edge,
+    sum(CASE WHEN (e.y1 > p.lat) <> (e.y2 > p.lat)
+              AND ((e.x1 - p.lon) * (e.y2 - e.y1) + (p.lat - e.y1) * (e.x2 - e.x1)) * (e.y2 - e.y1) > 0
+             THEN 1 ELSE 0 END) AS crossings
+  FROM violation_typed p JOIN edges e
+    ON p.lat BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)
+  WHERE p.lon <> 0 AND p.lat <> 0
+  GROUP BY p.row_id, e.area_pos, e.community
+),
+violation_place AS (
+  SELECT row_id, arg_min(community, area_pos) AS place
+  FROM violation_hits WHERE NOT on_edge AND crossings % 2 = 1 GROUP BY row_id
+),
+crash_side AS (
+  SELECT c.*, cp.place AS crash_place, CAST(c.crash_ts AS DATE) AS date_r,
+    row_number() OVER (PARTITION BY CAST(c.crash_ts AS DATE) ORDER BY c.src_pos) - 1 AS n
+  FROM crash_typed c LEFT JOIN crash_place cp USING (src_pos)
+  WHERE c.crash_ts >= TIMESTAMP '2023-01-01 00:00:00'
+),
+violation_side AS (
+  SELECT v.*, vp.place AS violation_place, CAST(v.violation_date AS DATE) AS date_r,
+    row_number() OVER (PARTITION BY CAST(v.violation_date AS DATE) ORDER BY v.page_id, v.item) - 1 AS n
+  FROM violation_typed v LEFT JOIN violation_place vp USING (row_id)
+  WHERE v.violation_date >= TIMESTAMP '2023-01-01 00:00:00'
+),
+datatable AS (
+  SELECT c.CRASH_RECORD_ID, c.crash_ts AS CRASH_DATE, CAST(c.POSTED_SPEED_LIMIT AS BIGINT) AS POSTED_SPEED_LIMIT,
+    coalesce(c.TRAFFIC_CONTROL_DEVICE, '') AS TRAFFIC_CONTROL_DEVICE,
+    coalesce(c.DEVICE_CONDITION, '') AS DEVICE_CONDITION,
+    coalesce(c.WEATHER_CONDITION, '') AS WEATHER_CONDITION,
+    coalesce(c.LIGHTING_CONDITION, '') AS LIGHTING_CONDITION,
+    coalesce(c.FIRST_CRASH_TYPE, '') AS FIRST_CRASH_TYPE,
+    coalesce(c.TRAFFICWAY_TYPE, '') AS TRAFFICWAY_TYPE,
+    coalesce(c.ALIGNMENT, '') AS ALIGNMENT,
+    coalesce(c.ROADWAY_SURFACE_COND, '') AS ROADWAY_SURFACE_COND,
+    coalesce(c.ROAD_DEFECT, '') AS ROAD_DEFECT,
+    coalesce(c.CRASH_TYPE, '') AS CRASH_TYPE,
+    coalesce(c.HIT_AND_RUN_I, '') AS HIT_AND_RUN_I,
+    coalesce(c.DAMAGE, '') AS DAMAGE,
+    coalesce(c.PRIM_CONTRIBUTORY_CAUSE, '') AS PRIM_CONTRIBUTORY_CAUSE,
+    coalesce(c.SEC_CONTRIBUTORY_CAUSE, '') AS SEC_CONTRIBUTORY_CAUSE,
+    coalesce(c.MOST_SEVERE_INJURY, '') AS MOST_SEVERE_INJURY,
+    c.inj AS INJURIES_TOTAL, c.hr AS CRASH_HOUR, c.dow AS CRASH_DAY_OF_WEEK, c.mon AS CRASH_MONTH,
+    c.lat AS CRASH_LATITUDE, c.lon AS CRASH_LONGITUDE, c.crash_place AS CRASH_PLACE, c.date_r AS DATE_R,
+    v.address AS ADDRESS, v.camera_id AS CAMERA_ID, v.violation_date AS VIOLATION_DATE,
+    v.vcount AS VIOLATIONS, v.lat AS VIOLATION_LATITUDE, v.lon AS VIOLATION_LONGITUDE,
+    v.violation_place AS VIOLATION_PLACE
+  FROM crash_side c LEFT JOIN violation_side v ON c.date_r = v.date_r AND c.n = v.n
+)
+"""
+
+
+def with_datatable(select: str) -> str:
+    """A statement over the published table, with the shared expressions in front."""
+    return DATATABLE_CTES + select
