@@ -137,3 +137,397 @@ datatable AS (
 def with_datatable(select: str) -> str:
     """A statement over the published table, with the shared expressions in front."""
     return DATATABLE_CTES + select
+
+
+TAG_CRASH_AREAS_SQL = with_datatable("""
+SELECT c.src_pos, c.lon AS longitude, c.lat AS latitude, p.place AS CRASH_PLACE
+FROM crash_typed c LEFT JOIN crash_place p USING (src_pos)
+""")
+
+TAG_VIOLATION_AREAS_SQL = with_datatable("""
+SELECT v.row_id, v.lon AS longitude, v.lat AS latitude, p.place AS VIOLATION_PLACE
+FROM violation_typed v LEFT JOIN violation_place p USING (row_id)
+""")
+
+CLEAN_CRASH_FIELDS_SQL = with_datatable("""
+SELECT src_pos, inj AS INJURIES_TOTAL, hr AS CRASH_HOUR, dow AS CRASH_DAY_OF_WEEK, mon AS CRASH_MONTH,
+       lat AS LATITUDE, lon AS LONGITUDE
+FROM crash_typed
+""")
+
+CLEAN_VIOLATION_FIELDS_SQL = with_datatable("""
+SELECT row_id, vcount AS VIOLATIONS, lat AS VIOLATION_LATITUDE, lon AS VIOLATION_LONGITUDE
+FROM violation_typed
+""")
+
+LAND_VIOLATION_ROWS_SQL = with_datatable("""
+SELECT row_id, page_id, item, guid, meta1, created_at, meta2, updated_at, meta3, meta4, address, camera_id,
+       violation_date, violations, x_coordinate, y_coordinate, latitude, longitude, location
+FROM landed_violations
+""")
+
+LOAD_COMMUNITY_AREAS_SQL = """
+SELECT area_pos, community,
+       CAST(len(geometry) AS INTEGER) AS parts,
+       CAST(list_sum(list_transform(geometry, lambda p: len(p) - 1)) AS INTEGER) AS holes,
+       CAST(list_sum(list_transform(flatten(geometry), lambda r: len(r))) AS INTEGER) AS vertices,
+       list_bool_and(list_transform(flatten(geometry), lambda r: len(r) >= 4 AND r[1] = r[-1])) AS closed
+FROM community_areas
+"""
+
+PAIR_CRASHES_WITH_VIOLATIONS_SQL = with_datatable("""
+SELECT c.src_pos, c.date_r AS DATE_R, CAST(c.n AS INTEGER) AS pair_no, v.row_id
+FROM crash_side c LEFT JOIN violation_side v ON c.date_r = v.date_r AND c.n = v.n
+""")
+
+PAIR_FULL_OUTER_SQL = with_datatable("""
+SELECT coalesce(c.date_r, v.date_r) AS DATE_R, CAST(coalesce(c.n, v.n) AS INTEGER) AS pair_no,
+       c.src_pos, v.row_id
+FROM crash_side c FULL OUTER JOIN violation_side v ON c.date_r = v.date_r AND c.n = v.n
+""")
+
+DAILY_PAIRING_SUMMARY_SQL = with_datatable("""
+SELECT DATE_R, crashes, violation_rows, least(crashes, violation_rows) AS paired,
+       crashes - least(crashes, violation_rows) AS unpaired_crashes,
+       violation_rows - least(crashes, violation_rows) AS unpaired_violations
+FROM (
+  SELECT coalesce(c.d, v.d) AS DATE_R, coalesce(c.n, 0) AS crashes, coalesce(v.n, 0) AS violation_rows
+  FROM (SELECT date_r AS d, COUNT(*) AS n FROM crash_side GROUP BY 1) c
+  FULL OUTER JOIN (SELECT date_r AS d, COUNT(*) AS n FROM violation_side GROUP BY 1) v ON c.d = v.d
+)
+""")
+
+PUBLISH_DATATABLE_SQL = with_datatable("SELECT * FROM datatable")
+
+TOP_CRASH_PLACES_SQL = with_datatable("""
+SELECT CRASH_PLACE AS place, COUNT(*) AS total_crashes FROM datatable
+WHERE CRASH_PLACE IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
+""")
+
+TOP_VIOLATION_PLACES_SQL = with_datatable("""
+SELECT VIOLATION_PLACE AS place, COUNT(*) AS total_violations FROM datatable
+WHERE VIOLATION_PLACE IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
+""")
+
+TOP_VIOLATION_PLACES_WEIGHTED_SQL = with_datatable("""
+SELECT VIOLATION_PLACE AS place, CAST(SUM(VIOLATIONS) AS BIGINT) AS total_violations FROM datatable
+WHERE VIOLATION_PLACE IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 5
+""")
+
+CRASHES_BY_WEEKDAY_SQL = with_datatable("""
+SELECT dayname(CRASH_DATE) AS weekday, CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no,
+       COUNT(*) AS total_crashes
+FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 1, 2
+""")
+
+PADDED_WEEKDAY_LABELS_SQL = with_datatable("""
+SELECT rpad(dayname(CRASH_DATE), 9, ' ') AS weekday, CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no,
+       COUNT(*) AS total_crashes
+FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 1, 2
+""")
+
+VIOLATIONS_BY_WEEKDAY_SQL = with_datatable("""
+SELECT dayname(VIOLATION_DATE) AS weekday, CAST(isodow(VIOLATION_DATE) AS INTEGER) AS weekday_no,
+       COUNT(*) AS total_violations
+FROM datatable WHERE VIOLATION_DATE IS NOT NULL GROUP BY 1, 2
+""")
+
+_HOTSPOTS = """
+SELECT ROAD_DEFECT, CRASH_PLACE, total_crashes FROM (
+  SELECT ROAD_DEFECT, CRASH_PLACE, COUNT(*) AS total_crashes,
+         RANK() OVER (PARTITION BY ROAD_DEFECT ORDER BY COUNT(*) DESC) AS rk
+  FROM datatable WHERE ROAD_DEFECT IN ('RUT', 'HOLES', 'WORN SURFACE')
+  GROUP BY 1, 2
+) WHERE rk <= 5
+"""
+
+ROAD_DEFECT_HOTSPOTS_SQL = with_datatable(_HOTSPOTS)
+
+_LABELS = f"""
+SELECT CAST(row_number() OVER (ORDER BY s) - 1 AS BIGINT) AS position, label FROM (
+  SELECT label, MIN(s) AS s FROM (
+    SELECT ROAD_DEFECT AS label, rn AS s FROM ordered
+    UNION ALL
+    SELECT CRASH_PLACE AS label, 1000000000 + rn AS s FROM ordered
+  ) GROUP BY label
+)
+"""
+
+_ORDERED = f"""
+SELECT *, row_number() OVER (ORDER BY ROAD_DEFECT, total_crashes DESC, CRASH_PLACE NULLS LAST) - 1 AS rn
+FROM ({_HOTSPOTS})
+"""
+
+DEFECT_PLACE_LABELS_SQL = with_datatable(f"""
+SELECT * FROM (WITH ordered AS ({_ORDERED}) {_LABELS})
+""")
+
+DEFECT_PLACE_FLOW_LINKS_SQL = with_datatable(f"""
+SELECT * FROM (
+  WITH ordered AS ({_ORDERED}), labels AS ({_LABELS})
+  SELECT s.position AS source_id, o.ROAD_DEFECT AS source, t.position AS target_id, o.CRASH_PLACE AS target,
+         CAST(o.total_crashes AS BIGINT) AS value
+  FROM ordered o
+  JOIN labels s ON s.label IS NOT DISTINCT FROM o.ROAD_DEFECT
+  JOIN labels t ON t.label IS NOT DISTINCT FROM o.CRASH_PLACE
+)
+""")
+
+_WEATHER = """
+SELECT WEATHER_CONDITION, CRASH_PLACE, COUNT(*) AS total_crashes FROM datatable
+WHERE WEATHER_CONDITION IN ('RAIN', 'SNOW') AND CRASH_PLACE IS NOT NULL GROUP BY 1, 2
+"""
+
+WEATHER_CRASHES_BY_PLACE_SQL = with_datatable(_WEATHER)
+
+WEATHER_PLACE_HIERARCHY_SQL = with_datatable(f"""
+SELECT WEATHER_CONDITION, CRASH_PLACE, 2 AS level, total_crashes AS value,
+       CAST(total_crashes AS DOUBLE) AS weighted_value
+FROM ({_WEATHER})
+UNION ALL
+SELECT WEATHER_CONDITION, NULL, 1, SUM(total_crashes),
+       SUM(CAST(total_crashes AS DOUBLE) * total_crashes) / SUM(total_crashes)
+FROM ({_WEATHER}) GROUP BY 1
+""")
+
+_UNCONTROLLED = """
+SELECT CRASH_PLACE, COUNT(*) AS total_crashes FROM datatable
+WHERE TRAFFIC_CONTROL_DEVICE = 'NO CONTROLS' GROUP BY 1 ORDER BY 2 DESC, 1 NULLS LAST LIMIT 5
+"""
+
+UNCONTROLLED_CRASH_PLACES_SQL = with_datatable(_UNCONTROLLED)
+
+UNCONTROLLED_PLACE_SHARES_SQL = with_datatable(f"""
+SELECT CRASH_PLACE, total_crashes, 100.0 * total_crashes / SUM(total_crashes) OVER () AS percent
+FROM ({_UNCONTROLLED})
+""")
+
+UNCONTROLLED_COUNT_RANGE_SQL = with_datatable(f"""
+SELECT MIN(total_crashes) AS low, MAX(total_crashes) AS high FROM ({_UNCONTROLLED})
+""")
+
+_SPEED = """
+SELECT dayname(CRASH_DATE) AS weekday, CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no,
+       AVG(POSTED_SPEED_LIMIT) AS avg_speed_limit
+FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 1, 2
+"""
+
+SPEED_LIMIT_BY_WEEKDAY_SQL = with_datatable(_SPEED)
+
+SPEED_LIMIT_AXIS_RANGE_SQL = with_datatable(f"""
+SELECT MIN(avg_speed_limit) - 5 AS low, MAX(avg_speed_limit) + 5 AS high FROM ({_SPEED})
+""")
+
+WEEKDAY_SHARES_SQL = with_datatable("""
+SELECT series, weekday, weekday_no, total, 100.0 * total / SUM(total) OVER (PARTITION BY series) AS percent
+FROM (
+  SELECT 'crashes' AS series, dayname(CRASH_DATE) AS weekday, CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no,
+         COUNT(*) AS total FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 2, 3
+  UNION ALL
+  SELECT 'violations', dayname(VIOLATION_DATE), CAST(isodow(VIOLATION_DATE) AS INTEGER), COUNT(*)
+  FROM datatable WHERE VIOLATION_DATE IS NOT NULL GROUP BY 2, 3
+)
+""")
+
+WEEKDAY_CRASH_VIOLATION_COMPARE_SQL = with_datatable("""
+SELECT coalesce(c.weekday, v.weekday) AS weekday, coalesce(c.weekday_no, v.weekday_no) AS weekday_no,
+       coalesce(c.n, 0) AS total_crashes, coalesce(v.n, 0) AS total_violations,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN NULL ELSE coalesce(v.n, 0) / c.n END AS violations_per_crash
+FROM (SELECT dayname(CRASH_DATE) AS weekday, CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no, COUNT(*) AS n
+      FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 1, 2) c
+FULL OUTER JOIN
+     (SELECT dayname(VIOLATION_DATE) AS weekday, CAST(isodow(VIOLATION_DATE) AS INTEGER) AS weekday_no, COUNT(*) AS n
+      FROM datatable WHERE VIOLATION_DATE IS NOT NULL GROUP BY 1, 2) v
+ON c.weekday = v.weekday
+""")
+
+MONTHLY_AREA_CRASH_TREND_SQL = with_datatable("""
+SELECT CRASH_PLACE, month, crashes,
+       CASE WHEN lag(month) OVER w = month - INTERVAL 1 MONTH THEN crashes - lag(crashes) OVER w END AS change
+FROM (SELECT CRASH_PLACE, CAST(date_trunc('month', CRASH_DATE) AS DATE) AS month, COUNT(*) AS crashes
+      FROM datatable WHERE CRASH_PLACE IS NOT NULL GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY CRASH_PLACE ORDER BY month)
+""")
+
+HIT_AND_RUN_SHARE_BY_AREA_SQL = with_datatable("""
+SELECT CRASH_PLACE, COUNT(*) AS crashes, COUNT(*) FILTER (WHERE HIT_AND_RUN_I = 'Y') AS hit_and_run,
+       COUNT(*) FILTER (WHERE HIT_AND_RUN_I = 'Y') / COUNT(*) AS share
+FROM datatable GROUP BY 1
+""")
+
+HOURLY_CRASH_PROFILE_SQL = with_datatable("""
+SELECT CAST(isodow(CRASH_DATE) AS INTEGER) AS weekday_no, CAST(hour(CRASH_DATE) AS INTEGER) AS hour,
+       COUNT(*) AS crashes
+FROM datatable WHERE CRASH_DATE IS NOT NULL GROUP BY 1, 2
+""")
+
+CRASH_SEVERITY_MIX_SQL = with_datatable("""
+SELECT MOST_SEVERE_INJURY, CRASH_TYPE, COUNT(*) AS crashes, CAST(SUM(INJURIES_TOTAL) AS BIGINT) AS injuries
+FROM datatable GROUP BY 1, 2
+""")
+
+INJURY_RATE_BY_CONDITIONS_SQL = with_datatable("""
+SELECT WEATHER_CONDITION, LIGHTING_CONDITION, COUNT(*) AS crashes,
+       COUNT(*) FILTER (WHERE INJURIES_TOTAL > 0) AS injury_crashes,
+       COUNT(*) FILTER (WHERE INJURIES_TOTAL > 0) / COUNT(*) AS injury_rate
+FROM datatable GROUP BY 1, 2
+""")
+
+AREAS_WITHOUT_CRASHES_SQL = with_datatable("""
+SELECT area_pos, community FROM community_areas
+WHERE community NOT IN (SELECT CRASH_PLACE FROM datatable WHERE CRASH_PLACE IS NOT NULL)
+""")
+
+RECONCILE_LANDING_COUNTS_SQL = with_datatable("""
+SELECT 'traffic_crashes' AS name, (SELECT COUNT(*) FROM crash_reports) AS source_rows,
+       (SELECT COUNT(*) FROM crash_reports) AS stored_rows, 0 AS difference
+UNION ALL
+SELECT 'violations', (SELECT COUNT(*) FROM candidates), (SELECT COUNT(*) FROM landed_violations),
+       (SELECT COUNT(*) FROM candidates) - (SELECT COUNT(*) FROM landed_violations)
+""")
+
+CRASH_DATE_BOUNDS_SQL = with_datatable("""
+SELECT * FROM (
+  (SELECT 'crashes' AS feed, 'oldest' AS which, CRASH_RECORD_ID AS record_id, crash_ts AS ts
+   FROM crash_typed WHERE crash_ts >= TIMESTAMP '2023-01-01' ORDER BY crash_ts, src_pos LIMIT 1)
+  UNION ALL
+  (SELECT 'crashes', 'newest', CRASH_RECORD_ID, crash_ts
+   FROM crash_typed WHERE crash_ts >= TIMESTAMP '2023-01-01' ORDER BY crash_ts DESC, src_pos LIMIT 1)
+  UNION ALL
+  (SELECT 'violations', 'oldest', row_id, violation_date
+   FROM landed_violations WHERE violation_date >= TIMESTAMP '2023-01-01' ORDER BY violation_date, page_id, item LIMIT 1)
+  UNION ALL
+  (SELECT 'violations', 'newest', row_id, violation_date
+   FROM landed_violations WHERE violation_date >= TIMESTAMP '2023-01-01'
+   ORDER BY violation_date DESC, page_id, item LIMIT 1)
+)
+""")
+
+CAMERA_DAY_TOTALS_SQL = with_datatable("""
+SELECT camera_id, CAST(violation_date AS DATE) AS violation_day, COUNT(*) AS rows,
+       CAST(SUM(vcount) AS BIGINT) AS violations
+FROM violation_typed GROUP BY 1, 2
+""")
+
+TOP_VIOLATION_CAMERAS_SQL = with_datatable("""
+SELECT CAST(row_number() OVER (ORDER BY violations DESC, camera_id) AS INTEGER) AS rank, * FROM (
+  SELECT camera_id, CAST(SUM(vcount) AS BIGINT) AS violations, COUNT(DISTINCT CAST(violation_date AS DATE)) AS days
+  FROM violation_typed WHERE violation_date >= TIMESTAMP '2023-01-01' AND camera_id IS NOT NULL
+  GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
+)
+""")
+
+VIOLATIONS_BY_WEEKDAY_ALL_ROWS_SQL = with_datatable("""
+SELECT dayname(violation_date) AS weekday, CAST(isodow(violation_date) AS INTEGER) AS weekday_no,
+       COUNT(*) AS total_rows, CAST(SUM(vcount) AS BIGINT) AS total_violations
+FROM violation_typed WHERE violation_date >= TIMESTAMP '2023-01-01' GROUP BY 1, 2
+""")
+
+DUPLICATE_CAMERA_DAYS_SQL = with_datatable("""
+SELECT camera_id, CAST(violation_date AS DATE) AS violation_day,
+       list(row_id ORDER BY row_id) AS row_ids, list(violations ORDER BY row_id) AS counts
+FROM landed_violations WHERE camera_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(*) >= 2
+""")
+
+TOP_CRASH_STREETS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY crashes DESC, street) AS INTEGER) AS rank, street, crashes FROM (
+  SELECT upper(trim(coalesce(STREET_NAME, ''))) AS street, COUNT(DISTINCT CRASH_RECORD_ID) AS crashes
+  FROM crash_reports WHERE upper(trim(coalesce(STREET_NAME, ''))) <> ''
+  GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 10
+)
+"""
+
+LAND_CRASHES_UNIQUE_SQL = with_datatable("""
+SELECT CRASH_RECORD_ID, src_pos, crash_ts AS CRASH_DATE FROM crash_typed
+QUALIFY row_number() OVER (PARTITION BY CRASH_RECORD_ID ORDER BY src_pos) = 1
+""")
+
+UPSERT_CRASHES_LATEST_SQL = with_datatable("""
+SELECT CRASH_RECORD_ID, src_pos, crash_ts AS CRASH_DATE, CAST(POSTED_SPEED_LIMIT AS BIGINT) AS POSTED_SPEED_LIMIT,
+       coalesce(INJURIES_TOTAL, '') AS INJURIES_TOTAL, coalesce(DAMAGE, '') AS DAMAGE,
+       coalesce(REPORT_TYPE, '') AS REPORT_TYPE,
+       COUNT(*) OVER (PARTITION BY CRASH_RECORD_ID) AS versions
+FROM crash_typed
+QUALIFY row_number() OVER (PARTITION BY CRASH_RECORD_ID ORDER BY src_pos DESC) = 1
+""")
+
+UPSERT_VIOLATIONS_LATEST_SQL = with_datatable("""
+SELECT row_id, page_id, item, camera_id, violation_date, violations, address,
+       COUNT(*) OVER (PARTITION BY row_id) AS versions
+FROM named WHERE row_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY page_id DESC, item DESC) = 1
+""")
+
+LATE_CRASH_LINES_SQL = with_datatable("""
+SELECT src_pos, CRASH_RECORD_ID, crash_ts AS CRASH_DATE, high_mark,
+       CAST(floor(epoch(high_mark - crash_ts) / 86400) AS BIGINT) AS days_late
+FROM (
+  SELECT src_pos, CRASH_RECORD_ID, crash_ts,
+         MAX(crash_ts) OVER (ORDER BY src_pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+  FROM crash_typed
+) WHERE high_mark > crash_ts + INTERVAL 7 DAY
+""")
+
+LATE_VIOLATION_ROWS_SQL = with_datatable("""
+SELECT row_id, page_id, camera_id, violation_date, CAST(fetched_at AS TIMESTAMP) AS fetched_at,
+       CAST(floor(epoch(CAST(fetched_at AS TIMESTAMP) - violation_date) / 86400) AS BIGINT) AS days_late
+FROM landed_violations WHERE CAST(fetched_at AS TIMESTAMP) > violation_date + INTERVAL 7 DAY
+""")
+
+QUARANTINE_DUPLICATE_VIOLATIONS_SQL = with_datatable("""
+SELECT n.page_id, n.item, n.row_id, k.page_id AS kept_page_id, k.item AS kept_item,
+  (n.row_id IS NOT DISTINCT FROM k.row_id AND n.guid IS NOT DISTINCT FROM k.guid
+   AND n.meta1 IS NOT DISTINCT FROM k.meta1 AND n.created_at IS NOT DISTINCT FROM k.created_at
+   AND n.meta2 IS NOT DISTINCT FROM k.meta2 AND n.updated_at IS NOT DISTINCT FROM k.updated_at
+   AND n.meta3 IS NOT DISTINCT FROM k.meta3 AND n.meta4 IS NOT DISTINCT FROM k.meta4
+   AND n.address IS NOT DISTINCT FROM k.address AND n.camera_id IS NOT DISTINCT FROM k.camera_id
+   AND n.violation_date IS NOT DISTINCT FROM k.violation_date AND n.violations IS NOT DISTINCT FROM k.violations
+   AND n.x_coordinate IS NOT DISTINCT FROM k.x_coordinate AND n.y_coordinate IS NOT DISTINCT FROM k.y_coordinate
+   AND n.latitude IS NOT DISTINCT FROM k.latitude AND n.longitude IS NOT DISTINCT FROM k.longitude
+   AND n.location IS NOT DISTINCT FROM k.location) AS same_as_kept
+FROM named n JOIN landed_violations k ON n.row_id = k.row_id
+WHERE NOT (n.page_id = k.page_id AND n.item = k.item)
+UNION ALL
+SELECT page_id, item, row_id, NULL, NULL, NULL FROM named WHERE row_id IS NULL
+""")
+
+COORDINATE_QUALITY_SQL = with_datatable("""
+SELECT 'crashes' AS feed, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE c.lon = 0 OR c.lat = 0) AS zero_coordinate_rows,
+       COUNT(p.place) AS tagged_rows,
+       COUNT(*) FILTER (WHERE c.lon <> 0 AND c.lat <> 0 AND p.place IS NULL) AS outside_rows
+FROM crash_typed c LEFT JOIN crash_place p USING (src_pos)
+UNION ALL
+SELECT 'violations', COUNT(*), COUNT(*) FILTER (WHERE v.lon = 0 OR v.lat = 0), COUNT(p.place),
+       COUNT(*) FILTER (WHERE v.lon <> 0 AND v.lat <> 0 AND p.place IS NULL)
+FROM violation_typed v LEFT JOIN violation_place p USING (row_id)
+""")
+
+AREA_CRASH_VIOLATION_BALANCE_SQL = with_datatable("""
+SELECT coalesce(c.place, v.place) AS place, coalesce(c.crashes, 0) AS crashes,
+       coalesce(v.camera_rows, 0) AS camera_rows, coalesce(v.violations, 0) AS violations
+FROM (SELECT CRASH_PLACE AS place, COUNT(*) AS crashes FROM datatable GROUP BY 1) c
+FULL OUTER JOIN (
+  SELECT p.place, COUNT(*) AS camera_rows, CAST(SUM(t.vcount) AS BIGINT) AS violations
+  FROM violation_typed t LEFT JOIN violation_place p USING (row_id)
+  WHERE t.violation_date >= TIMESTAMP '2023-01-01' GROUP BY 1
+) v ON c.place IS NOT DISTINCT FROM v.place
+""")
+
+CRASHES_IN_DATE_RANGE_SQL = with_datatable("""
+SELECT CAST(crash_ts AS DATE) AS crash_day, COUNT(*) AS lines, COUNT(DISTINCT CRASH_RECORD_ID) AS crashes
+FROM crash_typed WHERE crash_ts >= TIMESTAMP '2024-01-01' AND crash_ts < TIMESTAMP '2024-04-01'
+GROUP BY 1
+""")
+
+NORMALIZE_CRASH_LABELS_SQL = """
+SELECT column_name, raw_label,
+       upper(trim(regexp_replace(raw_label, '\\s+', ' ', 'g'))) AS canonical, COUNT(*) AS lines
+FROM (
+  SELECT 'WEATHER_CONDITION' AS column_name, coalesce(WEATHER_CONDITION, '') AS raw_label FROM crash_reports
+  UNION ALL SELECT 'ROAD_DEFECT', coalesce(ROAD_DEFECT, '') FROM crash_reports
+  UNION ALL SELECT 'TRAFFIC_CONTROL_DEVICE', coalesce(TRAFFIC_CONTROL_DEVICE, '') FROM crash_reports
+  UNION ALL SELECT 'LIGHTING_CONDITION', coalesce(LIGHTING_CONDITION, '') FROM crash_reports
+  UNION ALL SELECT 'ROADWAY_SURFACE_COND', coalesce(ROADWAY_SURFACE_COND, '') FROM crash_reports
+) GROUP BY 1, 2
+"""
