@@ -33,7 +33,7 @@ def _as_col(c) -> Column:
 
 
 def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).cast("int")
+    return F.regexp_extract(c, pattern, idx).try_cast("int")
 
 
 def us_timestamp_or_null(c) -> Column:
