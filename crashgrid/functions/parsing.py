@@ -32,38 +32,37 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx).try_cast("int")
+def _piece(parts: Column, i: int) -> Column:
+    return F.get(parts, i).try_cast("int")
 
 
 def us_timestamp_or_null(c) -> Column:
     """``M/d/yyyy h:m:s AM`` text as TIMESTAMP_NTZ; NULL when unreadable.
 
     The hour must be 1 to 12; 12 AM is midnight and 12 PM is noon.  An
-    impossible calendar date such as 02/30 gives NULL.
+    impossible calendar date such as 02/30 gives NULL.  The text is checked
+    once against the pattern and cut once into its seven pieces.
     """
     c = _as_col(c)
-    p = US_TIMESTAMP
-    hour12 = _part(c, p, 4)
-    pm = F.upper(F.regexp_extract(c, p, 7)) == F.lit("PM")
-    hour24 = F.when(hour12 == 12, F.when(pm, F.lit(12)).otherwise(F.lit(0))).otherwise(
-        F.when(pm, hour12 + 12).otherwise(hour12)
-    )
+    parts = F.split(c, "[/ :]")
+    hour12 = _piece(parts, 3)
+    pm = F.upper(F.get(parts, 6)) == F.lit("PM")
+    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     ts = F.try_make_timestamp_ntz(
-        _part(c, p, 3), _part(c, p, 1), _part(c, p, 2), hour24, _part(c, p, 5), _part(c, p, 6)
+        _piece(parts, 2), _piece(parts, 0), _piece(parts, 1), hour24, _piece(parts, 4), _piece(parts, 5)
     )
-    ok = c.rlike(p) & hour12.between(1, 12) & (_part(c, p, 6) < 60)
+    ok = c.rlike(US_TIMESTAMP) & hour12.between(1, 12) & (_piece(parts, 5) < 60)
     return F.when(ok, ts)
 
 
 def iso_timestamp_or_null(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` text as TIMESTAMP_NTZ; NULL when unreadable."""
     c = _as_col(c)
-    p = ISO_TIMESTAMP
+    parts = F.split(c, "[-T:]")
     ts = F.try_make_timestamp_ntz(
-        _part(c, p, 1), _part(c, p, 2), _part(c, p, 3), _part(c, p, 4), _part(c, p, 5), _part(c, p, 6)
+        _piece(parts, 0), _piece(parts, 1), _piece(parts, 2), _piece(parts, 3), _piece(parts, 4), _piece(parts, 5)
     )
-    return F.when(c.rlike(p) & (_part(c, p, 6) < 60), ts)
+    return F.when(c.rlike(ISO_TIMESTAMP) & (_piece(parts, 5) < 60), ts)
 
 
 def int_or_null(c) -> Column:
@@ -74,7 +73,7 @@ def int_or_null(c) -> Column:
 
 def _strict(value: Column, raw: Column, what: str) -> Column:
     message = F.concat(F.lit(f"cannot parse {what}: "), F.coalesce(raw, F.lit("NULL")))
-    return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+    return F.coalesce(value, F.raise_error(message))
 
 
 def parse_us_timestamp(c, what: str = "timestamp") -> Column:
