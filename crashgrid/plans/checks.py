@@ -55,10 +55,10 @@ def reconcile_counts(pairs: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataF
     """``name, source_rows, stored_rows, difference`` for (name, source, stored) triples."""
     out = None
     for name, source, stored in pairs:
-        s = source.agg(F.count(F.lit(1)).alias("source_rows"))
-        t = stored.agg(F.count(F.lit(1)).alias("stored_rows"))
-        row = s.crossJoin(t).select(
-            F.lit(name).alias("name"), "source_rows", "stored_rows",
+        s = source.agg(F.count(F.lit(1)).alias("source_rows")).withColumn("name", F.lit(name))
+        t = stored.agg(F.count(F.lit(1)).alias("stored_rows")).withColumn("name", F.lit(name))
+        row = s.join(t, "name").select(
+            "name", "source_rows", "stored_rows",
             (F.col("source_rows") - F.col("stored_rows")).alias("difference"),
         )
         out = row if out is None else out.unionByName(row)

@@ -126,7 +126,7 @@ def merge_latest(
     key: Sequence[str],
     order_by: Sequence[str],
     count_col: str | None = "versions",
-    buckets: int = 64,
+    buckets: int = 16,
 ) -> None:
     """Merge a batch into a keyed table; the last row by ``order_by`` wins.
 
