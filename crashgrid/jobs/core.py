@@ -141,3 +141,18 @@ __all__ = [
     "tag_violation_areas", "clean_crash_fields", "clean_violation_fields", "load_community_areas",
     "pair_crashes_with_violations", "pair_full_outer", "daily_pairing_summary",
 ]
+
+
+def surplus_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Camera rows since the cutoff that the day-and-position pairing leaves
+    out of the published table, because their day has fewer crashes than
+    camera rows; with the camera, count and position, so the loss can be
+    audited."""
+    c, v = _dated_sides(spark, data_dir)
+    c = ordinal_within(c, "DATE_R", ["src_pos"], "pair_no", crash_chunk()).select("DATE_R", "pair_no")
+    v = ordinal_within(v, "DATE_R", ["page_id", "item"], "pair_no", violation_chunk())
+    lost = v.join(c, ["DATE_R", "pair_no"], "left_anti")
+    rows = ctx.landed_violations(spark, data_dir).select("row_id", "camera_id", "violations")
+    return lost.join(rows, "row_id").select(
+        "row_id", "DATE_R", "pair_no", "camera_id", int_or_zero(F.col("violations")).alias("violations")
+    )

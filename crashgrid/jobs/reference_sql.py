@@ -531,3 +531,9 @@ FROM (
   UNION ALL SELECT 'ROADWAY_SURFACE_COND', coalesce(ROADWAY_SURFACE_COND, '') FROM crash_reports
 ) GROUP BY 1, 2
 """
+
+SURPLUS_VIOLATION_ROWS_SQL = with_datatable("""
+SELECT v.row_id, v.date_r AS DATE_R, CAST(v.n AS INTEGER) AS pair_no, v.camera_id, v.vcount AS violations
+FROM violation_side v
+WHERE NOT EXISTS (SELECT 1 FROM crash_side c WHERE c.date_r = v.date_r AND c.n = v.n)
+""")

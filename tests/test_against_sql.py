@@ -18,6 +18,7 @@ CASES = {
     "pair_crashes_with_violations": (core.pair_crashes_with_violations, S.PAIR_CRASHES_WITH_VIOLATIONS_SQL),
     "pair_full_outer": (core.pair_full_outer, S.PAIR_FULL_OUTER_SQL),
     "daily_pairing_summary": (core.daily_pairing_summary, S.DAILY_PAIRING_SUMMARY_SQL),
+    "surplus_violation_rows": (core.surplus_violation_rows, S.SURPLUS_VIOLATION_ROWS_SQL),
     "publish_datatable": (core.publish_datatable, S.PUBLISH_DATATABLE_SQL),
     "top_crash_places": (reports.top_crash_places, S.TOP_CRASH_PLACES_SQL),
     "top_violation_places": (reports.top_violation_places, S.TOP_VIOLATION_PLACES_SQL),
