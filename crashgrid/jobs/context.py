@@ -71,6 +71,13 @@ def published(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF)
         return done
 
 
+def remember(spark: SparkSession, data_dir: str, done: Published, start=settings.DEFAULT_CUTOFF) -> None:
+    """Record a completed publication so later jobs over the same inputs reuse it."""
+    key = (checkpoint_root(spark), input_signature(data_dir, *RAW_TABLES), str(start))
+    with _lock:
+        _published[key] = done
+
+
 def publish_with_index(spark, data_dir, warehouse, index, start=settings.DEFAULT_CUTOFF) -> Published:
     from crashgrid.plans.landing import land_crashes, land_violations
     from crashgrid.plans.pipeline import build_datatable

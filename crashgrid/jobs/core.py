@@ -38,6 +38,7 @@ def publish_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land both feeds, build the datatable and replace the published table."""
     index = ctx.area_index(spark, data_dir)
     out = ctx.publish_with_index(spark, data_dir, ctx.fresh_warehouse(spark, "publish", data_dir), index)
+    ctx.remember(spark, data_dir, out)
     return spark.read.parquet(out.datatable)
 
 

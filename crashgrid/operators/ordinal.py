@@ -44,22 +44,24 @@ def ordinal_within(
     """
     order_by = list(order_by)
     chunk = F.lit(0) if chunk is None else chunk
-    data = df.withColumn("_chunk", chunk)
-    local = Window.partitionBy(key, "_chunk").orderBy(*order_by)
-    numbered = data.withColumn("_local", F.row_number().over(local) - 1)
-    sizes = data.groupBy(key, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col(key).alias("_o_key"),
-        F.col("_chunk").alias("_o_chunk"),
-        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"),
-    )
-    joined = numbered.join(
-        offsets,
-        F.col(key).eqNullSafe(F.col("_o_key")) & (F.col("_chunk") == F.col("_o_chunk")),
+    # A NULL-safe stand-in for the key: window, size table and join all use
+    # the same three plain columns, so the numbered rows keep the hash
+    # partitioning of the window and are not shuffled again for the join.
+    data = df.withColumns({
+        "_kk": F.coalesce(F.col(key).cast("string"), F.lit("")),
+        "_kn": F.col(key).isNull(),
+        "_chunk": chunk,
+    })
+    group = ["_kk", "_kn", "_chunk"]
+    numbered = data.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)) - 1
     )
+    sizes = data.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy("_kk", "_kn").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    joined = numbered.join(offsets, group)
     ordinal = (F.col("_local") + F.col("_before")).cast("int")
-    return joined.withColumn(out, ordinal).drop("_chunk", "_local", "_o_key", "_o_chunk", "_before")
+    return joined.withColumn(out, ordinal).drop(*group, "_local", "_before").select(*df.columns, out)
 
 
 def pair_by_ordinal(
