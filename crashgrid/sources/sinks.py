@@ -89,16 +89,21 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "month_start") -> DataFrame:
+def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "month_start",
+                   partitions: int | None = None) -> DataFrame:
     """Lay a table out in one folder per calendar month of ``ts_col``.
 
-    Rows are clustered by month and sorted by time inside each file, so a
-    read with a lower bound on both ``ts_col`` and the month column skips
-    whole folders, and Parquet row-group statistics skip the rest.
+    Rows are range-partitioned on (month, time): a busy month is cut into
+    several tasks instead of landing in one, and every file holds one stretch
+    of time within one month.  A read with a lower bound on both ``ts_col``
+    and the month column skips whole folders, and Parquet row-group
+    statistics on ``ts_col`` skip the rest.
     """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.withColumn(month_col, month_start(F.col(ts_col)))
     (
-        laid.repartition(month_col)
+        laid.repartitionByRange(partitions, month_col, ts_col)
         .sortWithinPartitions(month_col, ts_col)
         .write.mode("overwrite")
         .partitionBy(month_col)
