@@ -105,7 +105,7 @@ def correction_log(raw: DataFrame, id_col: str = "CRASH_RECORD_ID", pos_col: str
         F.count(F.lit(1)).alias("lines"),
         F.min(F.struct(F.col(pos_col).alias("p"), content.alias("v"))).alias("first"),
         F.max(F.struct(F.col(pos_col).alias("p"), content.alias("v"))).alias("last"),
-        F.count_distinct(F.xxhash64(*[norm[c] for c in cols]), F.hash(*[norm[c] for c in cols])).alias("distinct_versions"),
+        F.count_distinct(content).alias("distinct_versions"),
     ).where(F.col("lines") >= 2)
     names = sorted(cols, key=lambda s: s.encode())
     changed = F.array(*[
