@@ -1,4 +1,4 @@
-"""Defaults shared by the jobs: the reference cutoff and the report parameters."""
+"""Defaults shared by the jobs: the publication cutoff and the report parameters."""
 
 import datetime as _dt
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from crashgrid.jobs import checks, core, reports
-from crashgrid.jobs import reference_sql as S
+from crashgrid.jobs import duckdb_sql as S
 from tests.compare import assert_same
 
 CASES = {
