@@ -84,7 +84,7 @@ class AreaIndex:
             F.greatest("x1", "x2").alias("ex1"),
             F.least("y1", "y2").alias("ey0"),
             F.greatest("y1", "y2").alias("ey1"),
-        )
+        ).cache()
         boxes = edges.groupBy("area_pos", "community").agg(
             F.min("ex0").alias("bx0"), F.max("ex1").alias("bx1"),
             F.min("ey0").alias("by0"), F.max("ey1").alias("by1"),
@@ -120,7 +120,7 @@ class AreaIndex:
             .distinct()
             .withColumn("boundary", F.lit(True))
         )
-        marked = cell_edges.join(boundary, ["cx", "cy"], "left").fillna(False, ["boundary"])
+        marked = cell_edges.join(boundary, ["cx", "cy"], "left").fillna(False, ["boundary"]).cache()
         centre_x = F.col("cx") * s + s / 2
         centre_y = F.col("cy") * s + s / 2
         interior = (
@@ -139,6 +139,7 @@ class AreaIndex:
             .select("cx", "cy", F.lit(None).cast("string").alias("fixed_place"), "cands")
         )
         self.cells = interior.unionByName(edge_cells).cache()
+        self._parts = (edges, marked)
         stats = self.cells.agg(
             F.count("*").alias("n"),
             F.coalesce(F.sum(F.aggregate("cands", F.lit(0), lambda acc, c: acc + F.size(c["edges"]))), F.lit(0)).alias("e"),
@@ -149,6 +150,10 @@ class AreaIndex:
         # cell, 32 bytes per stored edge.
         self.estimated_bytes = self.cell_rows * 96 + self.edge_entries * 48
         self.broadcastable = self.estimated_bytes <= broadcast_limit
+        # The cell table is cached; the tables it was built from are not needed.
+        for part in self._parts:
+            part.unpersist()
+        del self._parts
 
     def lookup_table(self) -> DataFrame:
         table = self.cells.select(
