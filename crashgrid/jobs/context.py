@@ -89,8 +89,13 @@ def publish_with_index(spark, data_dir, warehouse, index, start=settings.DEFAULT
         f"{warehouse}/{settings.VIOLATION_TABLE}",
         f"{warehouse}/{settings.DATATABLE}",
     )
-    crashes = land_crashes(spark, crash_lines(spark, data_dir), out.crashes)
-    violations = land_violations(spark, pages(spark, data_dir), out.violations)
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The two landings are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        c = pool.submit(land_crashes, spark, crash_lines(spark, data_dir), out.crashes)
+        v = pool.submit(land_violations, spark, pages(spark, data_dir), out.violations)
+        crashes, violations = c.result(), v.result()
     replace_table(build_datatable(crashes, violations, index, start), out.datatable)
     return out
 

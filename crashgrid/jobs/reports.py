@@ -131,16 +131,28 @@ def areas_without_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.areas_without_crashes(ctx.areas(spark, data_dir), ctx.datatable(spark, data_dir))
 
 
-def run_all_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_reports(spark: SparkSession, data_dir: str, concurrency: int = 8) -> DataFrame:
     """Publish once, write every report and chart dataset, and list them with
-    their row counts."""
+    their row counts.
+
+    The reports are independent small jobs over one table, so they are
+    submitted together from a few threads and Spark schedules their tasks
+    side by side.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     done = ctx.published(spark, data_dir)
     t = spark.read.parquet(done.datatable)
     reports = R.run_all(t, ctx.areas(spark, data_dir))
+    paths = {name: f"{done.warehouse}/reports/{name}" for name in reports}
+
+    def write(name: str) -> None:
+        reports[name].coalesce(1).write.mode("overwrite").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        list(pool.map(write, reports))
     listing = None
-    for name, df in reports.items():
-        path = f"{done.warehouse}/reports/{name}"
-        df.coalesce(1).write.mode("overwrite").parquet(path)
+    for name, path in paths.items():
         row = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows", F.lit(path).alias("path")
         )

@@ -135,8 +135,13 @@ def publish(
         f"{warehouse}/{settings.VIOLATION_TABLE}",
         f"{warehouse}/{settings.DATATABLE}",
     )
-    crashes = land_crashes(spark, read_crash_export(spark, crash_source), out.crashes)
-    violations = land_violations(spark, read_violation_pages(spark, pages_source), out.violations)
+    from concurrent.futures import ThreadPoolExecutor
+
+    # The two landings are independent jobs; Spark runs them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        c = pool.submit(land_crashes, spark, read_crash_export(spark, crash_source), out.crashes)
+        v = pool.submit(land_violations, spark, read_violation_pages(spark, pages_source), out.violations)
+        crashes, violations = c.result(), v.result()
     areas = read_areas(spark, areas_source)
     index = AreaIndex(areas) if cell_size is None else AreaIndex(areas, cell_size)
     replace_table(build_datatable(crashes, violations, index, start), out.datatable)
