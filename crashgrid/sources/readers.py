@@ -12,6 +12,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,11 +74,13 @@ def read_positional_json(
     """
     schema = T.StructType([T.StructField(field, T.ArrayType(T.ArrayType(T.StringType())))])
     df = spark.read.schema(schema).option("multiLine", True).json(path)
-    df = df.withColumn("_file", F.col("_metadata.file_path"))
+    # Local paths are spelled file:/x by the scan and file:///x by the file
+    # listing; compare them without the scheme's slashes.
+    df = df.withColumn("_file", F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "/"))
     if page_id is None:
         # Number the files in name order.  The file list is metadata the
         # driver already holds, so the lookup table has one row per file.
-        files = sorted(df.inputFiles())
+        files = sorted(re.sub(r"^file:/+", "/", f) for f in df.inputFiles())
         lookup = spark.createDataFrame(
             [(f, i) for i, f in enumerate(files)], "_file string, _page bigint"
         )
