@@ -17,6 +17,7 @@ from crashgrid.functions.calendar import (
     weekday_number,
     weekday_name,
     month_start,
+    ntz_literal,
 )
 from crashgrid.functions.text import canonical_label, strip_text, street_key
 from crashgrid.functions.geometry import contains_point, on_any_edge, crossing_count
@@ -35,6 +36,7 @@ __all__ = [
     "weekday_number",
     "weekday_name",
     "month_start",
+    "ntz_literal",
     "canonical_label",
     "strip_text",
     "street_key",

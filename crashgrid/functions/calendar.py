@@ -33,3 +33,21 @@ def weekday_name(c, padded: bool = False) -> Column:
 def month_start(c) -> Column:
     """First day of the calendar month of a timestamp or date."""
     return F.trunc(calendar_date(c), "month")
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal holding exactly the given wall-clock time.
+
+    ``F.lit`` of a Python datetime makes a zoned timestamp, and casting it to
+    TIMESTAMP_NTZ applies the session zone; going through text does not.
+    Accepts a datetime, a date (midnight) or ``yyyy-MM-dd[ HH:mm:ss]`` text.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashgrid.functions.calendar import ntz_literal
 from crashgrid.functions.parsing import float_or_zero, int_or_zero
 
 
@@ -58,4 +59,4 @@ def coerce_float_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def since(df: DataFrame, ts_col: str, start) -> DataFrame:
     """Rows at or after ``start`` (inclusive, wall-clock)."""
-    return df.where(F.col(ts_col) >= F.lit(start).cast("timestamp_ntz"))
+    return df.where(F.col(ts_col) >= ntz_literal(start))

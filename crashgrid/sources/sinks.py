@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashgrid.functions.calendar import month_start
+from crashgrid.functions.calendar import month_start, ntz_literal
 from crashgrid.session import table_exists
 
 
@@ -114,12 +114,12 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "mont
 
 def month_bounds_filter(ts_col: str, start, end=None, month_col: str = "month_start") -> Column:
     """Filter on a month-laid-out table that also prunes month folders."""
-    cond = (F.col(ts_col) >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col(month_col) >= F.trunc(F.to_date(F.lit(start).cast("timestamp_ntz")), "month")
+    cond = (F.col(ts_col) >= ntz_literal(start)) & (
+        F.col(month_col) >= F.trunc(F.to_date(ntz_literal(start)), "month")
     )
     if end is not None:
-        cond = cond & (F.col(ts_col) < F.lit(end).cast("timestamp_ntz")) & (
-            F.col(month_col) <= F.to_date(F.lit(end).cast("timestamp_ntz"))
+        cond = cond & (F.col(ts_col) < ntz_literal(end)) & (
+            F.col(month_col) <= F.to_date(ntz_literal(end))
         )
     return cond
 

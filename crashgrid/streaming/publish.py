@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid import settings
-from crashgrid.functions.calendar import calendar_date
+from crashgrid.functions.calendar import calendar_date, ntz_literal
 from crashgrid.functions.parsing import iso_timestamp_or_null
 from crashgrid.operators.spatial import AreaIndex
 from crashgrid.plans.pipeline import build_datatable
@@ -40,7 +40,7 @@ class StreamingPublisher:
         self.base = base
 
     def _repair(self, days: DataFrame) -> None:
-        days = days.where(F.col("DATE_R") >= F.to_date(F.lit(self.start).cast("timestamp_ntz"))).distinct()
+        days = days.where(F.col("DATE_R") >= F.to_date(ntz_literal(self.start))).distinct()
         days = days.checkpoint()
         if days.isEmpty() or not table_exists(self.spark, self.crashes):
             return

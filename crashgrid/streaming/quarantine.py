@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashgrid.functions.calendar import ntz_literal
 from crashgrid.functions.parsing import us_timestamp_or_null
 from crashgrid.plans.checks import late_lines
 from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
@@ -30,7 +31,7 @@ def late_quarantine_stream(spark: SparkSession, source_dir: str, on_time: str, l
         if prior is not None:
             # One timestamp: the greatest crash time of all earlier batches.
             judged = judged.withColumn(
-                "high_mark", F.greatest(F.col("high_mark"), F.lit(prior).cast("timestamp_ntz"))
+                "high_mark", F.greatest(F.col("high_mark"), ntz_literal(prior))
             ).withColumn(
                 "late", F.coalesce(F.col("high_mark") > F.col("CRASH_DATE") + F.make_dt_interval(F.lit(days)),
                                    F.lit(False))

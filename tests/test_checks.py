@@ -47,3 +47,28 @@ def test_late_lines_match_a_running_maximum(spark):
             want[i] = (high - t).days
         high = t if high is None else max(high, t)
     assert got == want
+
+
+def test_correction_log_on_real_lines(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from crashgrid.jobs import checks
+
+    data_dir = os.path.join(data_root, "odd")
+    got = {r.CRASH_RECORD_ID: (r.lines, r.first_pos, r.last_pos, r.distinct_versions, tuple(r.changed_columns))
+           for r in checks.crash_correction_log(spark, data_dir).collect()}
+    raw = pd.read_parquet(os.path.join(data_dir, "crash_reports.parquet"))
+    cols = [c for c in raw.columns if c != "src_pos"]
+    norm = raw[cols].fillna("")
+    want = {}
+    for rid, idx in raw.groupby("CRASH_RECORD_ID").groups.items():
+        if len(idx) < 2:
+            continue
+        part = raw.loc[idx].sort_values("src_pos")
+        first, last = norm.loc[part.index[0]], norm.loc[part.index[-1]]
+        changed = tuple(sorted((c for c in cols if first[c] != last[c]), key=lambda s: s.encode()))
+        versions = len({tuple(norm.loc[i]) for i in part.index})
+        want[rid] = (len(idx), int(part.src_pos.iloc[0]), int(part.src_pos.iloc[-1]), versions, changed)
+    assert got == want
