@@ -60,3 +60,26 @@ def coerce_float_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def since(df: DataFrame, ts_col: str, start) -> DataFrame:
     """Rows at or after ``start`` (inclusive, wall-clock)."""
     return df.where(F.col(ts_col) >= ntz_literal(start))
+
+
+def select_columns(df: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+    """Select columns under new names: ``{"place": "CRASH_PLACE"}``; a source may repeat."""
+    return df.select(*[F.col(src).alias(name) for name, src in aliases.items()])
+
+
+def where_not_null(df: DataFrame, *cols: str) -> DataFrame:
+    """Rows with no NULL in any of ``cols``."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def where_in(df: DataFrame, col: str, values) -> DataFrame:
+    """Rows whose ``col`` equals one of ``values`` exactly (case and blanks matter)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
+def where_equals(df: DataFrame, col: str, value) -> DataFrame:
+    """Rows whose ``col`` equals ``value`` exactly."""
+    return df.where(F.col(col) == F.lit(value))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashgrid import settings
 from crashgrid.functions.calendar import month_start, weekday_name, weekday_number
+from crashgrid.operators.cleaning import where_equals, where_in, where_not_null
 from crashgrid.operators.ranking import top_k, top_per_group
 from crashgrid.operators.shaping import (
     distinct_labels,
@@ -28,7 +29,7 @@ from crashgrid.operators.shaping import (
 def _count_top(t: DataFrame, group: str, k: int, name: str, alias: str,
                weight: str | None = None) -> DataFrame:
     measure = F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(weight), F.lit(0))
-    agg = t.where(F.col(group).isNotNull()).groupBy(F.col(group).alias(alias)).agg(
+    agg = where_not_null(t, group).groupBy(F.col(group).alias(alias)).agg(
         measure.cast("bigint").alias(name)
     )
     return top_k(agg, name, k, [F.col(alias).asc()])
@@ -67,7 +68,7 @@ def road_defect_hotspots(t: DataFrame, defects: Sequence[str] = settings.DEFAULT
                          n: int = 5) -> DataFrame:
     """Per defect, the areas ranked in the top n by crashes, ties kept, NULL area competing."""
     agg = (
-        t.where(F.col("ROAD_DEFECT").isin(list(defects)))
+        where_in(t, "ROAD_DEFECT", defects)
         .groupBy("ROAD_DEFECT", "CRASH_PLACE")
         .agg(F.count(F.lit(1)).alias("total_crashes"))
     )
@@ -77,7 +78,7 @@ def road_defect_hotspots(t: DataFrame, defects: Sequence[str] = settings.DEFAULT
 def weather_crashes_by_place(t: DataFrame, conditions: Sequence[str] = settings.DEFAULT_WEATHER) -> DataFrame:
     """Crashes per weather condition and area, NULL area excluded, no limit."""
     return (
-        t.where(F.col("WEATHER_CONDITION").isin(list(conditions)) & F.col("CRASH_PLACE").isNotNull())
+        where_not_null(where_in(t, "WEATHER_CONDITION", conditions), "CRASH_PLACE")
         .groupBy("WEATHER_CONDITION", "CRASH_PLACE")
         .agg(F.count(F.lit(1)).alias("total_crashes"))
     )
@@ -86,7 +87,7 @@ def weather_crashes_by_place(t: DataFrame, conditions: Sequence[str] = settings.
 def uncontrolled_crash_places(t: DataFrame, k: int = 5, label: str = settings.NO_CONTROLS) -> DataFrame:
     """Top areas for crashes with no traffic control; NULL area competes and sorts last on ties."""
     agg = (
-        t.where(F.col("TRAFFIC_CONTROL_DEVICE") == label)
+        where_equals(t, "TRAFFIC_CONTROL_DEVICE", label)
         .groupBy("CRASH_PLACE")
         .agg(F.count(F.lit(1)).alias("total_crashes"))
     )
