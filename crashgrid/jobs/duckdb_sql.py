@@ -285,7 +285,7 @@ SELECT WEATHER_CONDITION, CRASH_PLACE, 2 AS level, total_crashes AS value,
        CAST(total_crashes AS DOUBLE) AS weighted_value
 FROM ({_WEATHER})
 UNION ALL
-SELECT WEATHER_CONDITION, NULL, 1, SUM(total_crashes),
+SELECT WEATHER_CONDITION, NULL, 1, CAST(SUM(total_crashes) AS BIGINT),
        SUM(CAST(total_crashes AS DOUBLE) * total_crashes) / SUM(total_crashes)
 FROM ({_WEATHER}) GROUP BY 1
 """)
