@@ -286,3 +286,27 @@ def area_crash_violation_balance(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+
+
+def area_monthly_crashes_and_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area and calendar month since the cutoff: crashes of the published
+    table beside all landed camera rows and their recorded violations, so
+    enforcement and crashes can be followed together over time."""
+    crashes = ctx.datatable(spark, data_dir).groupBy(
+        F.col("CRASH_PLACE").alias("place"), F.trunc(F.to_date("CRASH_DATE"), "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("crashes"))
+    v = _landed_since(spark, data_dir).select(
+        float_or_zero(F.col("longitude")).alias("lon"), float_or_zero(F.col("latitude")).alias("lat"),
+        int_or_zero(F.col("violations")).alias("n"), F.trunc(F.to_date("violation_date"), "month").alias("month"),
+    )
+    cams = tag_area(v, ctx.area_index(spark, data_dir), "lon", "lat", "place").groupBy("place", "month").agg(
+        F.count(F.lit(1)).alias("camera_rows"), F.sum("n").cast("bigint").alias("violations"))
+    on = crashes["place"].eqNullSafe(cams["place"]) & (crashes["month"] == cams["month"])
+    j = crashes.join(cams, on, "full_outer")
+    return j.select(
+        F.coalesce(crashes["place"], cams["place"]).alias("place"),
+        F.coalesce(crashes["month"], cams["month"]).alias("month"),
+        F.coalesce("crashes", F.lit(0)).cast("bigint").alias("crashes"),
+        F.coalesce("camera_rows", F.lit(0)).cast("bigint").alias("camera_rows"),
+        F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+    )

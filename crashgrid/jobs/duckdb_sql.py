@@ -537,3 +537,17 @@ SELECT v.row_id, v.date_r AS DATE_R, CAST(v.n AS INTEGER) AS pair_no, v.camera_i
 FROM violation_side v
 WHERE NOT EXISTS (SELECT 1 FROM crash_side c WHERE c.date_r = v.date_r AND c.n = v.n)
 """)
+
+AREA_MONTHLY_CRASHES_AND_VIOLATIONS_SQL = with_datatable("""
+SELECT coalesce(c.place, v.place) AS place, coalesce(c.month, v.month) AS month,
+       coalesce(c.crashes, 0) AS crashes, coalesce(v.camera_rows, 0) AS camera_rows,
+       coalesce(v.violations, 0) AS violations
+FROM (SELECT CRASH_PLACE AS place, CAST(date_trunc('month', CRASH_DATE) AS DATE) AS month, COUNT(*) AS crashes
+      FROM datatable GROUP BY 1, 2) c
+FULL OUTER JOIN (
+  SELECT p.place, CAST(date_trunc('month', t.violation_date) AS DATE) AS month, COUNT(*) AS camera_rows,
+         CAST(SUM(t.vcount) AS BIGINT) AS violations
+  FROM violation_typed t LEFT JOIN violation_place p USING (row_id)
+  WHERE t.violation_date >= TIMESTAMP '2023-01-01' GROUP BY 1, 2
+) v ON c.place IS NOT DISTINCT FROM v.place AND c.month = v.month
+""")

@@ -59,6 +59,8 @@ CASES = {
     "quarantine_duplicate_violations": (checks.quarantine_duplicate_violations, S.QUARANTINE_DUPLICATE_VIOLATIONS_SQL),
     "coordinate_quality": (checks.coordinate_quality, S.COORDINATE_QUALITY_SQL),
     "area_crash_violation_balance": (checks.area_crash_violation_balance, S.AREA_CRASH_VIOLATION_BALANCE_SQL),
+    "area_monthly_crashes_and_violations": (checks.area_monthly_crashes_and_violations,
+                                            S.AREA_MONTHLY_CRASHES_AND_VIOLATIONS_SQL),
     "crashes_in_date_range": (checks.crashes_in_date_range, S.CRASHES_IN_DATE_RANGE_SQL),
     "normalize_crash_labels": (checks.normalize_crash_labels, S.NORMALIZE_CRASH_LABELS_SQL),
 }
