@@ -36,9 +36,13 @@ def run_until_caught_up(stream: DataFrame, handle: Callable[[DataFrame, int], No
         raise RuntimeError(str(query.exception()))
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write a batch's rows to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: str | None = None) -> None:
+    """Write a batch's rows to its own folder, replacing an earlier attempt,
+    optionally laid out in sub-folders by ``partition_by``."""
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(f"{table}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:

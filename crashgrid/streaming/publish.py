@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid import settings
-from crashgrid.functions.calendar import calendar_date, ntz_literal
+from crashgrid.functions.calendar import calendar_date, month_start, ntz_literal
 from crashgrid.functions.parsing import iso_timestamp_or_null
 from crashgrid.operators.spatial import AreaIndex
 from crashgrid.plans.pipeline import build_datatable
@@ -44,10 +44,15 @@ class StreamingPublisher:
         days = days.checkpoint()
         if days.isEmpty() or not table_exists(self.spark, self.crashes):
             return
-        crashes = self.spark.read.parquet(self.crashes).drop("batch_id")
+        # The months of the touched days: a short list, bounded by the calendar,
+        # that prunes the month folders of both landing tables.
+        months = [r[0] for r in days.select(F.trunc("DATE_R", "month")).distinct().collect()]
+        crashes = self.spark.read.parquet(self.crashes).where(F.col("month_start").isin(months))
+        crashes = crashes.drop("batch_id", "month_start")
         crashes = crashes.join(days, calendar_date("CRASH_DATE") == days["DATE_R"], "left_semi")
         if table_exists(self.spark, self.violations):
-            violations = self.spark.read.parquet(self.violations).drop("batch_id")
+            violations = self.spark.read.parquet(self.violations).where(F.col("month_start").isin(months))
+            violations = violations.drop("batch_id", "month_start")
         else:
             violations = self.spark.createDataFrame([], _violation_schema())
         violations = violations.join(days, calendar_date("violation_date") == days["DATE_R"], "left_semi")
@@ -61,7 +66,8 @@ class StreamingPublisher:
 
     def crash_batch(self, batch: DataFrame, batch_id: int) -> None:
         typed = type_crash_lines_lenient(batch).checkpoint()
-        write_batch(typed.where("_valid").drop("_valid"), self.crashes, batch_id)
+        good = typed.where("_valid").drop("_valid").withColumn("month_start", month_start("CRASH_DATE"))
+        write_batch(good, self.crashes, batch_id, partition_by="month_start")
         write_batch(typed.where(~F.col("_valid")).select("src_pos"), self.quarantine + "/crashes", batch_id)
         self._repair(typed.where("_valid").select(calendar_date("CRASH_DATE").alias("DATE_R")))
 
@@ -74,10 +80,11 @@ class StreamingPublisher:
         stored = read_batches(self.spark, self.violations, before=batch_id)
         if stored is not None:
             firsts = firsts.join(stored.select("row_id"), "row_id", "left_anti")
-        write_batch(firsts, self.violations, batch_id)
+        firsts = firsts.withColumn("month_start", month_start("violation_date"))
+        write_batch(firsts, self.violations, batch_id, partition_by="month_start")
         write_batch(cand.where(F.col("row_id").isNull() | F.col("_date").isNull()).select("page_id", "item"),
                     self.quarantine + "/violations", batch_id)
-        landed = self.spark.read.parquet(f"{self.violations}/batch_id={batch_id}")
+        landed = self.spark.read.parquet(f"{self.violations}/batch_id={batch_id}").drop("month_start")
         self._repair(landed.select(calendar_date("violation_date").alias("DATE_R")))
 
     def run_crashes(self, source_dir: str, files_per_batch: int = 1) -> None:
@@ -89,8 +96,7 @@ class StreamingPublisher:
                             f"{self.base}/_progress/pages")
 
     def table(self) -> DataFrame:
-        t = self.spark.read.parquet(self.datatable)
-        return t
+        return self.spark.read.parquet(self.datatable)
 
 
 def _violation_schema() -> str:
