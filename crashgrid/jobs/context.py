@@ -79,25 +79,16 @@ def remember(spark: SparkSession, data_dir: str, done: Published, start=settings
 
 
 def publish_with_index(spark, data_dir, warehouse, index, start=settings.DEFAULT_CUTOFF) -> Published:
-    from crashgrid.plans.landing import land_crashes, land_violations
-    from crashgrid.plans.pipeline import build_datatable
-    from crashgrid.sources.sinks import replace_table
-
-    out = Published(
+    """Publish the raw tables of ``data_dir`` into ``warehouse`` with a prebuilt area index."""
+    return publish(
+        spark,
+        raw_path(data_dir, "crash_reports"),
+        raw_path(data_dir, "violation_pages"),
+        raw_path(data_dir, "community_areas"),
         warehouse,
-        f"{warehouse}/{settings.CRASH_TABLE}",
-        f"{warehouse}/{settings.VIOLATION_TABLE}",
-        f"{warehouse}/{settings.DATATABLE}",
+        start,
+        index=index,
     )
-    from concurrent.futures import ThreadPoolExecutor
-
-    # The two landings are independent jobs; Spark runs them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        c = pool.submit(land_crashes, spark, crash_lines(spark, data_dir), out.crashes)
-        v = pool.submit(land_violations, spark, pages(spark, data_dir), out.violations)
-        crashes, violations = c.result(), v.result()
-    replace_table(build_datatable(crashes, violations, index, start), out.datatable)
-    return out
 
 
 def datatable(spark: SparkSession, data_dir: str) -> DataFrame:

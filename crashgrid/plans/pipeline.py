@@ -127,22 +127,27 @@ def publish(
     warehouse: str,
     start=settings.DEFAULT_CUTOFF,
     cell_size: float | None = None,
+    index: AreaIndex | None = None,
 ) -> Published:
-    """Raw exports to the published table: land both feeds, build, replace."""
+    """Raw exports to the published table: land both feeds, build, replace.
+
+    ``index`` reuses an area index built earlier for the same layer.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     out = Published(
         warehouse,
         f"{warehouse}/{settings.CRASH_TABLE}",
         f"{warehouse}/{settings.VIOLATION_TABLE}",
         f"{warehouse}/{settings.DATATABLE}",
     )
-    from concurrent.futures import ThreadPoolExecutor
-
     # The two landings are independent jobs; Spark runs them side by side.
     with ThreadPoolExecutor(max_workers=2) as pool:
         c = pool.submit(land_crashes, spark, read_crash_export(spark, crash_source), out.crashes)
         v = pool.submit(land_violations, spark, read_violation_pages(spark, pages_source), out.violations)
         crashes, violations = c.result(), v.result()
-    areas = read_areas(spark, areas_source)
-    index = AreaIndex(areas) if cell_size is None else AreaIndex(areas, cell_size)
+    if index is None:
+        areas = read_areas(spark, areas_source)
+        index = AreaIndex(areas) if cell_size is None else AreaIndex(areas, cell_size)
     replace_table(build_datatable(crashes, violations, index, start), out.datatable)
     return out

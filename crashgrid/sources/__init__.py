@@ -19,6 +19,8 @@ from crashgrid.sources.sinks import (
     replace_table,
     write_by_month,
     merge_latest,
+    first_per_key,
+    last_per_key,
 )
 
 __all__ = [
@@ -38,4 +40,6 @@ __all__ = [
     "replace_table",
     "write_by_month",
     "merge_latest",
+    "first_per_key",
+    "last_per_key",
 ]

@@ -47,8 +47,7 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
         .option("multiLine", multi_line)
         .csv(path)
     )
-    text_cols = [c for c in df.columns]
-    df = df.fillna("", subset=text_cols)
+    df = df.fillna("", subset=df.columns)
     return df.withColumn("src_pos", F.monotonically_increasing_id())
 
 

@@ -21,7 +21,7 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key by ``order_by``.
 
     ``min`` over a struct led by the order columns picks the whole first row
@@ -34,7 +34,7 @@ def _first_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -
     return agg.select(*key, *[F.col(f"_first._v_{c}").alias(c) for c in others]).select(*df.columns)
 
 
-def _last_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def last_per_key(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     others = [c for c in df.columns if c not in key]
     packed = F.struct(*[F.col(c) for c in order_by], *[F.col(c).alias(f"_v_{c}") for c in others])
     agg = df.groupBy(*key).agg(F.max(packed).alias("_last"))
@@ -58,7 +58,7 @@ def insert_new(
     candidates = batch
     for k in key:
         candidates = candidates.where(F.col(k).isNotNull())
-    firsts = _first_per_key(candidates, key, order_by)
+    firsts = first_per_key(candidates, key, order_by)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*key)
         firsts = firsts.join(stored, key, "left_anti")
@@ -153,10 +153,10 @@ def merge_latest(
         union = incoming
     if count_col:
         totals = union.groupBy(*key).agg(F.sum(count_col).alias("_total"))
-        latest = _last_per_key(union.drop(count_col), key, order_by)
+        latest = last_per_key(union.drop(count_col), key, order_by)
         merged = latest.join(totals, key).withColumnRenamed("_total", count_col)
     else:
-        latest = _last_per_key(union, key, order_by)
+        latest = last_per_key(union, key, order_by)
         merged = latest
     merged = merged.checkpoint()
     (

@@ -21,7 +21,7 @@ from crashgrid.operators.spatial import AreaIndex
 from crashgrid.plans.pipeline import build_datatable
 from crashgrid.session import table_exists
 from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
-from crashgrid.sources.sinks import _first_per_key
+from crashgrid.sources.sinks import first_per_key
 from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
 from crashgrid.streaming.landing import type_crash_lines_lenient
 
@@ -76,7 +76,7 @@ class StreamingPublisher:
         cand = cand.withColumn("_date", iso_timestamp_or_null(F.col("violation_date")))
         good = cand.where(F.col("row_id").isNotNull() & F.col("_date").isNotNull()).withColumn(
             "violation_date", F.col("_date")).drop("_date")
-        firsts = _first_per_key(good, ["row_id"], ["page_id", "item"])
+        firsts = first_per_key(good, ["row_id"], ["page_id", "item"])
         stored = read_batches(self.spark, self.violations, before=batch_id)
         if stored is not None:
             firsts = firsts.join(stored.select("row_id"), "row_id", "left_anti")
