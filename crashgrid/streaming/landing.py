@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashgrid.functions.parsing import int_or_null, iso_timestamp_or_null, us_timestamp_or_null
 from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
 from crashgrid.sources.sinks import first_per_key
-from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
+from crashgrid.streaming.common import drop_stored_keys, feed, read_batches, run_until_caught_up, write_batch
 
 CRASH_TIMESTAMPS = ("CRASH_DATE", "DATE_POLICE_NOTIFIED")
 
@@ -59,8 +59,7 @@ def land_page_stream(spark: SparkSession, source_dir: str, landing: str, quarant
             "violation_date", F.col("_date")).drop("_date")
         firsts = first_per_key(good, ["row_id"], ["page_id", "item"])
         stored = read_batches(spark, landing, before=batch_id)
-        if stored is not None:
-            firsts = firsts.join(stored.select("row_id"), "row_id", "left_anti")
+        firsts = drop_stored_keys(firsts.checkpoint(), stored, "row_id")
         write_batch(firsts, landing, batch_id)
         write_batch(bad.drop("_date"), quarantine, batch_id)
 

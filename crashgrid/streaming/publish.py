@@ -22,7 +22,7 @@ from crashgrid.plans.pipeline import build_datatable
 from crashgrid.session import table_exists
 from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
 from crashgrid.sources.sinks import first_per_key
-from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
+from crashgrid.streaming.common import drop_stored_keys, feed, read_batches, run_until_caught_up, write_batch
 from crashgrid.streaming.landing import type_crash_lines_lenient
 
 
@@ -78,8 +78,7 @@ class StreamingPublisher:
             "violation_date", F.col("_date")).drop("_date")
         firsts = first_per_key(good, ["row_id"], ["page_id", "item"])
         stored = read_batches(self.spark, self.violations, before=batch_id)
-        if stored is not None:
-            firsts = firsts.join(stored.select("row_id"), "row_id", "left_anti")
+        firsts = drop_stored_keys(firsts.checkpoint(), stored, "row_id")
         firsts = firsts.withColumn("month_start", month_start("violation_date"))
         write_batch(firsts, self.violations, batch_id, partition_by="month_start")
         write_batch(cand.where(F.col("row_id").isNull() | F.col("_date").isNull()).select("page_id", "item"),
