@@ -133,19 +133,16 @@ def publish(
 
     ``index`` reuses an area index built earlier for the same layer.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     out = Published(
         warehouse,
         f"{warehouse}/{settings.CRASH_TABLE}",
         f"{warehouse}/{settings.VIOLATION_TABLE}",
         f"{warehouse}/{settings.DATATABLE}",
     )
-    # The two landings are independent jobs; Spark runs them side by side.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        c = pool.submit(land_crashes, spark, read_crash_export(spark, crash_source), out.crashes)
-        v = pool.submit(land_violations, spark, read_violation_pages(spark, pages_source), out.violations)
-        crashes, violations = c.result(), v.result()
+    # Crashes land first: an unreadable crash line fails the run before any
+    # camera row is committed, so a failed run leaves no landing behind.
+    crashes = land_crashes(spark, read_crash_export(spark, crash_source), out.crashes)
+    violations = land_violations(spark, read_violation_pages(spark, pages_source), out.violations)
     if index is None:
         areas = read_areas(spark, areas_source)
         index = AreaIndex(areas) if cell_size is None else AreaIndex(areas, cell_size)

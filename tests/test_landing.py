@@ -105,3 +105,21 @@ def test_csv_source_keeps_text(spark, scratch):
         f.write('CRASH_RECORD_ID,STREET_NAME,NOTE\nabc,,"x, ""y"""\n')
     rows = read_csv_text(spark, path).collect()
     assert rows[0].STREET_NAME == "" and rows[0].NOTE == 'x, "y"'
+
+
+def test_failed_publication_commits_nothing(spark, scratch):
+    from crashgrid.plans.pipeline import publish
+
+    # Made-up export with one impossible date.
+    rows = [(1, "a", "01/02/2023 01:05:00 PM", "01/02/2023 01:15:00 PM", "30", ""),
+            (2, "b", "02/30/2023 01:00:00 PM", "01/02/2023 01:15:00 PM", "30", "")]
+    crash_path = os.path.join(scratch, "crash_reports.parquet")
+    crash_rows(spark, rows).write.parquet(crash_path)
+    pages_path = os.path.join(scratch, "violation_pages.parquet")
+    spark.createDataFrame([(0, [["r1"] + [None] * 9 + ["2023-01-02T00:00:00", "4"]])],
+                          "page_id long, data array<array<string>>").write.parquet(pages_path)
+    warehouse = os.path.join(scratch, "wh")
+    with pytest.raises(Exception):
+        publish(spark, crash_path, pages_path, "unused", warehouse)
+    for table in ("traffic_crashes", "violations", "datatable"):
+        assert not table_exists(spark, os.path.join(warehouse, table))
