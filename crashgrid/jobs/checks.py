@@ -119,7 +119,9 @@ def crash_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_violations_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera landing where a later re-send of a row_id replaces the stored row."""
     path = ctx.fresh_warehouse(spark, "violations_current", data_dir) + "/violations_current"
-    cand = violation_candidates(ctx.pages(spark, data_dir)).where(F.col("row_id").isNotNull()).select(
+    cand = violation_candidates(ctx.pages(spark, data_dir))
+    # The strict date is evaluated for every candidate before rows without a row_id are dropped.
+    cand = cand.where(F.when(F.col("violation_date").isNotNull(), F.col("row_id").isNotNull())).select(
         "row_id", "page_id", "item", "camera_id", "violation_date", "violations", "address"
     )
     merge_latest(spark, cand, path, ["row_id"], ["page_id", "item"])

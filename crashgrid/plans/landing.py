@@ -54,6 +54,13 @@ def violation_candidates(pages: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def land_violations(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
-    """Insert unseen ``row_id``s of the pages into the landing table; return the table."""
-    insert_new(spark, violation_candidates(pages), path, ["row_id"], list(VIOLATION_ORDER))
+    """Insert unseen ``row_id``s of the pages into the landing table; return the table.
+
+    Every candidate's date is checked, including candidates without a
+    row_id: the filter that drops those evaluates the strict date first, so
+    the optimizer cannot move the row_id test ahead of it.
+    """
+    cand = violation_candidates(pages)
+    keyed = cand.where(F.when(F.col("violation_date").isNotNull(), F.col("row_id").isNotNull()))
+    insert_new(spark, keyed, path, ["row_id"], list(VIOLATION_ORDER))
     return spark.read.parquet(path)

@@ -123,3 +123,14 @@ def test_failed_publication_commits_nothing(spark, scratch):
         publish(spark, crash_path, pages_path, "unused", warehouse)
     for table in ("traffic_crashes", "violations", "datatable"):
         assert not table_exists(spark, os.path.join(warehouse, table))
+
+
+def test_bad_date_without_row_id_still_fails(spark, scratch):
+    # Made-up page: the only bad date sits on a candidate with no row_id.
+    good = ["r1"] + [None] * 9 + ["2023-01-02T00:00:00", "4"]
+    bad = [None] * 10 + ["2023-02-30T00:00:00", "1"]
+    pages = spark.createDataFrame([(0, [good, bad])], "page_id long, data array<array<string>>")
+    path = os.path.join(scratch, "v")
+    with pytest.raises(Exception):
+        land_violations(spark, pages, path)
+    assert not table_exists(spark, path)
