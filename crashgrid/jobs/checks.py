@@ -101,8 +101,11 @@ def datatable_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_crashes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per crash record: the last delivered line wins."""
     path = ctx.fresh_warehouse(spark, "crashes_current", data_dir) + "/crashes_current"
+    # DATE_POLICE_NOTIFIED is kept so its strict parse is not pruned away:
+    # an unreadable value must fail the merge as it fails landing.
     typed = type_crash_lines(ctx.crash_lines(spark, data_dir)).select(
-        "CRASH_RECORD_ID", "src_pos", "CRASH_DATE", "POSTED_SPEED_LIMIT", "INJURIES_TOTAL", "DAMAGE", "REPORT_TYPE"
+        "CRASH_RECORD_ID", "src_pos", "CRASH_DATE", "DATE_POLICE_NOTIFIED", "POSTED_SPEED_LIMIT",
+        "INJURIES_TOTAL", "DAMAGE", "REPORT_TYPE",
     )
     merge_latest(spark, typed, path, ["CRASH_RECORD_ID"], ["src_pos"])
     return spark.read.parquet(path).select(

@@ -134,3 +134,17 @@ def test_bad_date_without_row_id_still_fails(spark, scratch):
     with pytest.raises(Exception):
         land_violations(spark, pages, path)
     assert not table_exists(spark, path)
+
+
+def test_merge_fails_on_bad_notified_date(spark, scratch, monkeypatch):
+    from crashgrid.jobs import checks
+    from crashgrid.jobs import context as ctx
+
+    # Made-up lines: the second has an impossible notification date.
+    rows = [(1, "a", "01/02/2023 01:05:00 PM", "01/02/2023 01:15:00 PM", "30", ""),
+            (2, "a", "01/02/2023 01:05:00 PM", "13/45/2023 01:15:00 PM", "30", "")]
+    df = crash_rows(spark, rows).withColumn("INJURIES_TOTAL", F.lit("0")).withColumn(
+        "DAMAGE", F.lit("")).withColumn("REPORT_TYPE", F.lit(""))
+    monkeypatch.setattr(ctx, "crash_lines", lambda spark, data_dir: df)
+    with pytest.raises(Exception):
+        checks.upsert_crashes_latest(spark, scratch).collect()
