@@ -67,11 +67,16 @@ def injury_crash_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_crash_forecast(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
-    """Forecast crashes per day for the next ``horizon`` days."""
+    """Forecast crashes per day for the next ``horizon`` days, with the model's
+    mean absolute error on the last four weeks held out beside that of the
+    history mean."""
     daily = ctx.landed_crashes(spark, data_dir).groupBy(calendar_date("CRASH_DATE").alias("crash_day")).agg(
         F.count(F.lit(1)).alias("crashes"))
-    pred, _ = A.daily_forecast(daily, horizon)
-    return pred
+    pred, check = A.daily_forecast(daily, horizon)
+    c = check.first()
+    # Two figures from the held-out days, carried on every forecast row.
+    return pred.withColumn("holdout_model_mae", F.lit(c["model_mae"]).cast("double")).withColumn(
+        "holdout_mean_baseline_mae", F.lit(c["mean_baseline_mae"]).cast("double"))
 
 
 def camera_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
