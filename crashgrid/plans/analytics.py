@@ -75,7 +75,10 @@ def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of cells touching by edge or corner.
 
     Returns each cell with ``comp_x, comp_y``: the smallest cell of its
-    component by ``(cell_x, cell_y)``.
+    component by ``(cell_x, cell_y)``.  Labels shrink every round until none
+    changes; the pointer jump makes that take about as many rounds as the
+    logarithm of the component's width.  Rather than return unsettled labels,
+    the job fails if ``max_rounds`` pass first.
     """
     node = F.struct("cell_x", "cell_y")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -100,6 +103,8 @@ def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"cell components did not settle within {max_rounds} rounds")
     return labels.select(F.col("v.cell_x").alias("cell_x"), F.col("v.cell_y").alias("cell_y"),
                          F.col("label.cell_x").alias("comp_x"), F.col("label.cell_y").alias("comp_y"))
 

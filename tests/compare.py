@@ -27,10 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, bool):
+    if isinstance(v, (bool, int)):
         return v
-    if isinstance(v, int):
-        return float(v) if False else v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
