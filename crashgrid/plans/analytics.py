@@ -76,8 +76,9 @@ def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
 
     Returns each cell with ``comp_x, comp_y``: the smallest cell of its
     component by ``(cell_x, cell_y)``.  Labels shrink every round until none
-    changes; the pointer jump makes that take about as many rounds as the
-    logarithm of the component's width.  Rather than return unsettled labels,
+    changes; the pointer jump lets labels travel further than one cell per
+    round, so it settles in at most as many rounds as the component is wide,
+    and usually far fewer.  Rather than return unsettled labels,
     the job fails if ``max_rounds`` pass first.
     """
     node = F.struct("cell_x", "cell_y")
