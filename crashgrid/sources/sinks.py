@@ -139,6 +139,9 @@ def merge_latest(
     batch touches are read, merged and overwritten (dynamic partition
     overwrite), after a reliable checkpoint cuts the read from the write.
     ``count_col`` accumulates how many rows each key has received.
+    ``buckets`` should grow with the table, so that one bucket is what one
+    task rewrites comfortably; batches that touch few keys then rewrite few
+    buckets.
     """
     key = list(key)
     bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
