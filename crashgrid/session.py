@@ -21,6 +21,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            # Configured after the context started: point the context at the
+            # same folder so DataFrame.checkpoint() writes there too.
+            spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: set it to a folder shared by the "
