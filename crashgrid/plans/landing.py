@@ -64,3 +64,37 @@ def land_violations(spark: SparkSession, pages: DataFrame, path: str) -> DataFra
     keyed = cand.where(F.when(F.col("violation_date").isNotNull(), F.col("row_id").isNotNull()))
     insert_new(spark, keyed, path, ["row_id"], list(VIOLATION_ORDER))
     return spark.read.parquet(path)
+
+
+def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None = None) -> DataFrame:
+    """Read a crash export (CSV or Parquet) and land it in ``table``.
+
+    Without ``key`` every run appends all lines; with ``key`` (for example
+    ``CRASH_RECORD_ID``) only keys not stored yet are inserted, the earliest
+    delivered line winning, so a rerun adds nothing.
+    """
+    from crashgrid.sources.readers import read_crash_export
+
+    raw = read_crash_export(spark, path)
+    if key is None:
+        return land_crashes(spark, raw, table)
+    insert_new(spark, type_crash_lines(raw), table, [key], ["src_pos"])
+    return spark.read.parquet(table)
+
+
+def ingest_violations(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read camera export pages (JSON envelopes or Parquet pages) and land
+    each unseen row_id in ``table``."""
+    from crashgrid.sources.readers import read_positional_json, read_violation_pages
+
+    if path.rstrip("/").lower().endswith(".json") or _is_json_folder(path):
+        pages = read_positional_json(spark, path)
+    else:
+        pages = read_violation_pages(spark, path)
+    return land_violations(spark, pages, table)
+
+
+def _is_json_folder(path: str) -> bool:
+    import os
+
+    return os.path.isdir(path) and any(n.lower().endswith(".json") for n in os.listdir(path))

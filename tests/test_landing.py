@@ -148,3 +148,20 @@ def test_merge_fails_on_bad_notified_date(spark, scratch, monkeypatch):
     monkeypatch.setattr(ctx, "crash_lines", lambda spark, data_dir: df)
     with pytest.raises(Exception):
         checks.upsert_crashes_latest(spark, scratch).collect()
+
+
+def test_ingest_with_key_is_rerunnable(spark, scratch, data_root):
+    from crashgrid.plans.landing import ingest_crashes, ingest_violations
+
+    src = os.path.join(data_root, "sf0.001", "crash_reports.parquet")
+    table = os.path.join(scratch, "keyed")
+    first = ingest_crashes(spark, src, table, key="CRASH_RECORD_ID").count()
+    again = ingest_crashes(spark, src, table, key="CRASH_RECORD_ID").count()
+    distinct = spark.read.parquet(src).select("CRASH_RECORD_ID").distinct().count()
+    assert first == again == distinct
+    appended = os.path.join(scratch, "appended")
+    ingest_crashes(spark, src, appended)
+    assert ingest_crashes(spark, src, appended).count() == 2 * spark.read.parquet(src).count()
+    pages = os.path.join(data_root, "sf0.001", "violation_pages.parquet")
+    v = os.path.join(scratch, "v")
+    assert ingest_violations(spark, pages, v).count() == ingest_violations(spark, pages, v).count()
