@@ -133,8 +133,9 @@ def location_clusters(points: DataFrame, x: str, y: str, k: int = 8, seed: int =
     return centre_df.join(assigned, "cluster", "left").fillna(0, ["lines"])
 
 
-INJURY_FEATURES = ("ROAD_DEFECT", "ROADWAY_SURFACE_COND", "WEATHER_CONDITION", "LIGHTING_CONDITION",
-                   "TRAFFIC_CONTROL_DEVICE")
+# Road, weather, light and control conditions of a crash.
+INJURY_FEATURES = ("ROAD_DEFECT", "ROADWAY_SURFACE_COND", "TRAFFICWAY_TYPE", "ALIGNMENT", "WEATHER_CONDITION",
+                   "LIGHTING_CONDITION", "TRAFFIC_CONTROL_DEVICE", "DEVICE_CONDITION")
 
 
 def injury_model(t: DataFrame, features=INJURY_FEATURES, test_share: float = 0.2, seed: int = 11):
