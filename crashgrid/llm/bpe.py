@@ -28,7 +28,10 @@ from crashgrid.llm.lexicon import Lexicon, write_lexicon
 from crashgrid.llm.words import gather, number_words, sums, text_slices
 
 #: How many merged pieces of words a worker remembers before it starts afresh.
-_REMEMBERED = 200_000
+_REMEMBERED = 50_000
+
+#: Texts that are decoded before they are handed on.
+_DECODED = 256
 
 #: A word that makes up at least one in this many is frequent, so there are no more of them than this.
 LEXICON_SHARE = 1_000_000
@@ -129,11 +132,9 @@ def encode(text: Column | str, vocabulary: str, lexicon: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words, merge = Lexicon(SparkFiles.get(lexicon)), WordMerger(vocabulary)
         for batch in batches:
-            parts = []
             for texts in text_slices(batch):
                 ids, bounds = encode_texts(texts, words, merge)
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
 
     return run(text)
 
@@ -147,14 +148,13 @@ def decode(ids: Column | str, vocabulary: str) -> Column:
     @arrow_udf("string")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         library = _open(vocabulary)
-        size = library.get_vocab_size(with_added_tokens=True)
-        tokens = np.array([library.id_to_token(i) for i in range(size)], object)
+        tokens = np.array([library.id_to_token(i) for i in range(library.get_vocab_size(with_added_tokens=True))], object)
+        if library.decoder is None:
+            spell = lambda own: " ".join(tokens[own])
+        else:
+            spell = lambda own: library.decode(own.tolist(), skip_special_tokens=False)
         for batch in batches:
-            lists = (None if v is None else np.asarray(v) for v in (x.values if x.is_valid else None for x in batch))
-            if library.decoder is None:
-                out = [None if v is None else " ".join(tokens[v]) for v in lists]
-            else:
-                out = [None if v is None else library.decode(v.tolist(), skip_special_tokens=False) for v in lists]
-            yield pa.array(out, pa.string())
+            for at in range(0, len(batch), _DECODED):
+                yield pa.array([spell(np.asarray(x.values)) if x.is_valid else None for x in batch[at : at + _DECODED]], pa.string())
 
     return run(ids)

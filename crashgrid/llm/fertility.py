@@ -91,8 +91,8 @@ def measure(text: Column | str, vocabulary: str) -> Column:
         model = SentencePieceProcessor(model_file=vocabulary)
         is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
         for batch in batches:
-            parts = [_measure(texts, model, is_byte) for texts in text_slices(batch)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], _TYPE)
+            for texts in text_slices(batch):
+                yield _measure(texts, model, is_byte)
 
     # Filters on the measures must not move below them: they would measure every text again.
     return run.asNondeterministic()(text)

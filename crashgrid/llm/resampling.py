@@ -50,11 +50,9 @@ class Ratio:
         @arrow_udf("double")
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                parts = []
                 for texts in text_slices(batch):
                     buckets, bounds = _buckets(texts)
-                    parts.append(sums(logs[buckets], bounds) / np.maximum(np.diff(bounds), 1))
-                yield pa.array(np.concatenate(parts) if parts else np.zeros(0), pa.float64())
+                    yield pa.array(sums(logs[buckets], bounds) / np.maximum(np.diff(bounds), 1), pa.float64())
 
         # Filters on the weight must not move below it: they would weigh every text again.
         return run.asNondeterministic()(text)

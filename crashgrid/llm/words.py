@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Characters of text handled together.  One longer text is a slice of its own.
-SLICE = 3_000_000
+SLICE = 1_000_000
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[str]]:
