@@ -19,13 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second AM|PM, 12-hour clock.
-US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])$"
+US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
 # year-month-dayThour:minute:second, no fraction and no zone.
-ISO_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})$"
+ISO_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # An optional sign followed by digits only.
-WHOLE_NUMBER = r"^[+-]?\d+$"
+WHOLE_NUMBER = r"^[+-]?\d+\z"
 # Plain decimal text: optional sign, digits with an optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def _as_col(c) -> Column:
@@ -108,5 +108,8 @@ def float_or_zero(c) -> Column:
 
 
 def int_or_zero(c) -> Column:
-    """Plain decimal text truncated toward zero as BIGINT; 0 for anything else."""
-    return F.coalesce(float_or_zero(c).try_cast("bigint"), F.lit(0).cast("bigint"))
+    """Plain decimal text truncated toward zero as BIGINT; 0 for anything else.
+
+    Whole numbers are read as such: a DOUBLE would round those beyond 2^53.
+    """
+    return F.coalesce(int_or_null(c), float_or_zero(c).try_cast("bigint"), F.lit(0).cast("bigint"))

@@ -43,7 +43,7 @@ def areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_index(spark: SparkSession, data_dir: str) -> AreaIndex:
-    key = (id(spark), input_signature(data_dir, "community_areas"))
+    key = (id(spark), input_signature(spark, data_dir, "community_areas"))
     with _lock:
         index = _indexes.get(key)
         if index is None:
@@ -59,7 +59,7 @@ def fresh_warehouse(spark: SparkSession, job: str, data_dir: str) -> str:
 
 def published(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF) -> Published:
     """The tables of one publishing run over ``data_dir``, publishing if needed."""
-    key = (checkpoint_root(spark), input_signature(data_dir, *RAW_TABLES), str(start))
+    key = (checkpoint_root(spark), input_signature(spark, data_dir, *RAW_TABLES), str(start))
     with _lock:
         done = _published.get(key)
         if done is not None and table_exists(spark, done.datatable):
@@ -73,7 +73,7 @@ def published(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF)
 
 def remember(spark: SparkSession, data_dir: str, done: Published, start=settings.DEFAULT_CUTOFF) -> None:
     """Record a completed publication so later jobs over the same inputs reuse it."""
-    key = (checkpoint_root(spark), input_signature(data_dir, *RAW_TABLES), str(start))
+    key = (checkpoint_root(spark), input_signature(spark, data_dir, *RAW_TABLES), str(start))
     with _lock:
         _published[key] = done
 

@@ -24,7 +24,7 @@ from crashgrid.operators.cleaning import (
 )
 from crashgrid.operators.ordinal import pair_by_ordinal
 from crashgrid.operators.spatial import AreaIndex, tag_area
-from crashgrid.plans.landing import land_crashes, land_violations
+from crashgrid.plans.landing import land_crashes, land_violations, violation_candidates
 from crashgrid.sources.readers import read_areas, read_crash_export, read_violation_pages
 from crashgrid.sources.sinks import replace_table
 
@@ -139,10 +139,12 @@ def publish(
         f"{warehouse}/{settings.VIOLATION_TABLE}",
         f"{warehouse}/{settings.DATATABLE}",
     )
-    # Crashes land first: an unreadable crash line fails the run before any
-    # camera row is committed, so a failed run leaves no landing behind.
+    # An unreadable date in either feed fails the run before anything is
+    # committed: camera dates are parsed once ahead, crash lines land first.
+    pages = read_violation_pages(spark, pages_source)
+    violation_candidates(pages).select("violation_date").write.format("noop").mode("overwrite").save()
     crashes = land_crashes(spark, read_crash_export(spark, crash_source), out.crashes)
-    violations = land_violations(spark, read_violation_pages(spark, pages_source), out.violations)
+    violations = land_violations(spark, pages, out.violations)
     if index is None:
         areas = read_areas(spark, areas_source)
         index = AreaIndex(areas) if cell_size is None else AreaIndex(areas, cell_size)

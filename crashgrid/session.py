@@ -10,9 +10,9 @@ raises and asks the caller to set it.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -44,23 +44,27 @@ def warehouse_for(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     return f"{checkpoint_root(spark)}/crashgrid/{name}"
 
 
-def input_signature(data_dir: str, *tables: str) -> str:
-    """Identify the inputs by path, size and modification time."""
+def input_signature(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """Identify the inputs by path, number of files, size and modification time, on any file system Spark reads."""
     parts = [data_dir]
     for table in tables:
-        path = os.path.join(data_dir, f"{table}.parquet")
-        try:
-            st = os.stat(path)
-            parts.append(f"{table}:{st.st_size}:{int(st.st_mtime)}")
-        except OSError:
-            parts.append(f"{table}:?")
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{table}.parquet")
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        held = files.getContentSummary(path)
+        parts.append(f"{table}:{held.getFileCount()}:{held.getLength()}:{files.getFileStatus(path).getModificationTime()}")
     return "|".join(parts)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a readable Parquet table is stored at ``path``."""
+    """False when nothing is stored at ``path``, or a folder without Parquet files.
+
+    Any other failure to read the table is raised: a table that cannot be read
+    must not be taken for a missing one and written anew.
+    """
     try:
         spark.read.parquet(path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
     return True

@@ -93,9 +93,9 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "mont
                    partitions: int | None = None) -> DataFrame:
     """Lay a table out in one folder per calendar month of ``ts_col``.
 
-    Rows are range-partitioned on (month, time): a busy month is cut into
-    several tasks instead of landing in one, and every file holds one stretch
-    of time within one month.  A read with a lower bound on both ``ts_col``
+    Rows are range-partitioned on (month, time, hash of the row): a busy month,
+    or a single busy moment, is cut into several tasks instead of landing in
+    one, and every file holds one stretch of time within one month.  A read with a lower bound on both ``ts_col``
     and the month column skips whole folders, and Parquet row-group
     statistics on ``ts_col`` skip the rest.
     """
@@ -103,7 +103,7 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "mont
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.withColumn(month_col, month_start(F.col(ts_col)))
     (
-        laid.repartitionByRange(partitions, month_col, ts_col)
+        laid.repartitionByRange(partitions, F.col(month_col), F.col(ts_col), F.xxhash64(*df.columns))
         .sortWithinPartitions(month_col, ts_col)
         .write.mode("overwrite")
         .partitionBy(month_col)
@@ -119,7 +119,7 @@ def month_bounds_filter(ts_col: str, start, end=None, month_col: str = "month_st
     )
     if end is not None:
         cond = cond & (F.col(ts_col) < ntz_literal(end)) & (
-            F.col(month_col) <= F.to_date(ntz_literal(end))
+            F.col(month_col) <= F.to_date(ntz_literal(end) - F.expr("INTERVAL '0.000001' SECOND"))
         )
     return cond
 
@@ -138,7 +138,8 @@ def merge_latest(
     The table is partitioned by a hash bucket of the key.  Only buckets the
     batch touches are read, merged and overwritten (dynamic partition
     overwrite), after a reliable checkpoint cuts the read from the write.
-    ``count_col`` accumulates how many rows each key has received.
+    ``count_col`` accumulates how many rows each key has received; a row at or
+    below the stored position was merged before and does not count again.
     ``buckets`` should grow with the table, so that one bucket is what one
     task rewrites comfortably; batches that touch few keys then rewrite few
     buckets.
@@ -151,6 +152,11 @@ def merge_latest(
     if table_exists(spark, path):
         touched = incoming.select("_bucket").distinct()
         stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
+        if count_col:
+            seen = stored.select(*key, F.struct(*order_by).alias("_seen"))
+            merged_before = F.coalesce(F.struct(*order_by) <= F.col("_seen"), F.lit(False))
+            incoming = incoming.join(seen, key, "left").withColumn(
+                count_col, F.when(merged_before, 0).otherwise(1).cast("bigint")).drop("_seen")
         union = stored.select(*incoming.columns).unionByName(incoming)
     else:
         union = incoming

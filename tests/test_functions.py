@@ -82,3 +82,14 @@ def test_labels_and_streets(spark):
     got = one_col(spark, ["  rain ", "RAIN", "rut,  holes", None, "", "\tSnow "], canonical_label)
     assert got == ["RAIN", "RAIN", "RUT, HOLES", "", "", "SNOW"]
     assert one_col(spark, [" kestrel ave ", "Élan st", None], street_key) == ["KESTREL AVE", "ÉLAN ST", ""]
+
+
+def test_parsers_reject_a_trailing_line_break(spark):
+    from crashgrid.functions import parsing as P
+
+    text = {"us": "01/02/2023 01:05:00 PM", "iso": "2023-01-02T01:05:00", "n": "30"}
+    df = spark.createDataFrame([tuple(v + "\n" for v in text.values())], list(text))
+    row = df.select(P.us_timestamp_or_null("us"), P.iso_timestamp_or_null("iso"), P.int_or_null("n"), P.float_or_zero("n"), P.int_or_zero("n")).first()
+    assert tuple(row) == (None, None, None, 0.0, 0)
+    big = spark.createDataFrame([("9007199254740993",)], "n string").select(P.int_or_zero("n")).first()
+    assert big[0] == 9007199254740993

@@ -55,8 +55,11 @@ def test_merge_latest_any_batching(spark, scratch):
     for lo in range(0, 40, 9):
         merge_latest(spark, df.where((F.col("pos") >= lo) & (F.col("pos") < lo + 9)), many, ["k"], ["pos"])
     merge_latest(spark, df.where(F.col("pos") >= 30), many, ["k"], ["pos"])
+    merge_latest(spark, df, one, ["k"], ["pos"])  # the same batch again changes nothing
     a = sorted((r.k, r.pos, r.v) for r in spark.read.parquet(one).collect())
     b = sorted((r.k, r.pos, r.v) for r in spark.read.parquet(many).collect())
+    counted = [sorted((r.k, r.versions) for r in spark.read.parquet(p).collect()) for p in (one, many)]
+    assert counted[0] == counted[1] == [(f"id{i}", len(range(i, 40, 7))) for i in range(7)]
     assert a == b and len(a) == 7
     assert a[0] == ("id0", 35, "v35")
     versions = {r.k: r.versions for r in spark.read.parquet(one).collect()}
@@ -107,6 +110,45 @@ def test_csv_source_keeps_text(spark, scratch):
     assert rows[0].STREET_NAME == "" and rows[0].NOTE == 'x, "y"'
 
 
+def test_unreadable_table_is_not_a_missing_one(spark, scratch):
+    path = os.path.join(scratch, "damaged")
+    os.makedirs(path)
+    with open(os.path.join(path, "part-0.parquet"), "w") as f:
+        f.write("not a Parquet file")  # deliberately corrupted for the test
+    batch = spark.createDataFrame([("a", 1)], "k string, pos long")
+    for write in (insert_new, merge_latest):
+        with pytest.raises(Exception):
+            write(spark, batch, path, ["k"], ["pos"])
+    assert os.listdir(path) == ["part-0.parquet"]
+
+
+def test_range_read_opens_only_its_months(spark, scratch):
+    path = os.path.join(scratch, "months")
+    rows = spark.range(400).select("id", F.expr("TIMESTAMP_NTZ '2023-01-01 00:00:00' + make_dt_interval(id)").alias("at"))
+    busy = spark.range(4000).select("id", F.expr("TIMESTAMP_NTZ '2023-02-10 00:00:00'").alias("at"))
+    write_by_month(rows.unionByName(busy), path, "at", partitions=8)
+    wanted = month_bounds_filter("at", dt.datetime(2023, 1, 1), dt.datetime(2023, 4, 1))
+    table = spark.read.parquet(path)
+    assert table.where(wanted).count() == 4090
+    # With every time inside the range, only the condition on the month folders is left.
+    inside = table.withColumn("at", F.expr("TIMESTAMP_NTZ '2023-02-01 00:00:00'")).where(wanted)
+    assert {r[0].month for r in inside.select("month_start").distinct().collect()} == {1, 2, 3}
+    assert len([f for f in os.listdir(os.path.join(path, "month_start=2023-02-01")) if f.endswith(".parquet")]) > 1
+
+
+def test_bad_camera_date_commits_nothing(spark, scratch):
+    from crashgrid.plans.pipeline import publish
+
+    # Made-up exports; the camera page holds an impossible date.
+    crash_path, pages_path = os.path.join(scratch, "c.parquet"), os.path.join(scratch, "p.parquet")
+    crash_rows(spark, [(1, "a", "01/02/2023 01:05:00 PM", "01/02/2023 01:15:00 PM", "30", "")]).write.parquet(crash_path)
+    spark.createDataFrame([(0, [["r1"] + [None] * 9 + ["2023-02-30T00:00:00", "4"]])],
+                          "page_id long, data array<array<string>>").write.parquet(pages_path)
+    with pytest.raises(Exception):
+        publish(spark, crash_path, pages_path, "unused", os.path.join(scratch, "wh"))
+    assert not table_exists(spark, os.path.join(scratch, "wh", "traffic_crashes"))
+
+
 def test_failed_publication_commits_nothing(spark, scratch):
     from crashgrid.plans.pipeline import publish
 
