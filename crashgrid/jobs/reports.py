@@ -147,7 +147,7 @@ def run_all_reports(spark: SparkSession, data_dir: str, concurrency: int = 8) ->
     paths = {name: f"{done.warehouse}/reports/{name}" for name in reports}
 
     def write(name: str) -> None:
-        reports[name].coalesce(1).write.mode("overwrite").parquet(paths[name])
+        reports[name].repartition(1).write.mode("overwrite").parquet(paths[name])
 
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         list(pool.map(write, reports))

@@ -48,8 +48,8 @@ def frequent_values(df: DataFrame, value: str, share: float = 0.01, skip_empty:
     exact, which is within any error bound a frequent-items sketch allows.
     """
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("lines"))
-    total = F.sum("lines").over(Window.partitionBy())
-    out = counts.withColumn("_total", total).where(F.col("lines") >= F.col("_total") * share)
+    total = df.select(F.count(F.lit(1))).scalar()
+    out = counts.where(F.col("lines") >= total * share)
     if skip_empty:
         out = out.where(F.col(value) != "")
     return out.select(value, "lines")
@@ -71,15 +71,14 @@ def dense_cells(points: DataFrame, x: str, y: str, size: float, threshold: int)
         F.col("lines") >= threshold)
 
 
-def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
+def cell_components(cells: DataFrame) -> DataFrame:
     """Connected components of cells touching by edge or corner.
 
     Returns each cell with ``comp_x, comp_y``: the smallest cell of its
     component by ``(cell_x, cell_y)``.  Labels shrink every round until none
     changes; the pointer jump lets labels travel further than one cell per
     round, so it settles in at most as many rounds as the component is wide,
-    and usually far fewer.  Rather than return unsettled labels,
-    the job fails if ``max_rounds`` pass first.
+    and usually far fewer.
     """
     node = F.struct("cell_x", "cell_y")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -90,7 +89,8 @@ def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
                       (F.col("v.cell_y") + F.col("o.dy")).alias("cell_y")).alias("u"))
     edges = near.join(nodes.select(F.col("v").alias("u")), "u").select("v", "u").checkpoint()
     labels = nodes.select("v", F.col("v").alias("label"))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         # Smallest label in the closed neighbourhood.
         from_nbrs = edges.join(labels.select(F.col("v").alias("u"), F.col("label").alias("nl")), "u").groupBy(
             "v").agg(F.min("nl").alias("nl"))
@@ -100,12 +100,8 @@ def cell_components(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
         jump = step.join(step.select(F.col("v").alias("label"), F.col("label").alias("ll")), "label", "left")
         new = jump.select("v", F.least("label", F.coalesce("ll", "label")).alias("label")).checkpoint()
         changed = new.join(labels.select("v", F.col("label").alias("old")), "v").where(
-            F.col("label") != F.col("old")).limit(1).count()
+            F.col("label") != F.col("old")).limit(1).count() > 0
         labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"cell components did not settle within {max_rounds} rounds")
     return labels.select(F.col("v.cell_x").alias("cell_x"), F.col("v.cell_y").alias("cell_y"),
                          F.col("label.cell_x").alias("comp_x"), F.col("label.cell_y").alias("comp_y"))
 

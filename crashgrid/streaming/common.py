@@ -55,18 +55,13 @@ def read_batches(spark: SparkSession, table: str, before: int | None = None) ->
     return df
 
 
-def drop_stored_keys(batch: DataFrame, stored: DataFrame | None, key: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+def drop_stored_keys(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
     """Rows of ``batch`` whose ``key`` is not in ``stored``.
 
-    A micro-batch is small next to everything stored.  Its keys are counted;
-    under ``broadcast_rows`` they are broadcast and matched against a scan
-    of the stored key column, so the stored side is never shuffled.  Larger
-    batches fall back to a shuffled anti join.
+    The stored keys are first cut down to those the batch holds, so the rows
+    of the batch are only matched against a table no larger than themselves.
     """
     if stored is None:
         return batch
-    keys = batch.select(key).distinct()
-    if keys.count() <= broadcast_rows:
-        seen = stored.select(key).join(F.broadcast(keys), key, "left_semi")
-        return batch.join(F.broadcast(seen.distinct()), key, "left_anti")
-    return batch.join(stored.select(key), key, "left_anti")
+    seen = stored.select(key).join(batch.select(key).distinct(), key, "left_semi").distinct()
+    return batch.join(seen, key, "left_anti")

@@ -79,12 +79,11 @@ class StreamingPublisher:
         firsts = first_per_key(good, ["row_id"], ["page_id", "item"])
         stored = read_batches(self.spark, self.violations, before=batch_id)
         firsts = drop_stored_keys(firsts.checkpoint(), stored, "row_id")
-        firsts = firsts.withColumn("month_start", month_start("violation_date"))
+        firsts = firsts.withColumn("month_start", month_start("violation_date")).checkpoint()
         write_batch(firsts, self.violations, batch_id, partition_by="month_start")
         write_batch(cand.where(F.col("row_id").isNull() | F.col("_date").isNull()).select("page_id", "item"),
                     self.quarantine + "/violations", batch_id)
-        landed = self.spark.read.parquet(f"{self.violations}/batch_id={batch_id}").drop("month_start")
-        self._repair(landed.select(calendar_date("violation_date").alias("DATE_R")))
+        self._repair(firsts.select(calendar_date("violation_date").alias("DATE_R")))
 
     def run_crashes(self, source_dir: str, files_per_batch: int = 1) -> None:
         run_until_caught_up(feed(self.spark, source_dir, files_per_batch), self.crash_batch,
