@@ -2,8 +2,7 @@
 
     python -m crashgrid <job> <data_dir> --checkpoint-dir <shared folder> [--out <path>] [--show N]
 
-``job`` is the name of a function in crashgrid.jobs.core, .reports, .checks or
-.analytics, for example ``publish_datatable`` or ``top_crash_places``.
+``job`` is the name of a function in a module of crashgrid.jobs, for example ``publish_datatable`` or ``top_crash_places``.
 ``--list`` prints the available jobs.
 """
 
@@ -13,12 +12,12 @@ import argparse
 import inspect
 import sys
 
-from crashgrid.jobs import analytics, checks, core, reports
+from crashgrid.jobs import analytics, cameras, checks, core, places, reports
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (core, reports, checks, analytics):
+    for module in (core, reports, checks, analytics, places, cameras):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):

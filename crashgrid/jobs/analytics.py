@@ -10,14 +10,15 @@ from crashgrid.functions.parsing import float_or_zero, parse_us_timestamp
 from crashgrid.functions.text import street_key
 from crashgrid.jobs import context as ctx
 from crashgrid.jobs.checks import camera_day_totals
-from crashgrid.jobs.core import tag_violation_areas
+from crashgrid.operators.spatial import tag_area
 from crashgrid.plans import analytics as A
 
 
 def approx_distinct_cameras_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cameras with landed rows per area."""
-    tagged = tag_violation_areas(spark, data_dir).join(
-        ctx.landed_violations(spark, data_dir).select("row_id", "camera_id"), "row_id")
+    rows = ctx.landed_violations(spark, data_dir).select(
+        "camera_id", float_or_zero("longitude").alias("lon"), float_or_zero("latitude").alias("lat"))
+    tagged = tag_area(rows, ctx.area_index(spark, data_dir), "lon", "lat", "VIOLATION_PLACE")
     return A.distinct_per_group(tagged, "VIOLATION_PLACE", "camera_id", "cameras")
 
 
@@ -36,7 +37,7 @@ def approx_daily_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFra
     """Estimated distinct crash records per day."""
     lines = ctx.crash_lines(spark, data_dir).select(
         calendar_date(parse_us_timestamp(F.col("CRASH_DATE"), "CRASH_DATE")).alias("crash_day"), "CRASH_RECORD_ID")
-    return A.distinct_per_group(lines, "crash_day", "CRASH_RECORD_ID", "crashes")
+    return A.distinct_per_group(lines, "crash_day", "CRASH_RECORD_ID", "crashes", rsd=0.005)
 
 
 def sampled_area_crash_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def daily_crash_forecast(spark: SparkSession, data_dir: str, horizon: int = 28)
     mean absolute error on the last four weeks held out beside that of the
     history mean."""
     daily = ctx.landed_crashes(spark, data_dir).groupBy(calendar_date("CRASH_DATE").alias("crash_day")).agg(
-        F.count(F.lit(1)).alias("crashes"))
+        F.count_distinct("CRASH_RECORD_ID").alias("crashes"))
     pred, check = A.daily_forecast(daily, horizon)
     c = check.first()
     # Two figures from the held-out days, carried on every forecast row.

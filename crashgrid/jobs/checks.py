@@ -315,3 +315,30 @@ def area_monthly_crashes_and_violations(spark: SparkSession, data_dir: str) -> D
         F.coalesce("camera_rows", F.lit(0)).cast("bigint").alias("camera_rows"),
         F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
     )
+
+
+def crash_number_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash lines whose cleaned hour, weekday, month or injury total contradicts
+    the same line's date or injury classes."""
+    at = parse_us_timestamp("CRASH_DATE", "CRASH_DATE")
+    injured = sum((int_or_zero(c) for c in (
+        "INJURIES_INCAPACITATING", "INJURIES_NON_INCAPACITATING", "INJURIES_REPORTED_NOT_EVIDENT")),
+        int_or_zero("INJURIES_FATAL"))
+    expected = {
+        "CRASH_HOUR": F.hour("_at"), "CRASH_DAY_OF_WEEK": F.dayofweek("_at"), "CRASH_MONTH": F.month("_at"),
+        "INJURIES_TOTAL": injured,
+    }
+    fields = F.array(*[
+        F.struct(F.lit(name).alias("field"), F.col(name).alias("delivered"), int_or_zero(name).alias("cleaned"),
+                 value.cast("bigint").alias("expected"))
+        for name, value in expected.items()])
+    lines = ctx.crash_lines(spark, data_dir).withColumn("_at", at)
+    return lines.select("src_pos", F.inline(fields)).where(F.col("cleaned") != F.col("expected"))
+
+
+def profile_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, distinct values and the most frequent value of every column of both exports."""
+    lines = ctx.crash_lines(spark, data_dir).drop("src_pos")
+    rows = unwrap_pages(ctx.pages(spark, data_dir).select("page_id", "data"), VIOLATION_FIELDS)
+    return C.profile_columns(lines, "crashes").unionByName(
+        C.profile_columns(rows.select(*VIOLATION_FIELDS), "violations"))

@@ -94,19 +94,20 @@ def load_community_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _dated_sides(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF):
+def dated_sides(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF, violation_columns=()):
+    """Order columns and calendar day of both landed feeds since ``start``, with further camera columns."""
     crashes = since(ctx.landed_crashes(spark, data_dir), "CRASH_DATE", start).select(
         "src_pos", calendar_date("CRASH_DATE").alias("DATE_R")
     )
     violations = since(ctx.landed_violations(spark, data_dir), "violation_date", start).select(
-        "row_id", "page_id", "item", calendar_date("violation_date").alias("DATE_R")
+        "row_id", "page_id", "item", calendar_date("violation_date").alias("DATE_R"), *violation_columns
     )
     return crashes, violations
 
 
 def pair_crashes_with_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each crash since the cutoff with the camera row of the same day and position."""
-    c, v = _dated_sides(spark, data_dir)
+    c, v = dated_sides(spark, data_dir)
     c = ordinal_within(c, "DATE_R", ["src_pos"], "pair_no", crash_chunk())
     v = ordinal_within(v, "DATE_R", ["page_id", "item"], "pair_no", violation_chunk()).select("DATE_R", "pair_no", "row_id")
     return c.join(v, ["DATE_R", "pair_no"], "left").select("src_pos", "DATE_R", "pair_no", "row_id")
@@ -114,7 +115,7 @@ def pair_crashes_with_violations(spark: SparkSession, data_dir: str) -> DataFram
 
 def pair_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day-and-position pairing that also keeps camera rows without a crash."""
-    c, v = _dated_sides(spark, data_dir)
+    c, v = dated_sides(spark, data_dir)
     c = ordinal_within(c, "DATE_R", ["src_pos"], "pair_no", crash_chunk())
     v = ordinal_within(v, "DATE_R", ["page_id", "item"], "pair_no", violation_chunk()).select("DATE_R", "pair_no", "row_id")
     return c.join(v, ["DATE_R", "pair_no"], "full_outer").select("DATE_R", "pair_no", "src_pos", "row_id")
@@ -122,7 +123,7 @@ def pair_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_pairing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date: crashes, camera rows, and how many pair up."""
-    c, v = _dated_sides(spark, data_dir)
+    c, v = dated_sides(spark, data_dir)
     cc = c.groupBy("DATE_R").agg(F.count(F.lit(1)).alias("crashes"))
     vc = v.groupBy("DATE_R").agg(F.count(F.lit(1)).alias("violation_rows"))
     j = cc.join(vc, "DATE_R", "full_outer").fillna(0, ["crashes", "violation_rows"])
@@ -137,23 +138,13 @@ def daily_pairing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "land_crash_reports", "land_violation_rows", "publish_datatable", "tag_crash_areas",
-    "tag_violation_areas", "clean_crash_fields", "clean_violation_fields", "load_community_areas",
-    "pair_crashes_with_violations", "pair_full_outer", "daily_pairing_summary",
-]
-
-
 def surplus_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Camera rows since the cutoff that the day-and-position pairing leaves
     out of the published table, because their day has fewer crashes than
     camera rows; with the camera, count and position, so the loss can be
     audited."""
-    c, v = _dated_sides(spark, data_dir)
-    c = ordinal_within(c, "DATE_R", ["src_pos"], "pair_no", crash_chunk()).select("DATE_R", "pair_no")
+    c, v = dated_sides(spark, data_dir, violation_columns=("camera_id", "violations"))
+    per_day = c.groupBy("DATE_R").agg(F.count(F.lit(1)).alias("_crashes"))
     v = ordinal_within(v, "DATE_R", ["page_id", "item"], "pair_no", violation_chunk())
-    lost = v.join(c, ["DATE_R", "pair_no"], "left_anti")
-    rows = ctx.landed_violations(spark, data_dir).select("row_id", "camera_id", "violations")
-    return lost.join(rows, "row_id").select(
-        "row_id", "DATE_R", "pair_no", "camera_id", int_or_zero(F.col("violations")).alias("violations")
-    )
+    lost = v.join(per_day, "DATE_R", "left").where(F.col("pair_no") >= F.coalesce("_crashes", F.lit(0)))
+    return lost.select("row_id", "DATE_R", "pair_no", "camera_id", int_or_zero("violations").alias("violations"))

@@ -551,3 +551,91 @@ FULL OUTER JOIN (
   WHERE t.violation_date >= TIMESTAMP '2023-01-01' GROUP BY 1, 2
 ) v ON c.place IS NOT DISTINCT FROM v.place AND c.month = v.month
 """)
+
+AREA_VIOLATION_ROWS_UNPAIRED_SHARE_SQL = with_datatable("""
+SELECT v.violation_place AS VIOLATION_PLACE, count(*) AS camera_rows, count(*) - count(c.src_pos) AS unpaired_rows,
+  (count(*) - count(c.src_pos)) / count(*) AS unpaired_share
+FROM violation_side v LEFT JOIN crash_side c ON c.date_r = v.date_r AND c.n = v.n GROUP BY 1
+""")
+
+CRASH_STREET_AREA_HOTSPOTS_SQL = with_datatable(r"""
+SELECT crash_place AS CRASH_PLACE, street, crashes, row_number() OVER (PARTITION BY crash_place ORDER BY crashes DESC, street) AS rank
+FROM (
+  SELECT crash_place, upper(regexp_replace(STREET_NAME, '^\s+|\s+$', '', 'g')) AS street, count(DISTINCT CRASH_RECORD_ID) AS crashes
+  FROM crash_side WHERE crash_place IS NOT NULL GROUP BY 1, 2)
+WHERE street <> '' QUALIFY rank <= 5
+""")
+
+AREA_CRASH_VIOLATION_CORRELATION_SQL = with_datatable("""
+, pairs AS (
+  SELECT crash_place AS place, date_trunc('month', date_r) AS m, 1 AS c, 0 AS v FROM crash_side
+  UNION ALL SELECT violation_place, date_trunc('month', date_r), 0, vcount FROM violation_side),
+months AS (SELECT unnest(generate_series(TIMESTAMP '2023-01-01', (SELECT max(m) FROM pairs), INTERVAL 1 MONTH)) AS m),
+monthly AS (
+  SELECT p.place, m.m, coalesce(sum(c), 0) AS c, coalesce(sum(v), 0) AS v
+  FROM (SELECT DISTINCT place FROM pairs WHERE place IS NOT NULL) p CROSS JOIN months m
+  LEFT JOIN pairs q ON q.place = p.place AND q.m = m.m GROUP BY 1, 2)
+SELECT place, count(*) AS months, CAST(sum(c) AS BIGINT) AS crashes, CAST(sum(v) AS BIGINT) AS violations,
+  CASE WHEN min(c) < max(c) AND min(v) < max(v) THEN corr(c, v) END AS correlation
+FROM monthly GROUP BY place
+""")
+
+CAMERA_REPORTING_UPTIME_SQL = with_datatable("""
+, days AS (SELECT DISTINCT camera_id, CAST(violation_date AS DATE) AS day FROM landed_violations WHERE camera_id IS NOT NULL),
+gaps AS (SELECT *, lead(day) OVER (PARTITION BY camera_id ORDER BY day) - day - 1 AS gap FROM days),
+longest AS (SELECT * FROM gaps WHERE gap > 0 QUALIFY row_number() OVER (PARTITION BY camera_id ORDER BY gap DESC, day) = 1)
+SELECT d.camera_id, min(d.day) AS first_day, max(d.day) AS last_day, count(*) AS active_days,
+  max(d.day) - min(d.day) + 1 - count(*) AS silent_days, coalesce(any_value(l.gap), 0) AS longest_gap_days,
+  any_value(l.day) + 1 AS longest_gap_start
+FROM days d LEFT JOIN longest l USING (camera_id) GROUP BY d.camera_id
+""")
+
+_METRES = """2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin(radians(v.lat - c.lat) / 2), 2)
+  + cos(radians(c.lat)) * cos(radians(v.lat)) * pow(sin(radians(v.lon - c.lon) / 2), 2))))"""
+
+NEAREST_CAMERA_TO_CRASH_SQL = with_datatable(f"""
+, cameras AS (SELECT DISTINCT camera_id, lon, lat FROM violation_typed WHERE camera_id IS NOT NULL AND lon <> 0 AND lat <> 0),
+ranked AS (
+  SELECT c.src_pos, v.camera_id, {_METRES} AS metres FROM crash_side c CROSS JOIN cameras v WHERE c.lon <> 0 AND c.lat <> 0
+  QUALIFY row_number() OVER (PARTITION BY c.src_pos ORDER BY metres, v.camera_id) = 1)
+SELECT c.src_pos, r.camera_id, r.metres AS distance_m FROM crash_side c LEFT JOIN ranked r USING (src_pos)
+""")
+
+CAMERA_BEFORE_AFTER_CRASHES_SQL = with_datatable(f"""
+, cameras AS (SELECT DISTINCT camera_id, lon, lat FROM violation_typed WHERE camera_id IS NOT NULL AND lon <> 0 AND lat <> 0),
+firsts AS (
+  SELECT camera_id, CAST(min(violation_date) AS DATE) AS first_day FROM landed_violations
+  WHERE camera_id IN (SELECT camera_id FROM cameras) GROUP BY 1),
+near AS (
+  SELECT v.camera_id, c.CRASH_RECORD_ID AS id, CAST(c.crash_ts AS DATE) - f.first_day AS late
+  FROM crash_typed c JOIN cameras v ON c.lon <> 0 AND c.lat <> 0 AND {_METRES} <= 500 JOIN firsts f USING (camera_id))
+SELECT f.camera_id, f.first_day, f.first_day - (SELECT CAST(min(violation_date) AS DATE) FROM landed_violations) AS days_into_feed,
+  count(DISTINCT n.id) FILTER (n.late BETWEEN -180 AND -1) AS crashes_before,
+  count(DISTINCT n.id) FILTER (n.late BETWEEN 0 AND 179) AS crashes_after
+FROM firsts f LEFT JOIN near n USING (camera_id) GROUP BY f.camera_id, f.first_day
+""")
+
+CRASH_NUMBER_CONTRADICTIONS_SQL = with_datatable(r"""
+, classes AS (
+  SELECT src_pos, CAST(sum(CASE WHEN regexp_full_match(coalesce(t, ''), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+    THEN trunc(TRY_CAST(t AS DOUBLE)) ELSE 0 END) AS BIGINT) AS injured
+  FROM (SELECT src_pos, unnest([INJURIES_FATAL, INJURIES_INCAPACITATING, INJURIES_NON_INCAPACITATING,
+                                INJURIES_REPORTED_NOT_EVIDENT]) AS t FROM crash_reports) GROUP BY 1),
+judged AS (
+  SELECT src_pos, 'CRASH_HOUR' AS field, CRASH_HOUR AS delivered, hr AS cleaned, hour(crash_ts) AS expected FROM crash_typed
+  UNION ALL SELECT src_pos, 'CRASH_DAY_OF_WEEK', CRASH_DAY_OF_WEEK, dow, dayofweek(crash_ts) + 1 FROM crash_typed
+  UNION ALL SELECT src_pos, 'CRASH_MONTH', CRASH_MONTH, mon, month(crash_ts) FROM crash_typed
+  UNION ALL SELECT src_pos, 'INJURIES_TOTAL', INJURIES_TOTAL, inj, injured FROM crash_typed JOIN classes USING (src_pos))
+SELECT * FROM judged WHERE cleaned <> expected
+""")
+
+PROFILE_CRASH_COLUMNS_SQL = r"""
+WITH cells AS (
+  UNPIVOT (SELECT COLUMNS(* EXCLUDE (src_pos)) FROM (SELECT src_pos, coalesce(COLUMNS(* EXCLUDE (src_pos)), '') FROM crash_reports))
+  ON COLUMNS(*) INTO NAME column_name VALUE v),
+counted AS (SELECT column_name, v, count(*) AS n, regexp_matches(v, '\S') AS found FROM cells GROUP BY 1, 2)
+SELECT 'crashes' AS feed, column_name, CAST(sum(n) AS BIGINT) AS total_rows,
+  CAST(coalesce(sum(n) FILTER (NOT found), 0) AS BIGINT) AS missing_rows, count(*) FILTER (found) AS distinct_values,
+  first(v ORDER BY n DESC, v) FILTER (found) AS top_value, coalesce(max(n) FILTER (found), 0) AS top_rows
+FROM counted GROUP BY column_name
+"""

@@ -131,6 +131,11 @@ def areas_without_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.areas_without_crashes(ctx.areas(spark, data_dir), ctx.datatable(spark, data_dir))
 
 
+def report_sheet_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight standing reports over one published table, as one sheet in display order."""
+    return R.report_sheet(ctx.datatable(spark, data_dir))
+
+
 def run_all_reports(spark: SparkSession, data_dir: str, concurrency: int = 8) -> DataFrame:
     """Publish once, write every report and chart dataset, and list them with
     their row counts.

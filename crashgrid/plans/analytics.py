@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashgrid.functions.calendar import weekday_name, weekday_number
+from crashgrid.functions.text import canonical_label
 
 
 def distinct_per_group(df: DataFrame, group: str, value: str, out: str, rsd: float = 0.01) -> DataFrame:
@@ -117,14 +118,19 @@ def hotspots(points: DataFrame, x: str, y: str, size: float = 0.005, threshold:
 
 
 def location_clusters(points: DataFrame, x: str, y: str, k: int = 8, seed: int = 7) -> DataFrame:
-    """k-means over positions: cluster, centre and number of points."""
-    feats = VectorAssembler(inputCols=[x, y], outputCol="features").transform(points)
+    """k-means over positions: cluster, centre and number of points.
+
+    Longitudes are shrunk by the cosine of the mean latitude, so a step east
+    counts as much as a step north."""
+    shrink = points.select(F.cos(F.radians(F.avg(y)))).first()[0] or 1.0
+    scaled = points.withColumn("_east", F.col(x) * shrink)
+    feats = VectorAssembler(inputCols=["_east", y], outputCol="features").transform(scaled)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=30).fit(feats)
     centres = model.clusterCenters()
     assigned = model.transform(feats).groupBy("cluster").agg(F.count(F.lit(1)).alias("lines"))
     spark = points.sparkSession
     # k centre rows, one per cluster.
-    centre_df = spark.createDataFrame([(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)],
+    centre_df = spark.createDataFrame([(i, float(c[0]) / shrink, float(c[1])) for i, c in enumerate(centres)],
                                       "cluster int, center_longitude double, center_latitude double")
     return centre_df.join(assigned, "cluster", "left").fillna(0, ["lines"])
 
@@ -141,8 +147,8 @@ def injury_model(t: DataFrame, features=INJURY_FEATURES, test_share: float = 0.2
     crash never sit on both sides.  Returns the fitted pipeline model and a
     one-row DataFrame of held-out metrics.
     """
-    # Blank and missing conditions become one explicit category.
-    conds = [F.when(F.coalesce(F.col(c), F.lit("")) == "", F.lit("(blank)")).otherwise(F.col(c)).alias(c)
+    # Variants of a label are one category, and so are blank and missing conditions.
+    conds = [F.when(canonical_label(c) == "", F.lit("(blank)")).otherwise(canonical_label(c)).alias(c)
              for c in features]
     data = t.select(*conds, "CRASH_RECORD_ID", (F.col("INJURIES_TOTAL") > 0).cast("double").alias("label"))
     bucket = F.pmod(F.xxhash64("CRASH_RECORD_ID"), F.lit(100))
@@ -212,16 +218,22 @@ def daily_forecast(daily: DataFrame, horizon: int = 28, holdout: int = 28):
 def robust_anomalies(df: DataFrame, group: str, value: str, threshold: float = 3.5,
                      accuracy: int = 10000) -> DataFrame:
     """Rows whose ``value`` lies far from its group's median, in units of the
-    group's median absolute deviation (modified z-score above ``threshold``)."""
+    group's median absolute deviation (modified z-score above ``threshold``).
+
+    When over half of a group's values are equal, that deviation is 0 and the
+    mean absolute deviation takes its place, so one odd value among equal ones
+    gets a finite score that says how odd it is."""
     med = df.groupBy(group).agg(F.percentile_approx(value, 0.5, accuracy).alias("median"))
     with_med = df.join(med, group)
     mad = with_med.groupBy(group).agg(
-        F.percentile_approx(F.abs(F.col(value) - F.col("median")), 0.5, accuracy).alias("mad"))
+        F.percentile_approx(F.abs(F.col(value) - F.col("median")), 0.5, accuracy).alias("mad"),
+        F.avg(F.abs(F.col(value) - F.col("median"))).alias("_mean_dev"))
+    far = F.col(value) - F.col("median")
+    # Both factors turn the deviation into that of a normal distribution.
     scored = with_med.join(mad, group).withColumn(
         "score",
-        F.when(F.col("mad") > 0, 0.6745 * (F.col(value) - F.col("median")) / F.col("mad"))
-        .otherwise(F.when(F.col(value) != F.col("median"), F.lit(float("inf"))).otherwise(F.lit(0.0))),
+        F.when(F.col("mad") > 0, 0.6745 * far / F.col("mad"))
+        .when(F.col("_mean_dev") > 0, far / (1.2533 * F.col("_mean_dev")))
+        .otherwise(F.lit(0.0)),
     )
-    return scored.where(F.abs(F.col("score")) > threshold)
-
-
+    return scored.where(F.abs(F.col("score")) > threshold).drop("_mean_dev")

@@ -146,3 +146,25 @@ def late_lines(df: DataFrame, ts_col: str, pos_col: str, days: int = 7,
     return out.withColumn("late", F.coalesce(late, F.lit(False))).withColumn(
         "days_late", F.extract(F.lit("DAY"), gap).cast("bigint")
     ).drop("_chunk", "_c_chunk", "_carry", "_local")
+
+
+def profile_columns(df: DataFrame, feed: str) -> DataFrame:
+    """One row per text column of ``df``: rows, missing and distinct values, and the most frequent value.
+
+    Values that are NULL, empty or only white space are missing.  Equal values are counted together
+    before the shuffle, and the most frequent one is a minimum over the counts, so no task holds a
+    column's values.  An empty table gives one row per column, with zeros.
+    """
+    present = lambda c: F.when(F.col(c).rlike(r"(?U)\S"), F.col(c))
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), present(c).alias("value")) for c in df.columns])
+    counted = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    names = F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name")
+    zeros = df.sparkSession.range(1).select(names, F.lit(None).cast("string").alias("value"), F.lit(0).cast("bigint").alias("n"))
+    found = F.col("value").isNotNull()
+    return counted.unionByName(zeros).groupBy("column_name").agg(
+        F.sum("n").alias("total_rows"),
+        F.sum(F.when(found, 0).otherwise(F.col("n"))).alias("missing_rows"),
+        F.count("value").alias("distinct_values"),
+        F.min(F.when(found, F.struct((-F.col("n")).alias("less"), "value"))).alias("_top"),
+    ).select(F.lit(feed).alias("feed"), "column_name", "total_rows", "missing_rows", "distinct_values",
+             F.col("_top.value").alias("top_value"), F.coalesce(-F.col("_top.less"), F.lit(0)).cast("bigint").alias("top_rows"))

@@ -234,6 +234,35 @@ def areas_without_crashes(areas: DataFrame, t: DataFrame) -> DataFrame:
     return areas.select("area_pos", "community").join(places, "community", "left_anti").select("area_pos", "community")
 
 
+def report_sheet(t: DataFrame) -> DataFrame:
+    """The eight standing reports as one sheet, each numbered by ``position`` in display order.
+
+    Weekdays run from Monday to Sunday; other reports by category, then largest value, then label
+    with NULL last.  A report holds at most a few rows per area, so one window task numbers it.
+    """
+    parts = {
+        "top_crash_places": (top_crash_places(t), None, "place", "total_crashes"),
+        "top_violation_places": (top_violation_places(t), None, "place", "total_violations"),
+        "crashes_by_weekday": (crashes_by_weekday(t), None, "weekday", "total_crashes"),
+        "violations_by_weekday": (violations_by_weekday(t), None, "weekday", "total_violations"),
+        "road_defect_hotspots": (road_defect_hotspots(t), "ROAD_DEFECT", "CRASH_PLACE", "total_crashes"),
+        "weather_crashes_by_place": (weather_crashes_by_place(t), "WEATHER_CONDITION", "CRASH_PLACE", "total_crashes"),
+        "uncontrolled_crash_places": (uncontrolled_crash_places(t), None, "CRASH_PLACE", "total_crashes"),
+        "speed_limit_by_weekday": (speed_limit_by_weekday(t), None, "weekday", "avg_speed_limit"),
+    }
+    sheet = None
+    for name, (rows, category, label, value) in parts.items():
+        day = F.col("weekday_no") if "weekday_no" in rows.columns else F.lit(0)
+        part = rows.select(
+            F.lit(name).alias("report"), day.alias("_day"),
+            (F.col(category) if category else F.lit(None).cast("string")).alias("category"),
+            F.col(label).alias("label"), F.col(value).cast("double").alias("value"))
+        sheet = part if sheet is None else sheet.unionByName(part)
+    shown = Window.partitionBy("report").orderBy("_day", "category", F.col("value").desc(), F.col("label").asc_nulls_last())
+    return sheet.withColumn("position", F.row_number().over(shown)).select(
+        "report", "position", "category", "label", "value").orderBy("report", "position")
+
+
 def run_all(t: DataFrame, areas: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every report and chart dataset from one table, sharing the derived reports."""
     crashes_wd = crashes_by_weekday(t)

@@ -4,11 +4,18 @@ import os
 
 import pytest
 
-from crashgrid.jobs import checks, core, reports
+from crashgrid.jobs import cameras, checks, core, places, reports
 from crashgrid.jobs import duckdb_sql as S
 from tests.compare import assert_same
 
 CASES = {
+    "area_violation_rows_unpaired_share": (places.area_violation_rows_unpaired_share, S.AREA_VIOLATION_ROWS_UNPAIRED_SHARE_SQL),
+    "crash_street_area_hotspots": (places.crash_street_area_hotspots, S.CRASH_STREET_AREA_HOTSPOTS_SQL),
+    "area_crash_violation_correlation": (places.area_crash_violation_correlation, S.AREA_CRASH_VIOLATION_CORRELATION_SQL),
+    "camera_reporting_uptime": (cameras.camera_reporting_uptime, S.CAMERA_REPORTING_UPTIME_SQL),
+    "nearest_camera_to_crash": (cameras.nearest_camera_to_crash, S.NEAREST_CAMERA_TO_CRASH_SQL),
+    "camera_before_after_crashes": (cameras.camera_before_after_crashes, S.CAMERA_BEFORE_AFTER_CRASHES_SQL),
+    "crash_number_contradictions": (checks.crash_number_contradictions, S.CRASH_NUMBER_CONTRADICTIONS_SQL),
     "tag_crash_areas": (core.tag_crash_areas, S.TAG_CRASH_AREAS_SQL),
     "tag_violation_areas": (core.tag_violation_areas, S.TAG_VIOLATION_AREAS_SQL),
     "clean_crash_fields": (core.clean_crash_fields, S.CLEAN_CRASH_FIELDS_SQL),
