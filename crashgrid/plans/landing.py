@@ -5,8 +5,8 @@
   NULL turned into ``''``.  One bad value fails the write job, which then
   commits nothing.
 * Camera pages are unwrapped into named candidates, their date typed, and
-  each ``row_id`` is inserted once: stored rows win, then the first candidate
-  by ``(page_id, item)``.  A bad date anywhere fails the job.
+  each ``row_id`` is stored once: the first candidate by ``(page_id, item)``
+  wins, whatever was landed before.  A bad date anywhere fails the job.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.functions.parsing import parse_iso_timestamp, parse_us_timestamp, strict_int
-from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
-from crashgrid.sources.sinks import append_rows, insert_new
+from crashgrid.session import table_exists
+from crashgrid.sources.readers import VIOLATION_FIELDS, read_crash_export, read_violation_pages, unwrap_pages
+from crashgrid.sources.sinks import append_rows, insert_earliest, insert_new
 
 CRASH_TIMESTAMPS = ("CRASH_DATE", "DATE_POLICE_NOTIFIED")
 CRASH_WHOLE_NUMBERS = ("POSTED_SPEED_LIMIT",)
@@ -54,7 +55,9 @@ def violation_candidates(pages: DataFrame, strict: bool = True) -> DataFrame:
 
 
 def land_violations(spark: SparkSession, pages: DataFrame, path: str) -> DataFrame:
-    """Insert unseen ``row_id``s of the pages into the landing table; return the table.
+    """Land the first candidate of each ``row_id``; return the table.
+
+    Landing the same pages again, or restarting after a stop, ends in the same table.
 
     Every candidate's date is checked, including candidates without a
     row_id: the filter that drops those evaluates the strict date first, so
@@ -62,10 +65,28 @@ def land_violations(spark: SparkSession, pages: DataFrame, path: str) -> DataFra
     """
     cand = violation_candidates(pages)
     keyed = cand.where(F.when(F.col("violation_date").isNotNull(), F.col("row_id").isNotNull()))
-    insert_new(spark, keyed, path, ["row_id"], list(VIOLATION_ORDER))
+    insert_earliest(spark, keyed, path, ["row_id"], list(VIOLATION_ORDER))
     return spark.read.parquet(path)
 
 
+def next_position(spark: SparkSession, table: str, column: str) -> int:
+    """The first free delivery position after those stored in ``table``."""
+    if not table_exists(spark, table):
+        return 0
+    last = spark.read.parquet(table).agg(F.max(column)).first()[0]
+    return 0 if last is None else last + 1
+
+
+def crashes_for(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """The crash lines of ``source``; raw files are numbered on from the lines in ``table``."""
+    return read_crash_export(spark, source, next_position(spark, table, "src_pos"))
+
+
+def pages_for(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """The camera pages of ``source``; raw files are numbered on from the pages in ``table``."""
+    return read_violation_pages(spark, source, next_position(spark, table, "page_id"))
+
+
 def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None = None) -> DataFrame:
     """Read a crash export (CSV or Parquet) and land it in ``table``.
 
@@ -73,9 +94,7 @@ def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None =
     ``CRASH_RECORD_ID``) only keys not stored yet are inserted, the earliest
     delivered line winning, so a rerun adds nothing.
     """
-    from crashgrid.sources.readers import read_crash_export
-
-    raw = read_crash_export(spark, path)
+    raw = crashes_for(spark, path, table)
     if key is None:
         return land_crashes(spark, raw, table)
     insert_new(spark, type_crash_lines(raw), table, [key], ["src_pos"])
@@ -84,17 +103,5 @@ def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None =
 
 def ingest_violations(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read camera export pages (JSON envelopes or Parquet pages) and land
-    each unseen row_id in ``table``."""
-    from crashgrid.sources.readers import read_positional_json, read_violation_pages
-
-    if path.rstrip("/").lower().endswith(".json") or _is_json_folder(path):
-        pages = read_positional_json(spark, path)
-    else:
-        pages = read_violation_pages(spark, path)
-    return land_violations(spark, pages, table)
-
-
-def _is_json_folder(path: str) -> bool:
-    import os
-
-    return os.path.isdir(path) and any(n.lower().endswith(".json") for n in os.listdir(path))
+    each row_id once in ``table``, the first delivery winning."""
+    return land_violations(spark, pages_for(spark, path, table), table)

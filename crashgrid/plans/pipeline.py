@@ -24,8 +24,8 @@ from crashgrid.operators.cleaning import (
 )
 from crashgrid.operators.ordinal import pair_by_ordinal
 from crashgrid.operators.spatial import AreaIndex, tag_area
-from crashgrid.plans.landing import land_crashes, land_violations, violation_candidates
-from crashgrid.sources.readers import read_areas, read_crash_export, read_violation_pages
+from crashgrid.plans.landing import crashes_for, land_crashes, land_violations, pages_for, violation_candidates
+from crashgrid.sources.readers import read_areas
 from crashgrid.sources.sinks import replace_table
 
 # Crash columns the published table leaves out, in the project's order.
@@ -131,7 +131,8 @@ def publish(
 ) -> Published:
     """Raw exports to the published table: land both feeds, build, replace.
 
-    ``index`` reuses an area index built earlier for the same layer.
+    Publishing a further delivery into the same ``warehouse`` adds it to the landed tables and
+    replaces the published one.  ``index`` reuses an area index built earlier for the same layer.
     """
     out = Published(
         warehouse,
@@ -141,9 +142,9 @@ def publish(
     )
     # An unreadable date in either feed fails the run before anything is
     # committed: camera dates are parsed once ahead, crash lines land first.
-    pages = read_violation_pages(spark, pages_source)
+    pages = pages_for(spark, pages_source, out.violations)
     violation_candidates(pages).select("violation_date").write.format("noop").mode("overwrite").save()
-    crashes = land_crashes(spark, read_crash_export(spark, crash_source), out.crashes)
+    crashes = land_crashes(spark, crashes_for(spark, crash_source, out.crashes), out.crashes)
     violations = land_violations(spark, pages, out.violations)
     if index is None:
         areas = read_areas(spark, areas_source)

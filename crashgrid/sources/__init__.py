@@ -2,7 +2,6 @@
 
 from crashgrid.sources.readers import (
     VIOLATION_FIELDS,
-    read_table,
     read_crash_export,
     read_csv_text,
     read_violation_pages,
@@ -25,7 +24,6 @@ from crashgrid.sources.sinks import (
 
 __all__ = [
     "VIOLATION_FIELDS",
-    "read_table",
     "read_crash_export",
     "read_csv_text",
     "read_violation_pages",

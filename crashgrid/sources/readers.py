@@ -12,10 +12,9 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,63 +28,64 @@ VIOLATION_FIELDS = (
 GEOMETRY_TYPE = T.ArrayType(T.ArrayType(T.ArrayType(T.ArrayType(T.DoubleType()))))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a stored Parquet table."""
-    return spark.read.parquet(path)
-
-
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV export with a header, every value as text, blanks as ``''``.
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, first: int = 0) -> DataFrame:
+    """Read CSV files with headers, every value as text, blanks as ``''``.
 
-    ``src_pos`` is a unique position that increases along each file.
-    ``multi_line`` allows quoted newlines, at the price of one task per file.
+    ``src_pos`` numbers the lines ``first``, ``first + 1``, ... by file name, then by place in the
+    file.  ``multi_line`` allows line breaks within quotes, at the price of one task per file.
     """
     df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .csv(path)
+        spark.read.option("header", True).option("escape", '"').option("inferSchema", False)
+        .option("multiLine", multi_line).csv(path)
     )
-    df = df.fillna("", subset=df.columns)
-    return df.withColumn("src_pos", F.monotonically_increasing_id())
-
-
-def read_crash_export(spark: SparkSession, path: str) -> DataFrame:
-    """The crash export: a CSV file or folder, or a Parquet copy with ``src_pos``."""
+    text = df.columns
+    lines = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                      F.monotonically_increasing_id().alias("_id")).fillna("", subset=text)
+    # Ids run without gaps through a block of a file; a block's first position is the number of
+    # lines before it.  This window has one short row per block.
+    blocks = lines.groupBy("_file", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + first)
+    position = F.col("_before") + F.col("_id") - F.col("_first")
+    return lines.join(blocks, ["_file", "_start"]).select(*text, position.alias("src_pos"))
+
+
+def read_crash_export(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
+    """The crash export: a CSV file or folder numbered from ``first``, or a Parquet copy with ``src_pos``."""
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv_text(spark, path)
+        return read_csv_text(spark, path, first=first)
     return spark.read.parquet(path)
 
 
-def read_violation_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Camera export pages ``(page_id, fetched_at, data)`` stored as Parquet."""
+def read_violation_pages(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
+    """Camera export pages: JSON envelopes numbered from ``first``, or a Parquet copy with ``page_id``.
+
+    JSON is told by the name of the path or of the files in it.
+    """
+    if path.rstrip("/").lower().endswith(".json") or _holds_json(spark, path):
+        return read_positional_json(spark, path, first=first)
     return spark.read.parquet(path)
 
 
-def read_positional_json(
-    spark: SparkSession, path: str, field: str = "data", page_id: Column | None = None
-) -> DataFrame:
+def _holds_json(spark: SparkSession, path: str) -> bool:
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*.json")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
+def read_positional_json(spark: SparkSession, path: str, field: str = "data", first: int = 0) -> DataFrame:
     """Read JSON envelopes ``{field: [[...], ...]}`` as pages ``(page_id, data)``.
 
-    Each file is one page; unless ``page_id`` is given, pages are numbered by
-    their file name so that the order of the files is the order of delivery.
+    Each file is one page; pages are numbered from ``first`` by file name, so that the order of the
+    files is the order of delivery.
     """
     schema = T.StructType([T.StructField(field, T.ArrayType(T.ArrayType(T.StringType())))])
-    df = spark.read.schema(schema).option("multiLine", True).json(path)
-    # Local paths are spelled file:/x by the scan and file:///x by the file
-    # listing; compare them without the scheme's slashes.
-    df = df.withColumn("_file", F.regexp_replace(F.col("_metadata.file_path"), "^file:/+", "/"))
-    if page_id is None:
-        # Number the files in name order.  The file list is metadata the
-        # driver already holds, so the lookup table has one row per file.
-        files = sorted(re.sub(r"^file:/+", "/", f) for f in df.inputFiles())
-        lookup = spark.createDataFrame(
-            [(f, i) for i, f in enumerate(files)], "_file string, _page bigint"
-        )
-        df = df.join(F.broadcast(lookup), "_file", "left")
-        page_id = F.col("_page")
-    return df.select(page_id.alias("page_id"), F.col(field).alias("data"))
+    pages = spark.read.schema(schema).option("multiLine", True).json(path).select(
+        F.col("_metadata.file_path").alias("_file"), F.col(field).alias("data"))
+    # One short row per file.
+    files = pages.select("_file").distinct().withColumn(
+        "page_id", F.row_number().over(Window.orderBy("_file")).cast("bigint") - 1 + first)
+    return pages.join(files, "_file").select("page_id", "data")
 
 
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

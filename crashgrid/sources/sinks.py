@@ -7,6 +7,7 @@ whose output is committed only when all tasks succeed, so a job that fails
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -66,6 +67,36 @@ def insert_new(
     return firsts
 
 
+def insert_earliest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str], order_by: Sequence[str]) -> None:
+    """Like :func:`insert_new`, but an earlier row by ``order_by`` replaces a stored later one.
+
+    So a table ends the same whichever part of its input was stored first.  A replacement writes
+    the whole table anew beside the old one and then swaps them by name; the old one stays as
+    ``<path>-replaced-<id>``.
+    """
+    key = list(key)
+    firsts = first_per_key(batch.dropna(subset=key), key, order_by)
+    if table_exists(spark, path):
+        firsts = firsts.checkpoint()
+        stored = spark.read.parquet(path)
+        at = F.struct(*order_by)
+        met = stored.select(*key, at.alias("_stored")).join(firsts.select(*key, at.alias("_sent")), key)
+        if not met.where(F.col("_sent") < F.col("_stored")).isEmpty():
+            mark = uuid.uuid4().hex[:12]
+            first_per_key(stored.unionByName(firsts), key, order_by).write.parquet(f"{path}-next-{mark}")
+            _rename(spark, path, f"{path}-replaced-{mark}")
+            _rename(spark, f"{path}-next-{mark}", path)
+            return
+        firsts = firsts.join(stored.select(*key), key, "left_anti")
+    firsts.write.mode("append").parquet(path)
+
+
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    if not path(old).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(old), path(new)):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
 def rejected_duplicates(
     batch: DataFrame, key: Sequence[str], order_by: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:

@@ -1,123 +1,120 @@
 """Running counts kept current as crash lines and camera pages stream in.
 
-Counts that need no distinct values (lines per day, lines per hour window)
-are streaming aggregations whose state Spark keeps in its state store; in
-update mode each batch emits the groups it changed, and those rows replace
-the stored ones.  Distinct crash counts go through a per-(group, record)
-aggregation first, so late lines update their own day and nothing is
-dropped.  The camera-day totals keep each row_id's current row and
-recompute only the totals of the camera-days a batch touched, so a re-sent
-count replaces, rather than adds to, the old one.
+Each batch is counted on its own and written to its own folder, and the counts of all batches are
+added up when they are read.  So a batch writes in proportion to its size, a batch that runs again
+after a stop replaces what it wrote before, and no state has to be kept for every crash ever seen.
+For cameras the counts are changes: a re-sent row takes back the row that it replaces, also from
+another day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashgrid.functions.calendar import calendar_date
+from crashgrid.functions.calendar import calendar_date, weekday_name, weekday_number
 from crashgrid.functions.parsing import float_or_zero, int_or_zero, iso_timestamp_or_null, us_timestamp_or_null
 from crashgrid.operators.spatial import AreaIndex, tag_area
-from crashgrid.session import table_exists
 from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
-from crashgrid.sources.sinks import merge_latest
-from crashgrid.streaming.common import feed, run_until_caught_up
-
-
-def _upsert_updates(spark: SparkSession, table: str, key: list[str]):
-    """A batch handler that merges the changed groups of an update-mode stream."""
+from crashgrid.sources.sinks import last_per_key
+from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch.withColumn("_batch", F.lit(batch_id)), table, key, ["_batch"], count_col=None)
 
-    return handle
+def _count_batches(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_batch: int,
+                   count: Callable[[DataFrame], DataFrame]) -> None:
+    run_until_caught_up(feed(spark, source_dir, files_per_batch),
+                        lambda batch, batch_id: write_batch(count(batch), table, batch_id), checkpoint)
 
 
 def daily_crash_counts_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                               files_per_batch: int = 1) -> None:
-    """Keep (day, record) line counts current; see :func:`daily_counts`."""
-    lines = feed(spark, source_dir, files_per_batch).select(
-        calendar_date(us_timestamp_or_null(F.col("CRASH_DATE"))).alias("crash_day"), "CRASH_RECORD_ID"
-    )
-    per_record = lines.groupBy("crash_day", "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines"))
-    stream = per_record.writeStream.outputMode("update")
-    _run(stream, _upsert_updates(spark, table, ["crash_day", "CRASH_RECORD_ID"]), checkpoint)
+    """Count lines per day and crash record, batch by batch; see :func:`daily_counts`."""
+    day = calendar_date(us_timestamp_or_null(F.col("CRASH_DATE"))).alias("crash_day")
+    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, lambda batch: batch.groupBy(
+        day, "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def daily_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Lines and distinct crash records per day from the streamed state table."""
+    """Lines and distinct crash records per day over all batches so far."""
     return spark.read.parquet(table).groupBy("crash_day").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("crashes")
-    )
+        F.sum("lines").alias("lines"), F.count_distinct("CRASH_RECORD_ID").alias("crashes"))
 
 
 def hourly_windows_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                           files_per_batch: int = 1) -> None:
-    """Crash lines per one-hour tumbling window of crash wall-clock time."""
-    lines = feed(spark, source_dir, files_per_batch).select(us_timestamp_or_null(F.col("CRASH_DATE")).alias("ts"))
-    windows = lines.where(F.col("ts").isNotNull()).groupBy(F.window("ts", "1 hour")).agg(
-        F.count(F.lit(1)).alias("lines")
-    ).select(
-        F.col("window.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("window.end").cast("timestamp_ntz").alias("window_end"),
-        "lines",
-    )
-    _run(windows.writeStream.outputMode("update"), _upsert_updates(spark, table, ["window_start"]), checkpoint)
+    """Count crash lines per one-hour window of wall-clock time; see :func:`hourly_windows`."""
+    def count(batch: DataFrame) -> DataFrame:
+        lines = batch.select(us_timestamp_or_null(F.col("CRASH_DATE")).alias("ts")).where(F.col("ts").isNotNull())
+        return lines.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("lines")).select(
+            F.col("window.start").cast("timestamp_ntz").alias("window_start"),
+            F.col("window.end").cast("timestamp_ntz").alias("window_end"), "lines")
+
+    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, count)
+
+
+def hourly_windows(spark: SparkSession, table: str) -> DataFrame:
+    """Crash lines per one-hour window over all batches so far."""
+    return spark.read.parquet(table).groupBy("window_start", "window_end").agg(F.sum("lines").alias("lines"))
 
 
 def area_counts_stream(spark: SparkSession, source_dir: str, index: AreaIndex, table: str, checkpoint: str,
                        files_per_batch: int = 1) -> None:
-    """Keep (area, record) line counts current; see :func:`area_counts`."""
-    lines = feed(spark, source_dir, files_per_batch).select(
-        float_or_zero(F.col("LONGITUDE")).alias("lon"), float_or_zero(F.col("LATITUDE")).alias("lat"),
-        "CRASH_RECORD_ID",
-    )
-    tagged = tag_area(lines, index, "lon", "lat", "CRASH_PLACE")
-    per_record = tagged.groupBy("CRASH_PLACE", "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines"))
-    _run(per_record.writeStream.outputMode("update"),
-         _upsert_updates(spark, table, ["CRASH_PLACE", "CRASH_RECORD_ID"]), checkpoint)
+    """Count lines per area and crash record, batch by batch; see :func:`area_counts`."""
+    def count(batch: DataFrame) -> DataFrame:
+        lines = batch.select(float_or_zero("LONGITUDE").alias("lon"), float_or_zero("LATITUDE").alias("lat"), "CRASH_RECORD_ID")
+        return tag_area(lines, index, "lon", "lat", "CRASH_PLACE").groupBy("CRASH_PLACE", "CRASH_RECORD_ID").agg(
+            F.count(F.lit(1)).alias("lines"))
+
+    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, count)
 
 
 def area_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Lines and distinct crash records per area from the streamed state table."""
+    """Lines and distinct crash records per area over all batches so far."""
     return spark.read.parquet(table).groupBy("CRASH_PLACE").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.count(F.lit(1)).alias("crashes")
-    )
+        F.sum("lines").alias("lines"), F.count_distinct("CRASH_RECORD_ID").alias("crashes"))
 
 
-def camera_day_totals_stream(spark: SparkSession, source_dir: str, current: str, totals: str, checkpoint: str,
+def violation_changes_stream(spark: SparkSession, source_dir: str, rows: str, changes: str, checkpoint: str,
                              files_per_batch: int = 1) -> None:
-    """Current row per row_id (last delivery wins) and per camera-day totals over them."""
+    """Record how each batch of pages changes the counts per camera and day.
+
+    ``rows`` keeps the last row of each ``row_id`` in every batch.  A row counts when no earlier
+    batch holds a later one, and then takes back the row that it replaces.  Rows without a
+    ``row_id`` or a readable date change nothing.
+    """
+    at = F.struct("page_id", "item")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cand = unwrap_pages(batch.select("page_id", "data"), VIOLATION_FIELDS).where(F.col("row_id").isNotNull())
-        cand = cand.select(
+        sent = unwrap_pages(batch.select("page_id", "data"), VIOLATION_FIELDS).select(
             "row_id", "page_id", "item", "camera_id",
             calendar_date(iso_timestamp_or_null(F.col("violation_date"))).alias("violation_day"),
-            int_or_zero(F.col("violations")).alias("n"),
-        )
-        # Camera-days whose totals may change: those of the incoming rows and
-        # those the replaced rows belonged to.
-        touched = cand.select("camera_id", "violation_day")
-        if table_exists(spark, current):
-            before = spark.read.parquet(current).join(cand.select("row_id"), "row_id", "left_semi")
-            touched = touched.unionByName(before.select("camera_id", "violation_day"))
-        touched = touched.distinct().checkpoint()
-        merge_latest(spark, cand, current, ["row_id"], ["page_id", "item"], count_col=None)
-        rows = spark.read.parquet(current)
-        key = [rows["camera_id"].eqNullSafe(touched["camera_id"]),
-               rows["violation_day"].eqNullSafe(touched["violation_day"])]
-        fresh = rows.join(touched, key, "left_semi").groupBy("camera_id", "violation_day").agg(
-            F.count(F.lit(1)).alias("rows"), F.sum("n").cast("bigint").alias("violations")
-        )
-        merge_latest(spark, fresh.withColumn("_batch", F.lit(batch_id)), totals,
-                     ["camera_id", "violation_day"], ["_batch"], count_col=None)
+            int_or_zero("violations").alias("violations"),
+        ).where(F.col("row_id").isNotNull() & F.col("violation_day").isNotNull())
+        write_batch(last_per_key(sent, ["row_id"], ["page_id", "item"]), rows, batch_id)
+        now = spark.read.parquet(f"{rows}/batch_id={batch_id}").withColumn("_sign", F.lit(1))
+        earlier = read_batches(spark, rows, before=batch_id)
+        if not earlier.isEmpty():
+            earlier = last_per_key(earlier.drop("batch_id").join(now.select("row_id"), "row_id", "left_semi"),
+                                   ["row_id"], ["page_id", "item"])
+            met = now.select("row_id", at.alias("_now")).join(earlier.select("row_id", at.alias("_then")), "row_id")
+            stale = met.where(F.col("_then") >= F.col("_now")).select("row_id").distinct()
+            now = now.unionByName(earlier.withColumn("_sign", F.lit(-1))).join(stale, "row_id", "left_anti")
+        write_batch(now.groupBy("camera_id", "violation_day").agg(
+            F.sum("_sign").alias("rows"), F.sum(F.col("_sign") * F.col("violations")).alias("violations")), changes, batch_id)
 
     run_until_caught_up(feed(spark, source_dir, files_per_batch), handle, checkpoint)
 
 
-def _run(writer, handle, checkpoint: str) -> None:
-    query = writer.foreachBatch(handle).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+def camera_day_totals(spark: SparkSession, changes: str) -> DataFrame:
+    """Current rows and recorded violations per camera and day; emptied camera-days are gone."""
+    return spark.read.parquet(changes).groupBy("camera_id", "violation_day").agg(
+        F.sum("rows").alias("rows"), F.sum("violations").alias("violations")).where(F.col("rows") > 0)
+
+
+def violation_weekday_counts(spark: SparkSession, changes: str) -> DataFrame:
+    """Current camera rows and recorded violations per day of the week."""
+    return spark.read.parquet(changes).groupBy(
+        weekday_name("violation_day").alias("weekday"), weekday_number("violation_day").alias("weekday_no")
+    ).agg(F.sum("rows").alias("camera_rows"), F.sum("violations").alias("violations")).where(F.col("camera_rows") > 0)
