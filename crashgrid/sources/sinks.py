@@ -103,16 +103,15 @@ def rejected_duplicates(
     """The rows :func:`insert_new` skips: later copies of a key, NULL keys,
     and keys already stored."""
     key = list(key)
-    w = Window.partitionBy(*key).orderBy(*order_by)
-    ranked = batch.withColumn("_n", F.row_number().over(w))
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    rejected = ranked.where((F.col("_n") > 1) | null_key)
+    keyed = batch.dropna(subset=key)
+    # Rows without a key are all rejected, so they need no place in an order.
+    no_key = F.greatest(*[F.col(k).isNull() for k in key], F.lit(False))
+    ranked = keyed.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy(*order_by)))
+    rejected = ranked.where(F.col("_n") > 1).drop("_n").unionByName(batch.where(no_key))
     if stored is not None:
         again = ranked.where(F.col("_n") == 1).join(stored.select(*key).distinct(), key, "left_semi")
-        rejected = rejected.unionByName(again)
-    return rejected.drop("_n")
+        rejected = rejected.unionByName(again.drop("_n"))
+    return rejected
 
 
 def replace_table(df: DataFrame, path: str) -> None:
