@@ -1,12 +1,14 @@
 """Quality rules on how a public tokenizer cuts a text up.
 
-Clean prose gives long tokens of many kinds.  Symbols, shouting and codes give short
-ones, unknown characters fall back to bytes, and repetition gives few kinds.  Each
+Clean prose gives long tokens of many kinds.  Shouting and codes give short ones, runs
+of symbols give tokens without a letter, unknown characters fall back to bytes, and
+repetition gives few kinds.  Each
 language has its own bands of accepted values, taken from all of its documents.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,7 @@ _SYMBOLS = "#*$%&|<>"
 _WINDOW = 5
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
-RATIOS = ["chars_per_token", "byte_share", "entropy"]
+RATIOS = ["chars_per_token", "byte_share", "entropy", "mark_share"]
 _TYPE = pa.struct([(c, pa.int64()) for c in COUNTS] + [(r, pa.float64()) for r in RATIOS])
 _DDL = f"struct<{','.join([f'{c}:long' for c in COUNTS] + [f'{r}:double' for r in RATIOS])}>"
 
@@ -61,7 +63,13 @@ def _entropy(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.log2(np.maximum(n, 1)) - mass / np.maximum(n, 1)
 
 
-def _measure(texts: list[str], model: SentencePieceProcessor, is_byte: np.ndarray) -> pa.StructArray:
+def _is_mark(piece: str) -> bool:
+    """Whether a token has punctuation and symbols only; the sign for a blank before it does not count."""
+    body = piece.replace("\u2581", "")
+    return bool(body) and all(unicodedata.category(c)[0] in "PSC" for c in body)
+
+
+def _measure(texts: list[str], model: SentencePieceProcessor, is_byte: np.ndarray, is_mark: np.ndarray) -> pa.StructArray:
     words, codes, bounds = number_words(texts, lambda t: t.encode("utf-8", "replace").split())
     cut = model.encode([w.decode() for w in words], num_threads=1) if words else []
     sizes = np.fromiter(map(len, cut), np.int64, len(cut))
@@ -71,9 +79,10 @@ def _measure(texts: list[str], model: SentencePieceProcessor, is_byte: np.ndarra
     token_bounds = np.concatenate([[0], np.cumsum(n_tokens)])
     chars = np.array([len(t) - sum(map(t.count, _BLANKS)) for t in texts], np.int64)
     some = np.maximum(n_tokens, 1)
+    share = lambda kind: sums(kind[tokens].astype(np.int64), token_bounds) / some
     columns = [
         np.diff(bounds), chars, np.array([sum(map(t.count, _SYMBOLS)) for t in texts], np.int64), np.array([_duplicate_lines(t) for t in texts], np.int64),
-        _repeated_words(codes, bounds), n_tokens, chars / some, sums(is_byte[tokens].astype(np.int64), token_bounds) / some, _entropy(tokens, token_bounds),
+        _repeated_words(codes, bounds), n_tokens, chars / some, share(is_byte), _entropy(tokens, token_bounds), share(is_mark),
     ]
     return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _TYPE)], fields=list(_TYPE))
 
@@ -82,7 +91,8 @@ def measure(text: Column | str, vocabulary: str) -> Column:
     """Counts of a text column and how the vocabulary cuts it up, as a struct.
 
     ``chars_per_token`` leaves white space out, ``byte_share`` is the share of tokens that
-    spell a character's bytes, and ``entropy`` is that of its tokens in bits.  ``vocabulary`` is a SentencePiece file that every worker can read.
+    spell a character's bytes, ``entropy`` is that of its tokens in bits, and ``mark_share``
+    the share of tokens with punctuation and symbols only.  ``vocabulary`` is a SentencePiece file that every worker can read.
     A null or empty text gives zeros.
     """
 
@@ -90,9 +100,10 @@ def measure(text: Column | str, vocabulary: str) -> Column:
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = SentencePieceProcessor(model_file=vocabulary)
         is_byte = np.array([model.is_byte(i) for i in range(model.get_piece_size())])
+        is_mark = np.array([_is_mark(model.id_to_piece(i)) for i in range(model.get_piece_size())]) & ~is_byte
         for batch in batches:
             for texts in text_slices(batch):
-                yield _measure(texts, model, is_byte)
+                yield _measure(texts, model, is_byte, is_mark)
 
     # Filters on the measures must not move below them: they would measure every text again.
     return run.asNondeterministic()(text)
@@ -113,7 +124,7 @@ def fit_bands(measured: DataFrame, group: str = "lang", spread: float = 3.0, lea
     """
     quartiles = [F.percentile_approx(r, [0.25, 0.75], 1000).alias(r) for r in RATIOS]
     rows = measured.where(F.col("n_tokens") >= 64).groupBy(F.col(group).alias("__group"), _size_class().alias("__size")).agg(F.count("*").alias("n"), *quartiles)
-    away = lambda r: spread * F.greatest(F.col(r)[1] - F.col(r)[0], F.lit(0.01))
+    away = lambda r: spread * F.greatest(F.col(r)[1] - F.col(r)[0], F.lit(0.02 if r == "mark_share" else 0.01))
     band = lambda r: F.struct((F.col(r)[0] - away(r)).alias("low"), (F.col(r)[1] + away(r)).alias("high")).alias(f"__{r}")
     return rows.where(F.col("n") >= least_documents).select("__group", "__size", *[band(r) for r in RATIOS])
 
@@ -122,12 +133,12 @@ def judge(measured: DataFrame, bands: DataFrame, group: str = "lang") -> DataFra
     """Add ``base_failed`` (under ten words, or over a fifth of them in repeated windows) and ``kept``.
 
     ``kept`` is false for those and for documents outside their band: tokens too short, too
-    many bytes, or too few kinds of tokens.  Without a band the counts alone decide.
+    many bytes or symbols, or too few kinds of tokens.  Without a band the counts alone decide.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     outside = (
         (F.col("chars_per_token") < F.col("__chars_per_token.low")) | (F.col("byte_share") > F.col("__byte_share.high"))
-        | (F.col("entropy") < F.col("__entropy.low"))
+        | (F.col("entropy") < F.col("__entropy.low")) | (F.col("mark_share") > F.col("__mark_share.high"))
     )
     joined = measured.join(bands, F.col(group).eqNullSafe(F.col("__group")) & (_size_class() == F.col("__size")), "left")
     verdicts = {"base_failed": failed, "kept": ~failed & ~F.coalesce(outside, F.lit(False))}

@@ -86,6 +86,23 @@ def test_bands_reject_codes_and_keep_prose(spark):
     assert judge(empty, fit_bands(empty)).collect() == []
 
 
+def made_up_prose(draw, n_words):
+    """Words of random syllables: like real prose, texts differ in how well they tokenize."""
+    syllables = "the ing er and tion on re at en ha st ou th ed".split()
+    words = ["".join(draw.choices(syllables, k=draw.randrange(1, 4))) for _ in range(n_words)]
+    return [w + "," * (draw.random() < 0.1) for w in words]
+
+
+def test_symbol_runs_are_rejected(spark):
+    draw = random.Random(11)
+    good = [made_up_prose(draw, draw.randrange(50, 150)) for _ in range(300)]
+    # Deliberately corrupted for the test: most words carry a run of symbols.
+    junk = [[w + draw.choice(["%%%", "&&&", "###", "$$$"]) * (draw.random() < 0.8) for w in made_up_prose(draw, 70)] for _ in range(20)]
+    df = spark.createDataFrame([(i, " ".join(t), "en") for i, t in enumerate(good + junk)], "doc_id long, text string, lang string")
+    ids = {r.doc_id for r in keep_fluent(df, vocabulary("piece_bpe_32k.model")).collect()}
+    assert len(ids & set(range(300))) >= 297 and not ids & set(range(300, 320))
+
+
 def test_notices(spark):
     cases = {
         None: (0, 0, None, None, [], [], 0.0),
