@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import SentencePieceProcessor
@@ -25,6 +25,9 @@ _BLANKS = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW = 5
 
+#: Greater than every size class.
+_LAST = 99
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens"]
 RATIOS = ["chars_per_token", "byte_share", "entropy", "mark_share"]
 _TYPE = pa.struct([(c, pa.int64()) for c in COUNTS] + [(r, pa.float64()) for r in RATIOS])
@@ -118,27 +121,41 @@ def fit_bands(measured: DataFrame, group: str = "lang", spread: float = 3.0, lea
     """Accepted values per language and size class: from the quartiles of its documents,
     ``spread`` times their distance outwards.
 
-    ``measured`` has the fields of ``measure`` as columns.  Classes under
-    ``least_documents`` documents or 64 tokens vary too much and get no band.  A null
-    language is a group of its own.
+    ``measured`` has the fields of ``measure`` as columns.  A class under
+    ``least_documents`` documents takes the band of the next shorter class of its language
+    that has as many, or else of the next longer one.  Without any, it takes that of its
+    size class in all languages, found in the same way, and at last that of all documents.
+    A null language is a group of its own.
     """
     quartiles = [F.percentile_approx(r, [0.25, 0.75], 1000).alias(r) for r in RATIOS]
-    rows = measured.where(F.col("n_tokens") >= 64).groupBy(F.col(group).alias("__group"), _size_class().alias("__size")).agg(F.count("*").alias("n"), *quartiles)
+    classes = measured.select(F.struct(F.col(group).alias("of")).alias("__group"), _size_class().alias("__size"), *RATIOS)
+    # The whole collection stands behind all size classes, as the last resort.
+    rows = (
+        classes.groupingSets([["__group", "__size"], ["__size"], []], "__group", "__size").agg(F.count("*").alias("n"), *quartiles)
+        .withColumns({"__whole": F.col("__size").isNull(), "__size": F.coalesce("__size", F.lit(_LAST))})
+    )
     away = lambda r: spread * F.greatest(F.col(r)[1] - F.col(r)[0], F.lit(0.02 if r == "mark_share" else 0.01))
-    band = lambda r: F.struct((F.col(r)[0] - away(r)).alias("low"), (F.col(r)[1] + away(r)).alias("high")).alias(f"__{r}")
-    return rows.where(F.col("n") >= least_documents).select("__group", "__size", *[band(r) for r in RATIOS])
+    band = F.struct(*[F.struct((F.col(r)[0] - away(r)).alias("low"), (F.col(r)[1] + away(r)).alias("high")).alias(f"__{r}") for r in RATIOS])
+    by_size = Window.partitionBy("__group").orderBy("__size")
+    shorter, longer = by_size.rowsBetween(Window.unboundedPreceding, 0), by_size.rowsBetween(0, Window.unboundedFollowing)
+    fitted = rows.withColumn("own", F.when((F.col("n") >= least_documents) | F.col("__whole"), band))
+    near = fitted.withColumn("near", F.coalesce(F.last("own", True).over(shorter), F.first("own", True).over(longer)))
+    shared = F.max(F.when(F.col("__group").isNull(), F.col("near"))).over(Window.partitionBy("__size"))
+    found = near.withColumn("band", F.coalesce("near", shared)).where(F.col("__group").isNotNull())
+    return found.select(F.col("__group.of").alias("__group"), "__size", "band.*")
 
 
 def judge(measured: DataFrame, bands: DataFrame, group: str = "lang") -> DataFrame:
     """Add ``base_failed`` (under ten words, or over a fifth of them in repeated windows) and ``kept``.
 
     ``kept`` is false for those and for documents outside their band: tokens too short, too
-    many bytes or symbols, or too few kinds of tokens.  Without a band the counts alone decide.
+    many bytes or symbols, or too few kinds of tokens.  Few tokens cannot be of many kinds, so a text
+    whose entropy is within a bit of the most it can have is never outside for that.
     """
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     outside = (
         (F.col("chars_per_token") < F.col("__chars_per_token.low")) | (F.col("byte_share") > F.col("__byte_share.high"))
-        | (F.col("entropy") < F.col("__entropy.low")) | (F.col("mark_share") > F.col("__mark_share.high"))
+        | (F.col("entropy") < F.least(F.col("__entropy.low"), F.log2(F.greatest("n_tokens", F.lit(1))) - 1)) | (F.col("mark_share") > F.col("__mark_share.high"))
     )
     joined = measured.join(bands, F.col(group).eqNullSafe(F.col("__group")) & (_size_class() == F.col("__size")), "left")
     verdicts = {"base_failed": failed, "kept": ~failed & ~F.coalesce(outside, F.lit(False))}

@@ -103,6 +103,22 @@ def test_symbol_runs_are_rejected(spark):
     assert len(ids & set(range(300))) >= 297 and not ids & set(range(300, 320))
 
 
+def test_small_classes_are_judged_too(spark):
+    draw = random.Random(12)
+    # Deliberately corrupted for the test: every word carries a run of symbols.
+    junk = lambda n: [w + draw.choice(["%%%", "&&&", "###", "$$$"]) for w in made_up_prose(draw, n)]
+    good = [(made_up_prose(draw, 60), "en") for _ in range(100)]
+    rare = [(made_up_prose(draw, n), lang) for n, lang in [(12, "en"), (14, "en"), (2000, "en"), (60, "xx"), (15, None)]]
+    bad = [(junk(n), lang) for n, lang in [(12, "en"), (3000, "en"), (60, "xx"), (12, None)]]
+    schema = "doc_id long, text string, lang string"
+    df = spark.createDataFrame([(i, " ".join(t), lang) for i, (t, lang) in enumerate(good + rare + bad)], schema)
+    ids = {r.doc_id for r in keep_fluent(df, vocabulary("piece_bpe_32k.model")).collect()}
+    assert len(ids & set(range(100))) >= 98 and set(range(100, 105)) <= ids and not ids & set(range(105, 109))
+    few = df.where("doc_id >= 80 and doc_id < 100 or doc_id = 107")
+    ids = {r.doc_id for r in keep_fluent(few, vocabulary("piece_bpe_32k.model")).collect()}
+    assert len(ids) >= 19 and 107 not in ids
+
+
 def test_notices(spark):
     cases = {
         None: (0, 0, None, None, [], [], 0.0),
