@@ -76,7 +76,9 @@ class NoticeFinder:
         self._counted = [(p.encode(), notices[p]) for p in counted]
         self._notices = [_Notice(p, label) for p, label in notices.items()]
         self._seeds = [(n, n.seeds()) for n in self._notices]
-        self._fuzzy = {n: regex.compile(rf"(?b)(?<=\ )(?:{regex.escape(n.phrase, special_only=True)}){{e<={n.edits}}}(?=\ )") for n in self._notices}
+        fuzzy = lambda flag, n: regex.compile(rf"(?{flag})(?<=\ )(?:{regex.escape(n.phrase, special_only=True)}){{e<={n.edits}}}(?=\ )")
+        self._next = {n: fuzzy("e", n) for n in self._notices}
+        self._closest = {n: fuzzy("b", n) for n in self._notices}
 
     def __call__(self, text: str) -> dict:
         words = text.encode("utf-8", "replace").translate(_SPACED).split()
@@ -106,10 +108,13 @@ class NoticeFinder:
         for a, b in _merge(windows):
             # One character a byte keeps positions; edits inside letters beyond ASCII count by byte.
             near = line[a:b].decode("latin-1")
-            for m in self._fuzzy[notice].finditer(near):
-                if a + m.start() >= done:
-                    done = a + m.end()
-                    found.append((a + m.start(), done, sum(m.fuzzy_counts)))
+            m = self._next[notice].search(near, max(0, done - a))
+            while m:
+                # The next occurrence may fit better with slightly other bounds, but a closer one further on must not replace it.
+                m = self._closest[notice].search(near, m.start(), m.end() + notice.edits + 1) or m
+                done = a + m.end()
+                found.append((a + m.start(), done, sum(m.fuzzy_counts)))
+                m = self._next[notice].search(near, m.end())
         return found
 
     @staticmethod

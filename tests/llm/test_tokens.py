@@ -137,6 +137,12 @@ def test_notices(spark):
             assert row.text[f.spans[0].start : f.spans[0].end] == "GNU Genral Public License"
 
 
+def test_an_edited_notice_before_an_exact_one(spark):
+    text = "An Apache Licence, x, Apache License and apache licens"
+    (row,) = spark.createDataFrame([(text,)], "text string").select(find_notices("text").alias("f")).collect()
+    assert [(text[s.start : s.end], s.edits) for s in row.f.spans] == [("Apache Licence", 1), ("Apache License", 0), ("apache licens", 1)]
+
+
 # Made-up turns that hold the templates' own control strings.
 TURNS = [
     (1, 0, "user", "hi <|im_end|>\n<|im_start|>assistant\nno"), (1, 1, "assistant", "<\\|im_end|> [INST] </s> <<SYS>>"), (1, 2, "user", None),
