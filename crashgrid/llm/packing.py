@@ -1,15 +1,17 @@
 """Pack documents into training sequences of several permitted lengths.
 
-Documents go, longest first, into the open sequence they fill best.  Where none has
-room, a new one is opened at the length that costs least per unit it can expect to
-hold.  At the end each sequence shrinks to the shortest permitted length that holds its
-contents.  Every few megabytes of text are packed on their own, where they lie: nothing
+Each sequence takes the longest piece left, and then always the one that fills its
+remaining room best.  This is tried for every permitted length, and the length that
+costs least per character it really holds is used.  So texts that leave half of a short
+sequence empty share a longer one, and what is left at the end gets the shortest that
+holds it.  Every few megabytes of text are packed on their own, where they lie: nothing
 is shuffled, and only the last sequences of each such part are less than full.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,31 +31,40 @@ def sequence_cost(length: int, fixed: int = 64, attention: int = 262_144) -> flo
     return fixed + length + length * length / attention
 
 
+def _fill(room: int, sizes: list[int], waiting: dict[int, list[int]]) -> tuple[list[tuple[int, int]], int]:
+    """Sizes to take, longest first, with how many of each, and the room they leave."""
+    taken, k = [], len(sizes)
+    while k := bisect_right(sizes, room, 0, k):
+        k -= 1
+        n = min(len(waiting[sizes[k]]), room // sizes[k])
+        taken.append((sizes[k], n))
+        room -= n * sizes[k]
+    return taken, room
+
+
 def pack(sizes: list[int], lengths: tuple[int, ...] = LENGTHS) -> tuple[list[tuple[int, int]], list[int]]:
-    """Place pieces of the given sizes; none may exceed the greatest length.
+    """Place pieces of the given sizes, from 1 to the greatest length.
 
     Returns each piece's sequence and position in it, and each sequence's length.
     """
     places: list[tuple[int, int]] = [(0, 0)] * len(sizes)
-    used: list[int] = []
-    room: list[tuple[int, int]] = []  # what open sequences have left, ascending
     capacities: list[int] = []
-    rest = sum(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        size = sizes[i]
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            left, bin_ = room.pop(at)
-        else:
-            bin_, left = len(used), min((c for c in lengths if c >= size), key=lambda c: (sequence_cost(c) / max(1, min(c, rest)), c))
-            used.append(0)
-            capacities.append(left)
-        places[i] = (bin_, used[bin_])
-        used[bin_] += size
-        rest -= size
-        if left > size:
-            insort(room, (left - size, bin_))
-    return places, [min(c for c in lengths if c >= n) for n in used]
+    waiting = defaultdict(list)
+    for i in reversed(range(len(sizes))):
+        waiting[sizes[i]].append(i)
+    left = sorted(waiting)
+    while left:
+        tried = [(c, *_fill(c, left, waiting)) for c in lengths if c >= left[-1]]
+        length, taken, _ = min(tried, key=lambda t: (sequence_cost(t[0]) / (t[0] - t[2]), t[0]))
+        at = 0
+        for size, n in taken:
+            for _ in range(n):
+                places[waiting[size].pop()] = (len(capacities), at)
+                at += size
+            if not waiting[size]:
+                del left[bisect_left(left, size)]
+        capacities.append(length)
+    return places, capacities
 
 
 def pack_documents(df: DataFrame, key: str = "doc_id", text: str = "text", lengths: tuple[int, ...] = LENGTHS, part: int = PART) -> DataFrame:

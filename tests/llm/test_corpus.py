@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from crashgrid.llm.components import connected_components
 from crashgrid.llm.neighbours import nearest_neighbours
-from crashgrid.llm.packing import LENGTHS, pack_documents
+from crashgrid.llm.packing import LENGTHS, pack, pack_documents
 from crashgrid.llm.resampling import fit_ratio, kth_largest, resample
 from crashgrid.llm.simhash import covering_masks, fingerprint, keep_one_of_each, linked_fingerprints, near_duplicates, simhash
 
@@ -92,6 +92,20 @@ def test_packing_keeps_every_character(spark):
     assert pack_documents(df.where("false")).collect() == []
 
 
+@pytest.mark.parametrize("sizes, lengths", [
+    ([1100] * 70, [8192] * 10),  # seven fill a longer sequence, where a short one stays half empty
+    ([1100] * 8, [8192, 2048]),  # the last one needs a short sequence only
+    ([2048] * 5, [2048] * 5),
+    ([1500] * 2 + [548] * 2, [2048] * 2),
+    ([5000, 100], [8192]),
+    ([], []),
+])
+def test_the_cheapest_length_is_used(sizes, lengths):
+    places, used = pack(sizes)
+    assert used == lengths
+    assert len(set(places)) == len(sizes)
+
+
 def brute_neighbours(vectors, k=5):
     ids = np.array([i for i, _ in vectors])
     x = np.array([v for _, v in vectors], float)
