@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.llm.bpe import build_lexicon, decode, encode
+from crashgrid.llm.clustering import cluster_vectors
 from crashgrid.llm.fertility import fit_bands, judge, measure
 from crashgrid.llm.licenses import find_notices
 from crashgrid.llm.neighbours import nearest_neighbours
@@ -15,8 +16,10 @@ from crashgrid.llm.packing import pack_documents
 from crashgrid.llm.pii import CHECKED, find_pii, fit_scorer
 from crashgrid.llm.resampling import resample
 from crashgrid.llm.secrets import STRONG, find_secrets
+from crashgrid.llm.sharding import deal_rows
 from crashgrid.llm.simhash import near_duplicates
 from crashgrid.llm.spans import spans_text
+from crashgrid.llm.targeting import draw_like
 from crashgrid.session import checkpoint_root
 
 
@@ -103,3 +106,22 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
     drawn = resample(_texts(spark, data_dir), _table(spark, data_dir, "labels"))
     return drawn.select("doc_id", "weight", F.lit(True).alias("kept"))
+
+
+def target_draw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the five percent drawn by it."""
+    drawn = draw_like(_texts(spark, data_dir), _table(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def shard_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards that its key decides, and its shard if there were one more."""
+    dealt = deal_rows(_texts(spark, data_dir), 24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in eight clusters, with each vector's distance and a digest of its centroid."""
+    found = cluster_vectors(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
