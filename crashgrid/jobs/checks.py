@@ -19,7 +19,8 @@ from crashgrid.operators.spatial import tag_area
 from crashgrid.plans import checks as C
 from crashgrid.plans.landing import type_crash_lines, violation_candidates
 from crashgrid.sources.readers import VIOLATION_FIELDS, unwrap_pages
-from crashgrid.sources.sinks import append_rows, insert_new, merge_latest, month_bounds_filter, write_by_month
+from crashgrid.sources.sinks import append_rows, insert_new, merge_latest, month_bounds_filter, read_merged, write_by_month
+from crashgrid.sources.versions import read_table
 
 
 def rerun_crash_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def coordinate_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def datatable_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names and Spark type names of the published table, as stored."""
-    schema = spark.read.parquet(ctx.published(spark, data_dir).datatable).schema
+    schema = ctx.datatable(spark, data_dir).schema
     names = [f.name for f in schema.fields]
     if len({n.lower() for n in names}) != len(names):
         raise ValueError(f"published table repeats a column name: {names}")
@@ -108,7 +109,7 @@ def upsert_crashes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "INJURIES_TOTAL", "DAMAGE", "REPORT_TYPE",
     )
     merge_latest(spark, typed, path, ["CRASH_RECORD_ID"], ["src_pos"])
-    return spark.read.parquet(path).select(
+    return read_merged(spark, path).select(
         "CRASH_RECORD_ID", "src_pos", "CRASH_DATE", "POSTED_SPEED_LIMIT", "INJURIES_TOTAL", "DAMAGE",
         "REPORT_TYPE", "versions",
     )
@@ -128,7 +129,7 @@ def upsert_violations_latest(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", "page_id", "item", "camera_id", "violation_date", "violations", "address"
     )
     merge_latest(spark, cand, path, ["row_id"], ["page_id", "item"])
-    return spark.read.parquet(path).select(
+    return read_merged(spark, path).select(
         "row_id", "page_id", "item", "camera_id", "violation_date", "violations", "address", "versions"
     )
 
@@ -203,14 +204,14 @@ def write_crashes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crash landing table laid out by crash month."""
     path = ctx.fresh_warehouse(spark, "crashes_by_month", data_dir) + "/" + settings.CRASH_TABLE
     write_by_month(ctx.landed_crashes(spark, data_dir), path, "CRASH_DATE")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def write_violations_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The camera landing table laid out by month of violation date."""
     path = ctx.fresh_warehouse(spark, "violations_by_month", data_dir) + "/" + settings.VIOLATION_TABLE
     write_by_month(ctx.landed_violations(spark, data_dir), path, "violation_date")
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def crashes_in_range(by_month: DataFrame, start, end) -> DataFrame:
@@ -225,7 +226,7 @@ def crashes_in_range(by_month: DataFrame, start, end) -> DataFrame:
 def crashes_in_date_range(spark: SparkSession, data_dir: str,
                           start=dt.datetime(2024, 1, 1), end=dt.datetime(2024, 4, 1)) -> DataFrame:
     """Read landed crashes of a date range from the month layout, counting per day."""
-    return crashes_in_range(write_crashes_by_month(spark, data_dir), start, end)
+    return crashes_in_range(ctx.crashes_by_month(spark, data_dir), start, end)
 
 
 def duplicate_camera_days(spark: SparkSession, data_dir: str) -> DataFrame:

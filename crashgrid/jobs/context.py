@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from crashgrid import settings
 from crashgrid.operators.spatial import AreaIndex
 from crashgrid.plans.pipeline import Published, publish
-from crashgrid.session import checkpoint_root, input_signature, table_exists, warehouse_for
+from crashgrid.session import checkpoint_root, input_signature, warehouse_for
 from crashgrid.sources.readers import read_areas, read_crash_export, read_violation_pages
+from crashgrid.sources.sinks import write_by_month
+from crashgrid.sources.versions import is_stored, read_table
 
 RAW_TABLES = ("crash_reports", "violation_pages", "community_areas")
 
@@ -62,7 +64,7 @@ def published(spark: SparkSession, data_dir: str, start=settings.DEFAULT_CUTOFF)
     key = (checkpoint_root(spark), input_signature(spark, data_dir, *RAW_TABLES), str(start))
     with _lock:
         done = _published.get(key)
-        if done is not None and table_exists(spark, done.datatable):
+        if done is not None and is_stored(spark, done.datatable):
             return done
         target = fresh_warehouse(spark, "publish", data_dir)
         index = area_index(spark, data_dir)
@@ -92,15 +94,25 @@ def publish_with_index(spark, data_dir, warehouse, index, start=settings.DEFAULT
 
 
 def datatable(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(published(spark, data_dir).datatable)
+    return read_table(spark, published(spark, data_dir).datatable)
 
 
 def landed_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(published(spark, data_dir).crashes)
+    return read_table(spark, published(spark, data_dir).crashes)
 
 
 def landed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.parquet(published(spark, data_dir).violations)
+    return read_table(spark, published(spark, data_dir).violations)
+
+
+def crashes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed crashes laid out by month, written when first asked for."""
+    landed = published(spark, data_dir).crashes
+    path = f"{landed}_by_month"
+    with _lock:
+        if not is_stored(spark, path):
+            write_by_month(read_table(spark, landed), path, "CRASH_DATE")
+    return read_table(spark, path)
 
 
 __all__ = [

@@ -14,6 +14,7 @@ from crashgrid.operators.spatial import tag_area
 from crashgrid.plans.landing import land_crashes, land_violations
 from crashgrid.plans.pipeline import clean_crashes, crash_chunk, violation_chunk
 from crashgrid.functions.parsing import float_or_zero, int_or_zero
+from crashgrid.sources.versions import read_table
 
 
 def land_crash_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def publish_datatable(spark: SparkSession, data_dir: str) -> DataFrame:
     index = ctx.area_index(spark, data_dir)
     out = ctx.publish_with_index(spark, data_dir, ctx.fresh_warehouse(spark, "publish", data_dir), index)
     ctx.remember(spark, data_dir, out)
-    return spark.read.parquet(out.datatable)
+    return read_table(spark, out.datatable)
 
 
 def tag_crash_areas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from crashgrid.jobs import context as ctx
 from crashgrid.plans import reports as R
+from crashgrid.sources.versions import read_table
 
 
 def top_crash_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +148,7 @@ def run_all_reports(spark: SparkSession, data_dir: str, concurrency: int = 8) ->
     from concurrent.futures import ThreadPoolExecutor
 
     done = ctx.published(spark, data_dir)
-    t = spark.read.parquet(done.datatable)
+    t = read_table(spark, done.datatable)
     reports = R.run_all(t, ctx.areas(spark, data_dir))
     paths = {name: f"{done.warehouse}/reports/{name}" for name in reports}
 

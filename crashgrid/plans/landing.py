@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.functions.parsing import parse_iso_timestamp, parse_us_timestamp, strict_int
-from crashgrid.session import table_exists
 from crashgrid.sources.readers import VIOLATION_FIELDS, read_crash_export, read_violation_pages, unwrap_pages
 from crashgrid.sources.sinks import append_rows, insert_earliest, insert_new
+from crashgrid.sources.versions import is_stored, read_table
 
 CRASH_TIMESTAMPS = ("CRASH_DATE", "DATE_POLICE_NOTIFIED")
 CRASH_WHOLE_NUMBERS = ("POSTED_SPEED_LIMIT",)
@@ -66,20 +66,20 @@ def land_violations(spark: SparkSession, pages: DataFrame, path: str) -> DataFra
     cand = violation_candidates(pages)
     keyed = cand.where(F.when(F.col("violation_date").isNotNull(), F.col("row_id").isNotNull()))
     insert_earliest(spark, keyed, path, ["row_id"], list(VIOLATION_ORDER))
-    return spark.read.parquet(path)
+    return read_table(spark, path)
 
 
 def next_position(spark: SparkSession, table: str, column: str) -> int:
     """The first free delivery position after those stored in ``table``."""
-    if not table_exists(spark, table):
+    if not is_stored(spark, table):
         return 0
-    last = spark.read.parquet(table).agg(F.max(column)).first()[0]
+    last = read_table(spark, table).agg(F.max(column)).first()[0]
     return 0 if last is None else last + 1
 
 
-def crashes_for(spark: SparkSession, source: str, table: str) -> DataFrame:
+def crashes_for(spark: SparkSession, source: str, table: str, multi_line: bool = True) -> DataFrame:
     """The crash lines of ``source``; raw files are numbered on from the lines in ``table``."""
-    return read_crash_export(spark, source, next_position(spark, table, "src_pos"))
+    return read_crash_export(spark, source, next_position(spark, table, "src_pos"), multi_line)
 
 
 def pages_for(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -87,14 +87,16 @@ def pages_for(spark: SparkSession, source: str, table: str) -> DataFrame:
     return read_violation_pages(spark, source, next_position(spark, table, "page_id"))
 
 
-def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None = None) -> DataFrame:
+def ingest_crashes(spark: SparkSession, path: str, table: str, key: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read a crash export (CSV or Parquet) and land it in ``table``.
 
     Without ``key`` every run appends all lines; with ``key`` (for example
     ``CRASH_RECORD_ID``) only keys not stored yet are inserted, the earliest
-    delivered line winning, so a rerun adds nothing.
+    delivered line winning, so a rerun adds nothing.  Set ``multi_line`` to
+    false when no quoted value holds a line break: a large CSV file is then
+    read by many tasks instead of one.
     """
-    raw = crashes_for(spark, path, table)
+    raw = crashes_for(spark, path, table, multi_line)
     if key is None:
         return land_crashes(spark, raw, table)
     insert_new(spark, type_crash_lines(raw), table, [key], ["src_pos"])

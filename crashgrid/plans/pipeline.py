@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from crashgrid import settings
 from crashgrid.functions.calendar import calendar_date
 from crashgrid.operators.cleaning import (
+    cast_columns,
     coerce_float_columns,
     coerce_int_columns,
     drop_columns,
     prefix_shared_columns,
+    select_columns,
     since,
     uppercase_columns,
 )
@@ -48,6 +50,12 @@ CRASH_FLOATS = ("LATITUDE", "LONGITUDE")
 VIOLATION_INTS = ("violations",)
 VIOLATION_FLOATS = ("latitude", "longitude")
 
+# Types that readers of the published table rely on.
+PUBLISHED_TYPES = {
+    "CRASH_DATE": "timestamp_ntz", "POSTED_SPEED_LIMIT": "bigint", "CRASH_LATITUDE": "double", "CRASH_LONGITUDE": "double",
+    "VIOLATION_DATE": "timestamp_ntz", "VIOLATIONS": "bigint", "VIOLATION_LATITUDE": "double", "VIOLATION_LONGITUDE": "double",
+}
+
 CRASH_ORDER = ("src_pos",)
 VIOLATION_ORDER = ("page_id", "item")
 # Chunks that bound how many rows of one day a single task numbers:
@@ -106,7 +114,7 @@ def build_datatable(crashes: DataFrame, violations: DataFrame, index: AreaIndex,
                              left_chunk=crash_chunk(), right_chunk=violation_chunk())
     crash_cols = [x for x in c.columns if x not in HELPERS and x != "DATE_R"]
     viol_cols = [x for x in v.columns if x not in HELPERS and x != "DATE_R"]
-    return paired.select(*crash_cols, "DATE_R", *viol_cols)
+    return select_columns(cast_columns(paired, PUBLISHED_TYPES), {c: c for c in [*crash_cols, "DATE_R", *viol_cols]})
 
 
 @dataclass

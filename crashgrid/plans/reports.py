@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crashgrid import settings
 from crashgrid.functions.calendar import month_start, weekday_name, weekday_number
+from crashgrid.functions.text import strip_text
 from crashgrid.operators.cleaning import where_equals, where_in, where_not_null
 from crashgrid.operators.ranking import top_k, top_per_group
 from crashgrid.operators.shaping import (
@@ -128,11 +129,11 @@ def weather_place_hierarchy(weather: DataFrame) -> DataFrame:
 def weekday_shares(crashes_wd: DataFrame, violations_wd: DataFrame) -> DataFrame:
     """Both weekday distributions as percentages, each series summing to 100."""
     both = crashes_wd.select(
-        F.lit("crashes").alias("series"), F.trim("weekday").alias("weekday"), "weekday_no",
+        F.lit("crashes").alias("series"), strip_text("weekday").alias("weekday"), "weekday_no",
         F.col("total_crashes").alias("total"),
     ).unionByName(
         violations_wd.select(
-            F.lit("violations").alias("series"), F.trim("weekday").alias("weekday"), "weekday_no",
+            F.lit("violations").alias("series"), strip_text("weekday").alias("weekday"), "weekday_no",
             F.col("total_violations").alias("total"),
         )
     )
@@ -158,8 +159,8 @@ def uncontrolled_count_range(top: DataFrame) -> DataFrame:
 
 def weekday_crash_violation_compare(crashes_wd: DataFrame, violations_wd: DataFrame) -> DataFrame:
     """Crashes and paired camera rows side by side per weekday."""
-    c = crashes_wd.select(F.trim("weekday").alias("weekday"), "weekday_no", "total_crashes")
-    v = violations_wd.select(F.trim("weekday").alias("weekday"), "weekday_no", "total_violations")
+    c = crashes_wd.select(strip_text("weekday").alias("weekday"), "weekday_no", "total_crashes")
+    v = violations_wd.select(strip_text("weekday").alias("weekday"), "weekday_no", "total_violations")
     j = c.join(v, ["weekday", "weekday_no"], "full_outer")
     return j.select(
         "weekday", "weekday_no",

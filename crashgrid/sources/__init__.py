@@ -18,9 +18,11 @@ from crashgrid.sources.sinks import (
     replace_table,
     write_by_month,
     merge_latest,
+    read_merged,
     first_per_key,
     last_per_key,
 )
+from crashgrid.sources.versions import read_table
 
 __all__ = [
     "VIOLATION_FIELDS",
@@ -38,6 +40,8 @@ __all__ = [
     "replace_table",
     "write_by_month",
     "merge_latest",
+    "read_merged",
+    "read_table",
     "first_per_key",
     "last_per_key",
 ]

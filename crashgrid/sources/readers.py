@@ -50,10 +50,10 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, first
     return lines.join(blocks, ["_file", "_start"]).select(*text, position.alias("src_pos"))
 
 
-def read_crash_export(spark: SparkSession, path: str, first: int = 0) -> DataFrame:
+def read_crash_export(spark: SparkSession, path: str, first: int = 0, multi_line: bool = True) -> DataFrame:
     """The crash export: a CSV file or folder numbered from ``first``, or a Parquet copy with ``src_pos``."""
     if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv_text(spark, path, first=first)
+        return read_csv_text(spark, path, multi_line, first)
     return spark.read.parquet(path)
 
 

@@ -1,13 +1,14 @@
 """Sinks: append, keyed insert, replace, month layout and keyed merge.
 
-Tables are plain Parquet folders.  Every write is one distributed Spark job
-whose output is committed only when all tasks succeed, so a job that fails
-(for instance on a strict parse error) leaves the table as it was.
+Tables are Parquet folders.  Every write is one distributed Spark job whose
+output is committed only when all tasks succeed.  Tables that are only added to
+are plain folders.  Whatever replaces stored rows writes a new version beside
+them (see :mod:`crashgrid.sources.versions`; read such tables with
+``read_table``), so a job that fails or is stopped leaves the table as it was.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 
 from crashgrid.functions.calendar import month_start, ntz_literal
 from crashgrid.session import table_exists
+from crashgrid.sources.versions import (
+    complete_versions, current_folder, folders, is_stored, read_table, stored_bytes, write_version,
+)
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -70,31 +74,22 @@ def insert_new(
 def insert_earliest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence[str], order_by: Sequence[str]) -> None:
     """Like :func:`insert_new`, but an earlier row by ``order_by`` replaces a stored later one.
 
-    So a table ends the same whichever part of its input was stored first.  A replacement writes
-    the whole table anew beside the old one and then swaps them by name; the old one stays as
-    ``<path>-replaced-<id>``.
+    So a table ends the same whichever part of its input was stored first.  New keys are added to the
+    current version; a replacement writes a new one.  Read the table with ``read_table``.
     """
     key = list(key)
     firsts = first_per_key(batch.dropna(subset=key), key, order_by)
-    if table_exists(spark, path):
-        firsts = firsts.checkpoint()
-        stored = spark.read.parquet(path)
-        at = F.struct(*order_by)
-        met = stored.select(*key, at.alias("_stored")).join(firsts.select(*key, at.alias("_sent")), key)
-        if not met.where(F.col("_sent") < F.col("_stored")).isEmpty():
-            mark = uuid.uuid4().hex[:12]
-            first_per_key(stored.unionByName(firsts), key, order_by).write.parquet(f"{path}-next-{mark}")
-            _rename(spark, path, f"{path}-replaced-{mark}")
-            _rename(spark, f"{path}-next-{mark}", path)
-            return
-        firsts = firsts.join(stored.select(*key), key, "left_anti")
-    firsts.write.mode("append").parquet(path)
-
-
-def _rename(spark: SparkSession, old: str, new: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    if not path(old).getFileSystem(spark._jsc.hadoopConfiguration()).rename(path(old), path(new)):
-        raise OSError(f"cannot rename {old} to {new}")
+    if not is_stored(spark, path):
+        write_version(spark, path, firsts.write.parquet)
+        return
+    firsts = firsts.checkpoint()
+    stored = read_table(spark, path)
+    at = F.struct(*order_by)
+    met = stored.select(*key, at.alias("_stored")).join(firsts.select(*key, at.alias("_sent")), key)
+    if not met.where(F.col("_sent") < F.col("_stored")).isEmpty():
+        write_version(spark, path, first_per_key(stored.unionByName(firsts), key, order_by).write.parquet)
+        return
+    firsts.join(stored.select(*key), key, "left_anti").write.mode("append").parquet(current_folder(spark, path))
 
 
 def rejected_duplicates(
@@ -115,8 +110,11 @@ def rejected_duplicates(
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a table with new contents (no index column is written)."""
-    df.write.mode("overwrite").parquet(path)
+    """Replace a table with new contents; ``read_table`` finds the old ones until all are written.
+
+    ``df`` may read the table that it replaces.
+    """
+    write_version(df.sparkSession, path, df.write.parquet)
 
 
 def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "month_start",
@@ -127,18 +125,13 @@ def write_by_month(df: DataFrame, path: str, ts_col: str, month_col: str = "mont
     or a single busy moment, is cut into several tasks instead of landing in
     one, and every file holds one stretch of time within one month.  A read with a lower bound on both ``ts_col``
     and the month column skips whole folders, and Parquet row-group
-    statistics on ``ts_col`` skip the rest.
+    statistics on ``ts_col`` skip the rest.  Read the table with ``read_table``.
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid = df.withColumn(month_col, month_start(F.col(ts_col)))
-    (
-        laid.repartitionByRange(partitions, F.col(month_col), F.col(ts_col), F.xxhash64(*df.columns))
-        .sortWithinPartitions(month_col, ts_col)
-        .write.mode("overwrite")
-        .partitionBy(month_col)
-        .parquet(path)
-    )
+    dealt = laid.repartitionByRange(partitions, F.col(month_col), F.col(ts_col), F.xxhash64(*df.columns))
+    write_version(df.sparkSession, path, dealt.sortWithinPartitions(month_col, ts_col).write.partitionBy(month_col).parquet)
     return laid
 
 
@@ -154,53 +147,77 @@ def month_bounds_filter(ts_col: str, start, end=None, month_col: str = "month_st
     return cond
 
 
+#: A merged table gets twice the buckets when they hold more than this on average.
+BUCKET_BYTES = 128 * 1024 * 1024
+
+
+def _buckets(spark: SparkSession, path: str) -> tuple[int, dict[int, str]]:
+    """How many buckets a merged table has, and the folder that holds each one's rows now.
+
+    A version holds the buckets that its merge touched, so the newest folder of each counts.  A table
+    stored in another way is one bucket that belongs to no number.
+    """
+    number, held = 0, {}
+    for version in complete_versions(spark, path):
+        layouts = [name for name in folders(spark, version) if name.startswith("buckets=")]
+        if not layouts:
+            number, held = 0, {-1: version}
+        for layout in layouts:
+            if (now := int(layout.partition("=")[2])) != number:
+                number, held = now, {}
+            held |= {int(b.partition("=")[2]): f"{version}/{layout}/{b}" for b in folders(spark, f"{version}/{layout}")}
+    if not held and table_exists(spark, path):
+        held = {-1: path}
+    return number, held
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """The table that :func:`merge_latest` keeps at ``path``."""
+    _, held = _buckets(spark, path)
+    return spark.read.parquet(*(held.values() or [path]))
+
+
 def merge_latest(
     spark: SparkSession,
     batch: DataFrame,
     path: str,
     key: Sequence[str],
     order_by: Sequence[str],
-    count_col: str | None = "versions",
-    buckets: int = 16,
+    count_col: str = "versions",
+    buckets: int | None = None,
 ) -> None:
     """Merge a batch into a keyed table; the last row by ``order_by`` wins.
 
-    The table is partitioned by a hash bucket of the key.  Only buckets the
-    batch touches are read, merged and overwritten (dynamic partition
-    overwrite), after a reliable checkpoint cuts the read from the write.
-    ``count_col`` accumulates how many rows each key has received; a row at or
-    below the stored position was merged before and does not count again.
-    ``buckets`` should grow with the table, so that one bucket is what one
-    task rewrites comfortably; batches that touch few keys then rewrite few
-    buckets.
+    Rows are kept in hash buckets of the key.  Only buckets that the batch touches are read and
+    written anew, into a version of their own, so a merge that fails or stops changes nothing.
+    ``count_col`` counts how many rows each key has received; a row at or below the stored position
+    was merged before and does not count again.  The number of buckets doubles as the table grows, or
+    is ``buckets``; when it changes, the whole table is written anew.  Read the table with
+    :func:`read_merged`.
     """
     key = list(key)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    incoming = batch.withColumn("_bucket", bucket)
-    if count_col:
-        incoming = incoming.withColumn(count_col, F.lit(1).cast("bigint"))
-    if table_exists(spark, path):
-        touched = incoming.select("_bucket").distinct()
-        stored = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
-        if count_col:
+    number, held = _buckets(spark, path)
+    wanted = buckets or max(number, 16)
+    if buckets is None:
+        while sum(stored_bytes(spark, folder) for folder in held.values()) > wanted * BUCKET_BYTES:
+            wanted *= 2
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(wanted)).cast("int")
+    incoming = batch.withColumn(count_col, F.lit(1).cast("bigint"))
+    if held:
+        if wanted == number:
+            # At most one short row per bucket.
+            touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+            held = {b: folder for b, folder in held.items() if b in touched}
+        if held:
+            stored = spark.read.parquet(*held.values())
             seen = stored.select(*key, F.struct(*order_by).alias("_seen"))
             merged_before = F.coalesce(F.struct(*order_by) <= F.col("_seen"), F.lit(False))
             incoming = incoming.join(seen, key, "left").withColumn(
                 count_col, F.when(merged_before, 0).otherwise(1).cast("bigint")).drop("_seen")
-        union = stored.select(*incoming.columns).unionByName(incoming)
-    else:
-        union = incoming
-    if count_col:
-        totals = union.groupBy(*key).agg(F.sum(count_col).alias("_total"))
-        latest = last_per_key(union.drop(count_col), key, order_by)
-        merged = latest.join(totals, key).withColumnRenamed("_total", count_col)
-    else:
-        latest = last_per_key(union, key, order_by)
-        merged = latest
-    merged = merged.checkpoint()
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
+            incoming = stored.select(*incoming.columns).unionByName(incoming)
+    others = [c for c in batch.columns if c not in key]
+    packed = F.struct(*order_by, *[F.col(c).alias(f"_v_{c}") for c in others])
+    merged = incoming.groupBy(*key).agg(F.max(packed).alias("_last"), F.sum(count_col).alias(count_col)).select(
+        *key, *[F.col(f"_last._v_{c}").alias(c) for c in others], count_col, bucket.alias("bucket"))
+    laid = merged.repartition("bucket").write.partitionBy("bucket")
+    write_version(spark, path, lambda folder: laid.parquet(f"{folder}/buckets={wanted}"))

@@ -1,6 +1,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crashgrid.operators import (
@@ -12,7 +13,7 @@ from crashgrid.operators import (
     top_k,
     top_per_group,
 )
-from crashgrid.operators.cleaning import drop_columns, prefix_shared_columns, uppercase_columns
+from crashgrid.operators.cleaning import cast_columns, drop_columns, prefix_shared_columns, select_columns, uppercase_columns
 
 
 def test_ordinal_is_the_same_for_any_chunking(spark):
@@ -74,3 +75,12 @@ def test_drop_rename_prefix(spark):
     l2, r2 = prefix_shared_columns(left, right, "CRASH_", "VIOLATION_", exclude=["item"])
     assert l2.columns == ["src_pos", "CRASH_LATITUDE", "CRASH_LONGITUDE", "SEC_CONTRIBUTORY_CAUSE"]
     assert r2.columns == ["VIOLATION_LATITUDE", "VIOLATION_LONGITUDE", "item"]
+
+
+def test_casting_and_selecting(spark):
+    df = spark.createDataFrame([("7", 1)], "a string, b int")
+    typed = cast_columns(df, {"a": "bigint"})
+    assert typed.dtypes == [("a", "bigint"), ("b", "int")]
+    with pytest.raises(ValueError):
+        cast_columns(df, {"missing": "int"})
+    assert select_columns(typed, {"place": "a", "again": "a"}).first().asDict() == {"place": 7, "again": 7}
