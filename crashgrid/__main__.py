@@ -12,15 +12,15 @@ import argparse
 import inspect
 import sys
 
-from crashgrid.jobs import analytics, cameras, checks, core, places, reports
+from crashgrid.jobs import analytics, cameras, checks, core, incidents, places, reports
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (core, reports, checks, analytics, places, cameras):
+    for module in (core, reports, checks, analytics, places, cameras, incidents):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if fn.__module__ == module.__name__ and needed == ["spark", "data_dir"] and not name.startswith("_"):
                 jobs[name] = fn
     return jobs
 

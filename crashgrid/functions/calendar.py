@@ -35,6 +35,12 @@ def month_start(c) -> Column:
     return F.trunc(calendar_date(c), "month")
 
 
+def wall_seconds(c) -> Column:
+    """Whole seconds from 1970 to a TIMESTAMP_NTZ, as a clock without summer time would count them."""
+    c = _as_col(c)
+    return F.unix_date(F.to_date(c)).cast("bigint") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
 def ntz_literal(value) -> Column:
     """A TIMESTAMP_NTZ literal holding exactly the given wall-clock time.
 

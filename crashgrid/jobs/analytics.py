@@ -37,7 +37,8 @@ def approx_daily_distinct_crashes(spark: SparkSession, data_dir: str) -> DataFra
     """Estimated distinct crash records per day."""
     lines = ctx.crash_lines(spark, data_dir).select(
         calendar_date(parse_us_timestamp(F.col("CRASH_DATE"), "CRASH_DATE")).alias("crash_day"), "CRASH_RECORD_ID")
-    return A.distinct_per_group(lines, "crash_day", "CRASH_RECORD_ID", "crashes", rsd=0.005)
+    # This kind of sketch starts small, which suits many days with few crashes each.
+    return lines.groupBy("crash_day").agg(F.hll_sketch_estimate(F.hll_sketch_agg("CRASH_RECORD_ID", 15)).alias("crashes"))
 
 
 def sampled_area_crash_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,16 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashgrid import settings
+from crashgrid.functions.parsing import float_or_zero
 from crashgrid.operators.spatial import AreaIndex
+from crashgrid.plans.landing import type_crash_lines
 from crashgrid.plans.pipeline import Published, publish
 from crashgrid.session import checkpoint_root, input_signature, warehouse_for
 from crashgrid.sources.readers import read_areas, read_crash_export, read_violation_pages
-from crashgrid.sources.sinks import write_by_month
+from crashgrid.sources.sinks import last_per_key, write_by_month
 from crashgrid.sources.versions import is_stored, read_table
 
 RAW_TABLES = ("crash_reports", "violation_pages", "community_areas")
@@ -105,6 +108,20 @@ def landed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, published(spark, data_dir).violations)
 
 
+def current_crashes(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per crash record, its last delivered line: id, ``src_pos``, ``CRASH_DATE`` and ``columns``."""
+    typed = type_crash_lines(crash_lines(spark, data_dir).select(
+        *dict.fromkeys(["CRASH_RECORD_ID", "src_pos", "CRASH_DATE", *columns])))
+    return last_per_key(typed, ["CRASH_RECORD_ID"], ["src_pos"])
+
+
+def located(df: DataFrame, lon: str, lat: str, *keep) -> DataFrame:
+    """``keep`` with the position as ``lon, lat``, both NULL where either is missing or 0."""
+    x, y = float_or_zero(lon), float_or_zero(lat)
+    known = (x != 0) & (y != 0)
+    return df.select(*keep, F.when(known, x).alias("lon"), F.when(known, y).alias("lat"))
+
+
 def crashes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed crashes laid out by month, written when first asked for."""
     landed = published(spark, data_dir).crashes

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashgrid import settings
-from crashgrid.functions.calendar import month_start, ntz_literal
+from crashgrid.functions.calendar import calendar_date, month_start, ntz_literal
 from crashgrid.functions.parsing import float_or_zero, int_or_zero
 from crashgrid.functions.surface import multipolygon_km2
 from crashgrid.functions.text import street_key
@@ -15,7 +17,10 @@ from crashgrid.jobs.core import dated_sides
 from crashgrid.operators.cleaning import since
 from crashgrid.operators.ordinal import ordinal_within
 from crashgrid.operators.spatial import tag_area
+from crashgrid.plans.clustering_tests import autocorrelation, emerging_clusters, neighbouring_areas
+from crashgrid.plans.landing import type_crash_lines
 from crashgrid.plans.pipeline import violation_chunk
+from crashgrid.sources.versions import read_table, write_version
 
 
 def area_violation_rows_unpaired_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +98,78 @@ def crash_density_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("crashes"))
     return surface.join(crashes, "community", "left").fillna(0, ["crashes"]).withColumn(
         "crashes_per_km2", F.try_divide("crashes", "square_km"))
+
+
+def area_crash_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether areas with many crashes since the cutoff lie next to each other more than chance would have it."""
+    counts = crash_density_by_area(spark, data_dir).select("community", "crashes")
+    return autocorrelation(counts, neighbouring_areas(ctx.areas(spark, data_dir)), "community", "crashes")
+
+
+def emerging_crash_clusters(spark: SparkSession, data_dir: str, cell: float = 0.005) -> DataFrame:
+    """Places with more crashes in the latest weeks than their own history and the city's explain."""
+    crashes = ctx.located(ctx.current_crashes(spark, data_dir, "LONGITUDE", "LATITUDE"), "LONGITUDE", "LATITUDE", calendar_date("CRASH_DATE").alias("day"))
+    return emerging_clusters(crashes.where(F.col("lon").isNotNull()).select(
+        F.floor(F.col("lon") / cell).alias("cell_x"), F.floor(F.col("lat") / cell).alias("cell_y"), "day"))
+
+
+def place_by_address(lines: DataFrame, evidence: DataFrame) -> DataFrame:
+    """The likely ``place`` of each of ``lines``, from placed crashes on its block or else in its beat.
+
+    Both tables have the address columns of the crash export; ``evidence`` has a ``place``.  A block is a
+    hundred house numbers of one street and direction.  Adds ``place``, ``matched_on``, ``agreeing`` and ``evidence``.
+    """
+    digits = F.trim("STREET_NO")
+    block = F.when((street_key("STREET_NAME") != "") & digits.rlike("^[0-9]+$"), F.concat_ws(
+        "|", street_key("STREET_DIRECTION"), F.floor(digits.try_cast("decimal(38,0)") / 100).cast("string"), street_key("STREET_NAME")))
+    beat = F.nullif(street_key("BEAT_OF_OCCURRENCE"), F.lit(""))
+    keys = F.array_compact(F.array(F.struct(F.lit("block").alias("kind"), block.alias("at")), F.struct(F.lit("beat").alias("kind"), beat.alias("at"))))
+    counted = evidence.select("place", F.inline(keys)).where(F.col("at").isNotNull()).groupBy("kind", "at", "place").agg(F.count(F.lit(1)).alias("n"))
+    best = counted.groupBy("kind", "at").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "place")).alias("top"), F.sum("n").alias("n"))
+    found = lambda kind: best.where(F.col("kind") == kind).select(F.col("at").alias(f"_{kind}"), F.struct(
+        F.col("top.place").alias("place"), F.lit(kind).alias("matched_on"), (-F.col("top.less")).alias("agreeing"), F.col("n").alias("evidence")).alias(f"_by_{kind}"))
+    asked = lines.withColumns({"_block": block, "_beat": beat})
+    matched = asked.join(found("block"), "_block", "left").join(found("beat"), "_beat", "left").withColumn("_by", F.coalesce("_by_block", "_by_beat"))
+    return matched.select(*lines.columns, "_by.place", "_by.matched_on", *[
+        F.coalesce(f"_by.{c}", F.lit(0)).cast("bigint").alias(c) for c in ("agreeing", "evidence")])
+
+
+ADDRESS = ("STREET_DIRECTION", "STREET_NAME", "STREET_NO", "BEAT_OF_OCCURRENCE")
+
+
+def place_crashes_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely area of each crash line since the cutoff that came without coordinates."""
+    known = ctx.located(ctx.current_crashes(spark, data_dir, "LONGITUDE", "LATITUDE", *ADDRESS), "LONGITUDE", "LATITUDE", *ADDRESS)
+    evidence = tag_area(known, ctx.area_index(spark, data_dir), "lon", "lat", "place").where(F.col("place").isNotNull())
+    typed = type_crash_lines(ctx.crash_lines(spark, data_dir).select("src_pos", "CRASH_DATE", "LONGITUDE", "LATITUDE", *ADDRESS))
+    lines = ctx.located(since(typed, "CRASH_DATE", settings.DEFAULT_CUTOFF), "LONGITUDE", "LATITUDE", "src_pos", *ADDRESS)
+    return place_by_address(lines.where(F.col("lon").isNull()).drop("lon", "lat"), evidence).select(
+        "src_pos", "place", "matched_on", "agreeing", "evidence")
+
+
+def map_tiles(crashes: DataFrame, first: int = 8, last: int = 18) -> DataFrame:
+    """Crashes and crashes with injuries per web-map tile and zoom level from ``first`` to ``last``.
+
+    ``crashes`` has ``lon``, ``lat`` and ``injured``.  They are counted once on the last level, whose tiles are
+    then added up for the others.  Positions that web maps cannot show are left out.
+    """
+    north = F.radians("lat")
+    across = F.floor(2**last * (F.col("lon") + 180) / 360)
+    down = F.floor(2**last * (1 - F.asinh(F.tan(north)) / math.pi) / 2)
+    shown = crashes.where((F.abs("lat") <= 85.05) & (F.abs("lon") <= 180))
+    finest = shown.groupBy(across.alias("x"), down.alias("y")).agg(
+        F.count(F.lit(1)).alias("crashes"), F.sum(F.col("injured").cast("bigint")).alias("injury_crashes"))
+    levels = finest.withColumn("zoom", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    at = lambda c: F.floor(F.col(c) / F.pow(F.lit(2.0), last - F.col("zoom")))
+    return levels.groupBy("zoom", at("x").alias("tile_x"), at("y").alias("tile_y")).agg(
+        F.sum("crashes").alias("crashes"), F.sum("injury_crashes").alias("injury_crashes"))
+
+
+def crash_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash counts since the cutoff per web-map tile, stored with one folder per zoom level."""
+    crashes = since(ctx.current_crashes(spark, data_dir, "LONGITUDE", "LATITUDE", "INJURIES_TOTAL"), "CRASH_DATE", settings.DEFAULT_CUTOFF)
+    placed = ctx.located(crashes, "LONGITUDE", "LATITUDE", (int_or_zero("INJURIES_TOTAL") > 0).alias("injured"))
+    path = ctx.fresh_warehouse(spark, "map_tiles", data_dir) + "/crash_tiles"
+    write_version(spark, path, map_tiles(placed.where(F.col("lon").isNotNull())).repartition("zoom").write.partitionBy("zoom").parquet)
+    return read_table(spark, path).select("zoom", "tile_x", "tile_y", "crashes", "injury_crashes")

@@ -98,6 +98,9 @@ def invalid_crash_lines(raw: DataFrame) -> DataFrame:
 def correction_log(raw: DataFrame, id_col: str = "CRASH_RECORD_ID", pos_col: str = "src_pos") -> DataFrame:
     """Per id delivered more than once: line count, first/last position, the
     columns the last line changed, and the number of distinct versions."""
+    # Few ids repeat: whole lines are only compared, and shuffled, for those.
+    repeated = raw.groupBy(id_col).agg(F.count(F.lit(1)).alias("_lines")).where("_lines >= 2").select(F.col(id_col).alias("_id"))
+    raw = raw.join(repeated, raw[id_col].eqNullSafe(repeated["_id"]), "left_semi")
     cols = [c for c in raw.columns if c != pos_col]
     norm = {c: F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols}
     content = F.struct(*[norm[c].alias(c) for c in cols])

@@ -30,10 +30,13 @@ def _count_batches(spark: SparkSession, source_dir: str, table: str, checkpoint:
 
 def daily_crash_counts_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                               files_per_batch: int = 1) -> None:
-    """Count lines per day and crash record, batch by batch; see :func:`daily_counts`."""
+    """Count lines per day and crash record, batch by batch; see :func:`daily_counts`.
+
+    Lines without a readable date belong to no day.
+    """
     day = calendar_date(us_timestamp_or_null(F.col("CRASH_DATE"))).alias("crash_day")
     _count_batches(spark, source_dir, table, checkpoint, files_per_batch, lambda batch: batch.groupBy(
-        day, "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines")))
+        day, "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines")).where(F.col("crash_day").isNotNull()))
 
 
 def daily_counts(spark: SparkSession, table: str) -> DataFrame:

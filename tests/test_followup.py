@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashgrid.functions.surface import multipolygon_km2
-from crashgrid.jobs import analytics, cameras, checks, duckdb_sql, places, reports
+from crashgrid.jobs import analytics, cameras, checks, core, duckdb_sql, places, reports
 from crashgrid.jobs import context as ctx
 from crashgrid.operators.proximity import nearest_site, within_distance
 from crashgrid.plans import analytics as A
@@ -163,5 +163,33 @@ def test_csv_lines_keep_delivery_order_over_files_and_runs(spark, scratch):
 def test_sampled_share_and_cameras_by_area(spark, data_dir):
     shares = analytics.sampled_area_crash_share(spark, data_dir).collect()
     assert sum(r.share for r in shares) == pytest.approx(1.0)
+    cameras_of = {}
+    rows = ctx.landed_violations(spark, data_dir).select("row_id", "camera_id").join(core.tag_violation_areas(spark, data_dir), "row_id")
+    for r in rows.collect():
+        cameras_of.setdefault(r.VIOLATION_PLACE, set()).update({r.camera_id} - {None})
     estimated = {r.VIOLATION_PLACE: r.cameras for r in analytics.approx_distinct_cameras_by_area(spark, data_dir).collect()}
-    assert estimated and all(n > 0 for n in estimated.values())
+    assert estimated.keys() == cameras_of.keys()
+    assert all(abs(n - len(cameras_of[place])) <= max(1, 0.05 * len(cameras_of[place])) for place, n in estimated.items())
+
+
+def test_sampled_shares_of_a_large_table_are_close(spark):
+    # 50,000 rows are drawn: a share of a half is off by 0.002 on average.
+    table = spark.range(5_000_000).select(F.when(F.col("id") % 2 == 0, "half").when(F.col("id") % 10 == 1, "tenth").otherwise("rest").alias("place"))
+    got = {r.place: r.share for r in A.sampled_share(table, "place").collect()}
+    assert got == {"half": pytest.approx(0.5, abs=0.01), "tenth": pytest.approx(0.1, abs=0.01), "rest": pytest.approx(0.4, abs=0.01)}
+
+
+def test_jobs_without_a_test_elsewhere(spark, data_dir):
+    lines = ctx.crash_lines(spark, data_dir)
+    twice = checks.rerun_crash_landing(spark, data_dir)
+    assert {(r["run"], r["count"]) for r in twice.groupBy("run").count().collect()} == {(1, lines.count()), (2, lines.count())}
+    trial = checks.trial_load_violation_rows(spark, data_dir)
+    assert trial.count() == ctx.pages(spark, data_dir).select(F.explode("data")).count() and dict(trial.dtypes)["violation_date"] == "string"
+    for laid, landed, at in ((checks.write_crashes_by_month, ctx.landed_crashes, "CRASH_DATE"), (checks.write_violations_by_month, ctx.landed_violations, "violation_date")):
+        table = laid(spark, data_dir)
+        assert table.drop("month_start").exceptAll(landed(spark, data_dir).select(*table.drop("month_start").columns)).isEmpty()
+        assert table.where(F.trunc(at, "month") != F.col("month_start")).isEmpty() and table.count() == landed(spark, data_dir).count()
+    clusters = analytics.crash_point_clusters(spark, data_dir).collect()
+    assert len(clusters) == 8 and all(r.lines > 0 for r in clusters)
+    forecast = analytics.daily_crash_forecast(spark, data_dir).collect()
+    assert len({r.crash_day for r in forecast}) == 28 and forecast[0].holdout_model_mae < 2 * forecast[0].holdout_mean_baseline_mae
