@@ -40,13 +40,14 @@ def format_conversations(df: DataFrame, key: str = "conv_id", turn: str = "turn"
 
     The loss mask covers the characters from ``loss_start`` up to ``loss_end`` (exclusive);
     both are null where nothing is trained on.  Rows are ordered by ``turn``, ties by role
-    and then text.  A null role or text counts as empty.  Rows with a null key form one
-    conversation.
+    and then text.  A null role or text counts as empty.  Each row with a null key is a
+    conversation of its own.
     """
     plain = F.coalesce(F.col(text), F.lit(""))
     who = F.coalesce(F.col(role), F.lit(""))
     row = F.struct(F.col(turn).alias("turn"), who.alias("role"), plain.alias("text"))
-    turns = df.select(F.col(key).alias("key"), row.alias("row")).groupBy("key").agg(F.array_sort(F.collect_list("row")).alias("turns"))
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    turns = df.select(F.col(key).alias("key"), alone.alias("alone"), row.alias("row")).groupBy("key", "alone").agg(F.array_sort(F.collect_list("row")).alias("turns"))
     marked = turns.select("key", F.transform("turns", lambda t: format_turn(t["role"], t["text"])).alias("marked"), F.transform("turns", lambda t: t["role"]).alias("roles"))
     last = F.size("marked") - 1
     ends = F.filter(F.sequence(F.lit(0), last), lambda i: (F.get("roles", i) == "assistant") | (i == last))
@@ -76,9 +77,12 @@ def read_turns(text: Column) -> Column:
 
 
 def summarize_examples(examples: DataFrame, key: str = "conv_id") -> DataFrame:
-    """Read each conversation back from its examples: what was said, and what is trained on."""
+    """Read each conversation back from its examples: what was said, and what is trained on.
+
+    Examples without a key are left out, as nothing tells their conversations apart.
+    """
     loss = F.substring(F.col("text"), (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int"))
-    read = examples.select(key, "example", "n_turns", "text", F.coalesce(unescape(loss), F.lit("")).alias("loss"))
+    read = examples.where(F.col(key).isNotNull()).select(key, "example", "n_turns", "text", F.coalesce(unescape(loss), F.lit("")).alias("loss"))
     whole = read.groupBy(key).agg(
         F.max("n_turns").alias("n_turns"), F.max_by("text", "n_turns").alias("longest"), F.sum(F.length("text")).alias("formatted_chars"),
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("example", "loss"))), lambda x: x["loss"]), "").alias("loss"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
@@ -30,8 +31,9 @@ NOTICES = {
 #: Of the notices above, those whose exact occurrences are counted as places.
 COUNTED = ("gnu general public license", "apache license", "cc by", "mit license")
 
-#: One edit is allowed for so many letters of a notice.
-LETTERS_PER_EDIT = 10
+#: One edit is allowed for so many letters of a notice, but none in words shorter than this,
+#: which an edit would turn into another word.
+LETTERS_PER_EDIT, SHORTEST_EDITED = 10, 5
 
 _TYPE = pa.struct([
     ("n_words", pa.int64()), ("n_places", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
@@ -54,6 +56,10 @@ class _Notice:
     def edits(self) -> int:
         return len(self.phrase) // LETTERS_PER_EDIT
 
+    def keeps_short_words(self, found: str) -> bool:
+        """Whether all short words of the notice stand in ``found``."""
+        return {w for w in self.phrase.split() if len(w) < SHORTEST_EDITED} <= set(found.split())
+
     def seeds(self) -> list[bytes]:
         """The notice cut into one more piece than it may have edits."""
         n = self.edits + 1
@@ -61,6 +67,16 @@ class _Notice:
         return [self.phrase[a:b].encode() for a, b in zip(cuts, cuts[1:])]
 
 
+class _Blanks:
+    """How many blanks stand before a place in a line."""
+
+    def __init__(self, line: bytes):
+        self._at = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
+
+    def before(self, place: int) -> int:
+        return int(np.searchsorted(self._at, place))
+
+
 def _places(line: bytes, phrase: bytes) -> Iterator[int]:
     """Where ``phrase`` begins in a line of words with a blank on either side of each."""
     at = line.find(b" " + phrase + b" ")
@@ -83,13 +99,13 @@ class NoticeFinder:
     def __call__(self, text: str) -> dict:
         words = text.encode("utf-8", "replace").translate(_SPACED).split()
         line = b" " + b" ".join(words) + b" "
-        starts, exact = [], set()
+        starts, exact, blanks = [], set(), _Blanks(line)
         for phrase, label in self._counted:
             for at in _places(line, phrase):
-                starts.append(line.count(b" ", 0, at) - 1)
+                starts.append(blanks.before(at) - 1)
                 exact.add(label)
         found = [(n, a, b, edits) for n, seeds in self._seeds for a, b, edits in self._matches(n, seeds, line)]
-        spans = self._in_text(text, line, found) if found else []
+        spans = self._in_text(text, blanks, found) if found else []
         return {
             "n_words": len(words), "n_places": len(starts), "first_word": min(starts, default=None), "last_word": max(starts, default=None),
             "exact": sorted(exact), "labels": sorted(exact | {n.label for n, *_ in found}), "spans": spans,
@@ -112,18 +128,21 @@ class NoticeFinder:
             while m:
                 # The next occurrence may fit better with slightly other bounds, but a closer one further on must not replace it.
                 m = self._closest[notice].search(near, m.start(), m.end() + notice.edits + 1) or m
-                done = a + m.end()
-                found.append((a + m.start(), done, sum(m.fuzzy_counts)))
-                m = self._next[notice].search(near, m.end())
+                if notice.keeps_short_words(m[0]):
+                    done = a + m.end()
+                    found.append((a + m.start(), done, sum(m.fuzzy_counts)))
+                    m = self._next[notice].search(near, m.end())
+                else:
+                    m = self._next[notice].search(near, m.start() + 1)
         return found
 
     @staticmethod
-    def _in_text(text: str, line: bytes, found: list) -> list[dict]:
+    def _in_text(text: str, blanks: _Blanks, found: list) -> list[dict]:
         """Bounds in code points of the original text, from those in the line of words."""
         words = [m.span() for m in _WORD.finditer(text)]
         spans = []
         for notice, a, b, edits in found:
-            first, last = line.count(b" ", 0, a + 1) - 1, line.count(b" ", 0, b) - 1
+            first, last = blanks.before(a + 1) - 1, blanks.before(b) - 1
             spans.append({"label": notice.label, "start": words[first][0], "end": words[last][1], "edits": edits})
         return sorted(spans, key=lambda s: (s["start"], s["end"], s["label"]))
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -117,13 +118,16 @@ def fit_router(sample: np.ndarray, parts: int, recall: float = 0.97, seed: int =
 
 
 def _routes(vector: str, router: Router) -> Column:
-    """All parts, most probable first."""
+    """All parts, most probable first.  Vectors of another size than the router's have a part for each size, below 0."""
+    size = len(router.weights) - 1
 
     @arrow_udf("array<int>")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            order = np.argsort(-router.scores(_matrix(batch)), axis=1, kind="stable") if len(batch) else np.zeros((0, 1), int)
-            yield pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * order.shape[1], pa.int32()), pa.array(order.ravel(), pa.int32()))
+            sizes = np.asarray(pc.list_value_length(batch))
+            known = pa.array(sizes == size)
+            order = iter(np.argsort(-router.scores(_matrix(batch.filter(known))), axis=1, kind="stable") if known.true_count else ())
+            yield pa.array([next(order) if n == size else [-n] for n in sizes.tolist()], pa.list_(pa.int32()))
 
     return run(F.col(vector))
 
@@ -160,14 +164,15 @@ def _nearest_in_block(k: int):
 
 
 def nearest_neighbours(queries: DataFrame, items: DataFrame, key: str = "vec_id", vector: str = "embedding", k: int = 5,
-                       part_size: int = 8_192, recall: float = 0.97) -> DataFrame:
+                       recall: float = 0.97) -> DataFrame:
     """The ``k`` nearest items found for each query: ``query_id``, ``rank`` (from 1), ``key``, ``score``.
 
     The score is the cosine in double precision; ties go to the smaller key, and an item
     with the query's key is left out.  All items are indexed; only the router is fitted on
-    at most ``SAMPLE`` of them.  Vectors without a direction take no part, nor do those
-    whose size differs from the most common one in the sample.  With fewer than ``k``
-    other items, all are returned.  Repeated items count once.
+    at most ``SAMPLE`` of them.  The number of parts grows with the root of the number of items,
+    up to one for every 64 of the sample.  Vectors without a direction take no part.  Only vectors of
+    equal size are compared; those of a rare size form a part of their own.  With fewer than
+    ``k`` other items, all are returned.  Repeated items count once.
     """
     checkpoint_root(items.sparkSession)
     good = items.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
@@ -175,29 +180,30 @@ def nearest_neighbours(queries: DataFrame, items: DataFrame, key: str = "vec_id"
     if not len(sample):
         return good.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(key), F.lit(0.0).alias("score")).limit(0)
     sizes = np.bincount([len(v) for v in sample])
-    same = F.size("vector") == int(sizes.argmax())
     rows = np.array([v.as_py() for v in sample if len(v) == sizes.argmax()], np.float64)
     n = good.count()
-    parts = 1 << max(0, min(int(np.log2(max(1, len(rows) / 64))), round(np.log2(max(1, n / part_size)))))
+    parts = 1 << max(0, min(int(np.log2(max(1, len(rows) / 64))), max(1, round(np.log2(n**0.5 / 8)))))
     router = fit_router(rows, parts, recall)
 
-    placed = good.where(same).select("id", "vector", F.get(_routes("vector", router), F.lit(0)).alias("part")).checkpoint()
+    placed = good.select("id", "vector", F.get(_routes("vector", router), F.lit(0)).alias("part")).checkpoint()
     counts = {r["part"]: r["count"] for r in placed.groupBy("part").count().collect()}
-    asked = queries.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")).where(same)
+    asked = queries.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     n_asked = asked.count()
-    blocks = F.array(*[F.lit(-(-counts.get(p, 0) // BLOCK)) for p in range(parts)])
+    blocks = F.create_map(*[F.lit(x) for p, held in counts.items() for x in (p, -(-held // BLOCK))])
+    blocks_of = lambda part: F.try_element_at(blocks, part)
     query_blocks = max(1, -(-n_asked // QUERY_BLOCK))
     # Parts with hardly any vectors are always searched, so that a query never misses its full number.
     few = [p for p in range(parts) if 0 < counts.get(p, 0) <= k]
     large = F.filter("routes", lambda p: F.get(F.array(*[F.lit(counts.get(p, 0) > k) for p in range(parts)]), p))
-    searched = F.concat(F.slice(large, 1, router.probes), F.array(*[F.lit(p) for p in few]).cast("array<int>"))
+    searched = F.when(F.get("routes", F.lit(0)) < 0, F.col("routes")).otherwise(
+        F.concat(F.slice(large, 1, router.probes), F.array(*[F.lit(p) for p in few]).cast("array<int>")))
     salt = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     routed = (
         asked.select("id", "vector", _routes("vector", router).alias("routes"))
         .select("id", "vector", salt(F.lit(query_blocks)).alias("query_block"), F.explode(searched).alias("part"))
-        .select("*", F.explode(F.sequence(F.lit(0), F.get(blocks, F.col("part")) - 1)).alias("block"))
+        .select("*", F.explode(F.sequence(F.lit(0), blocks_of(F.col("part")) - 1)).alias("block"))
     )
-    dealt = placed.select("*", salt(F.get(blocks, F.col("part"))).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
+    dealt = placed.select("*", salt(blocks_of(F.col("part"))).alias("block"), F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"))
     by = ["part", "block", "query_block"]
     found = routed.groupBy(*by).cogroup(dealt.groupBy(*by)).applyInArrow(_nearest_in_block(k), "query_id long, id long, score double")
     first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

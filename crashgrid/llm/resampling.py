@@ -99,7 +99,7 @@ def fit_ratio(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     return Ratio(share(wanted) - share(raw))
 
 
-def _noisy(weight: Column, key: str, excerpt: int, seed: int) -> Column:
+def _noisy(weight: Column, key: str, excerpt: float, seed: int) -> Column:
     """The log weight of ``excerpt`` words and pairs, plus Gumbel noise drawn from a hash of the key."""
     uniform = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
     return weight * excerpt - F.log(-F.log(uniform))
@@ -133,12 +133,15 @@ def kth_largest(values: DataFrame, k: int, enough: int = 10_000) -> float:
 
 
 def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-             max_labels: int = 20_000, missed: float = 0.002, excerpt: int = 1_000, seed: int = 11) -> DataFrame:
+             max_labels: int = 20_000, missed: float = 0.002, excerpt: float = 1_000, seed: int = 11,
+             size: int | None = None) -> DataFrame:
     """Draw the sample: the chosen rows of ``df`` with their ``weight``.
 
     Weights are those of an excerpt of equal length from every document, so that long texts
-    have no advantage.  The sample is as large as the number of documents that weigh at
-    least as much as all but a share ``missed`` of the held-out target documents.  Rows
+    have no advantage; the shorter the excerpt, the more the draw is left to chance.  ``size`` rows
+    are drawn.  Without it, the sample is as large as the number of documents that weigh at
+    least as much as all but a share ``missed`` of the held-out target documents, and all stay
+    when there are no such documents.  Rows
     with the same key draw the same noise; ties at the limit all stay.  Without target
     labels nothing tells documents apart, and all stay.  An input column named ``weight``
     is replaced.
@@ -148,6 +151,8 @@ def resample(df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str =
     if not ratio.logs.any():
         return weighed
     known = weighed.select(F.col(key).alias("__key"), "weight", _noisy(F.col("weight"), key, excerpt, seed).alias("noisy")).checkpoint()
+    if size is not None:
+        return weighed.where(_noisy(F.col("weight"), key, excerpt, seed) >= kth_largest(known.select("noisy"), size))
     target = _labelled(labels, key, label, max_labels).where("held_out")
     lowest = known.join(F.broadcast(target), "__key").select(F.percentile_approx("weight", missed, 10_000)).first()[0]
     if lowest is None:

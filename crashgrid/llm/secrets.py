@@ -45,7 +45,7 @@ def find_secrets(df: DataFrame, text: str = "text", scope: int = 400) -> DataFra
 
     Positions are code points, end exclusive; ``rank`` orders the kinds and is
     below 3 for those reported on their own.  Parts belong together when they
-    begin at most ``scope`` characters apart.  A null or empty text has no
+    begin at most ``scope`` characters apart and do not overlap.  A null or empty text has no
     secrets.  An input column named ``secrets`` is replaced; repeated rows are
     each scanned.
     """
@@ -63,12 +63,14 @@ def find_secrets(df: DataFrame, text: str = "text", scope: int = 400) -> DataFra
     parts = found.withColumn("__parts", F.array_sort(F.concat(*[part(k) for k in kinds])))
     names = lambda which: ", ".join(f"'{k}'" for k in which)
     beside = lambda test: f"exists(slice(__parts, greatest(i - {near}, 0) + 1, 2 * {near} + 1), q -> abs(q.start - p.start) <= {scope} and {test})"
+    other = "(q.start >= p.end or q.end <= p.start)"
+    with_part = lambda kinds: beside(f"q.kind in ({names(kinds)}) and {other}")
     linked = f"""filter(__parts, (p, i) -> p.rank < {len(STRONG)} or (
         not {beside(f"q.rank < {len(STRONG)} and q.start < p.end and q.end > p.start")}
         and case p.kind
-          when 'account' then {beside(f"q.kind in ({names(_SECRETS)})")}
-          when 'key' then {beside(f"(q.kind in ({names(_IDENTIFIERS)}) or q.kind = 'endpoint')")}
-          else {beside(f"q.kind in ({names(_IDENTIFIERS)})")} and {beside(f"q.kind in ({names(_SECRETS)})")} end))"""
+          when 'account' then {with_part(_SECRETS)}
+          when 'key' then {with_part(_IDENTIFIERS)}
+          else {with_part(_IDENTIFIERS)} and {with_part(_SECRETS)} end))"""
     return parts.withColumn("secrets", F.expr(linked)).drop("__parts", *[f"__{k}" for k in kinds])
 
 

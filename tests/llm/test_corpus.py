@@ -1,5 +1,6 @@
 """Near duplicates, packing, neighbours and resampling against brute force."""
 
+import math
 import random
 from collections import defaultdict
 
@@ -134,12 +135,22 @@ def test_few_vectors_are_searched_exactly(spark):
     assert neighbours(df.where("vec_id = 0")) == {}
 
 
+def test_only_vectors_of_equal_size_are_compared(spark):
+    rng = np.random.default_rng(1)
+    long = [(i, rng.standard_normal(8).tolist()) for i in range(400)]
+    short = [(i, rng.standard_normal(3).tolist()) for i in range(400, 408)] + [(450, [1.0, 2.0, 3.0]), (500, [1.0] * 5)]
+    got = neighbours(spark.createDataFrame(long + short, "vec_id long, embedding array<double>"))
+    assert {q: w for q, w in got.items() if q >= 400} == brute_neighbours(short[:-1])
+    wanted = brute_neighbours(long)
+    assert sum(len(set(got[q]) & set(w)) for q, w in wanted.items()) >= 0.9 * 5 * len(wanted)
+
+
 def test_recall(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((30, 16))
     vectors = [(i, (centres[i % 30] + 0.5 * rng.standard_normal(16)).astype(np.float32).tolist()) for i in range(5000)]
     vectors += [(i, vectors[7][1]) for i in range(5000, 6000)]  # many copies of one vector
-    got = neighbours(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"), part_size=500)
+    got = neighbours(spark.createDataFrame(vectors, "vec_id long, embedding array<float>"))
     wanted = brute_neighbours(vectors)
     assert got.keys() == wanted.keys()
     assert sum(len(set(got[q]) & set(w)) for q, w in wanted.items()) >= 0.9 * 5 * len(wanted)
@@ -161,6 +172,16 @@ def test_resampling_prefers_the_target(spark):
     assert [r[0] for r in odd.select(fit_ratio(df, labels).weight("text")).collect()] == [0.0] * 3
 
 
+def test_shares_drawn_follow_the_weights(spark):
+    rows = [(i, "fine words here " * 20 if i % 2 else "other stuff there " * 20) for i in range(4000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i in range(1, 400, 2)] + [(i, 1) for i in range(0, 60, 2)], "doc_id long, quality long")
+    weight = {r.doc_id: r.w for r in df.where("doc_id < 2").select("doc_id", fit_ratio(df, labels).weight("text").alias("w")).collect()}
+    excerpt = math.log(3) / (weight[1] - weight[0])  # the first kind is three times as likely to be drawn
+    drawn = [r.doc_id % 2 for seed in range(3) for r in resample(df, labels, excerpt=excerpt, seed=seed, size=200).collect()]
+    assert len(drawn) == 600 and abs(sum(drawn) / 600 - 0.75) < 0.06
+
+
 @pytest.mark.parametrize("k", [1, 2, 500, 999, 1000])
 def test_kth_largest(spark, k):
     values = [float(i % 700) ** 3 for i in range(1000)]
