@@ -78,21 +78,27 @@ def redact(text: Column, spans: Column) -> Column:
 
     ``spans`` is sorted by start.  Where spans overlap, their union becomes one
     placeholder that names the first.  Text outside the spans stays as it is.
+
+    Spans are taken in blocks, each with the stretch of text that it changes, and the
+    stretches are joined once, so that very many spans cost little more each than a few.
     """
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
 
-    def step(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
+    def step(s: Column, span: Column) -> Column:
+        start = (span["start"] - s["first"]).cast("int")
+        kept = F.concat(s["out"], F.substring(s["text"], s["at"] + 1, start - s["at"]), F.lit("["), span["kind"], F.lit("]"))
         return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(
-                fresh,
-                F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, (span["start"] - done["at"]).cast("int")),
-                         F.lit("["), span["kind"], F.lit("]")),
-            ).otherwise(done["out"]).alias("out"),
-        )
-
-    def rest(done: Column) -> Column:
-        return F.concat(done["out"], F.substring(text, done["at"].cast("int") + 1, F.length(text)))
-
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+            s["first"].alias("first"), F.greatest(s["at"], (span["end"] - s["first"]).cast("int")).alias("at"), s["text"].alias("text"),
+            F.when(start >= s["at"], kept).otherwise(s["out"]).alias("out"), s["before"].alias("before"))
+
+    def block(done: Column, b: Column) -> Column:
+        own = F.slice(spans, b * _BLOCK + 1, F.lit(_BLOCK))
+        end = F.greatest(done["at"], F.array_max(F.transform(own, lambda s: s["end"])))
+        stretch = F.substring(text, done["at"].cast("int") + 1, (end - done["at"]).cast("int"))
+        start = F.struct(done["at"].alias("first"), F.lit(0).alias("at"), stretch.alias("text"), F.lit("").alias("out"), done["out"].alias("before"))
+        return F.aggregate(own, start, step, lambda s: F.struct((s["first"] + s["at"]).alias("at"), F.array_append(s["before"], s["out"]).alias("out")))
+
+    blocks = F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / _BLOCK).cast("int"))
+    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr("cast(array() as array<string>)").alias("out"))
+    changed = F.aggregate(blocks, none, block, lambda done: F.concat(
+        F.array_join(done["out"], ""), F.substring(text, done["at"].cast("int") + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, changed).otherwise(text)
