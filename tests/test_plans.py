@@ -5,6 +5,7 @@ import os
 from crashgrid.jobs import context as ctx
 from crashgrid.plans import reports as R
 from crashgrid.plans.pipeline import build_datatable
+from crashgrid.sources.versions import read_table
 
 
 def executed(df) -> str:
@@ -15,7 +16,7 @@ def executed(df) -> str:
 def test_datatable_build_plan(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     done = ctx.published(spark, d)
-    dt = build_datatable(spark.read.parquet(done.crashes), spark.read.parquet(done.violations),
+    dt = build_datatable(read_table(spark, done.crashes), read_table(spark, done.violations),
                          ctx.area_index(spark, d))
     plan = executed(dt)
     for bad in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
