@@ -120,6 +120,12 @@ def encode_texts(texts: list[str], lexicon: Lexicon, merge: WordMerger) -> tuple
     return gather(values, starts, sizes, codes), np.concatenate([[0], np.cumsum(per_text)])
 
 
+def count_tokens(texts: list[str], merge: WordMerger) -> np.ndarray:
+    """How many tokens each text has."""
+    words, codes, bounds = number_words(texts, _split)
+    return sums(np.fromiter((len(merge(w)) for w in words), np.int64, len(words))[codes], bounds)
+
+
 def encode(text: Column | str, vocabulary: str, lexicon: str) -> Column:
     """Token ids of a text column as array<int>, without special tokens added.
 

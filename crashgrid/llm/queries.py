@@ -76,7 +76,7 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece with its text."""
-    return pack_documents(_texts(spark, data_dir))
+    return pack_documents(_texts(spark, data_dir), vocabulary("word_bpe_49k.json"))
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,16 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int) -> DataFrame:
     return met.join(hubs, "point").where("fp != hub").select("fp", "hub").distinct()
 
 
+def _grouped(df: DataFrame, key: str, text: str, shingle: int, radius: int) -> tuple[DataFrame, DataFrame]:
+    """``key`` and fingerprint ``fp`` of every row with a key, and the ``group`` of every fingerprint with its smallest key ``first``."""
+    checkpoint_root(df.sparkSession)
+    marked = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
+    first = marked.groupBy("fp").agg(F.min("key").alias("first"))
+    links = linked_fingerprints(first.select("fp"), radius)
+    reached = connected_components(links).select(F.col("node").alias("fp"), "component")
+    return marked, first.join(reached, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """One row for each row of ``df`` with a key: ``key``, ``fingerprint`` (signed 64-bit) and ``component``.
 
@@ -104,12 +114,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     ``radius`` differing bits, the row's own included.  Texts without words (null,
     empty, blank) share fingerprint 0 and are linked like any other.
     """
-    checkpoint_root(df.sparkSession)
-    marked = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
-    first = marked.groupBy("fp").agg(F.min("key").alias("first"))
-    links = linked_fingerprints(first.select("fp"), radius)
-    reached = connected_components(links).select(F.col("node").alias("fp"), "component")
-    grouped = first.join(reached, "fp", "left").select("fp", "first", F.coalesce("component", "fp").alias("group"))
+    marked, grouped = _grouped(df, key, text, shingle, radius)
     smallest = grouped.groupBy("group").agg(F.min("first").alias("component"))
     of = grouped.join(smallest, "group").select("fp", "component")
     return marked.join(of, "fp").select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component")
@@ -118,8 +123,11 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 def keep_one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
     """The rows of ``df`` without near duplicates: of each group the row with the smallest key stays.
 
-    Rows without a key cannot be told apart by their group, so all of them stay; of rows
-    with the same key one stays.
+    Rows without a key cannot be told apart by their group, so all of them stay.  Different
+    texts that share a key are judged by their own groups, and of equal rows one stays.
     """
-    kept = near_duplicates(df, key, text, shingle, radius).where(F.col(key) == F.col("component")).select(key).distinct()
-    return df.join(kept, key, "left_semi").dropDuplicates([key]).unionByName(df.where(F.col(key).isNull()))
+    _, grouped = _grouped(df, key, text, shingle, radius)
+    kept = grouped.groupBy("group").agg(F.min(F.struct("first", "fp")).alias("kept")).select(F.col("kept.first").alias(key), F.col("kept.fp").alias("__fp"))
+    # Equal rows are combined before they are shuffled, however many there are.
+    single = df.where(F.col(key).isNotNull()).withColumn("__fp", fingerprint(F.col(text), shingle)).dropDuplicates([key, "__fp"])
+    return single.join(kept, [key, "__fp"], "left_semi").select(df.columns).unionByName(df.where(F.col(key).isNull()))

@@ -1,17 +1,19 @@
 """Near duplicates, packing, neighbours and resampling against brute force."""
 
 import math
+import os
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from crashgrid.llm.components import connected_components
 from crashgrid.llm.neighbours import nearest_neighbours
-from crashgrid.llm.packing import LENGTHS, pack, pack_documents
+from crashgrid.llm.packing import pack, pack_documents, pack_rows, sequence_cost
 from crashgrid.llm.resampling import fit_ratio, kth_largest, resample
 from crashgrid.llm.simhash import covering_masks, fingerprint, keep_one_of_each, linked_fingerprints, near_duplicates, simhash
 
@@ -72,25 +74,79 @@ def test_near_duplicates_of_odd_rows(spark):
     assert spark.range(1).select(fingerprint(F.lit("a b"), 3)).first()[0] == simhash("A\tb", 3)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, other = (" ".join(f"{c}{i}" for i in range(300)) for c in "ab")
+    rows = [(1, one), (1, other), (1, other), (2, one), (3, other)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (1, other)]
+
+
 def test_packing_keeps_every_character(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(vocabulary)
+    library.no_truncation()
     draw = random.Random(8)
-    texts = ["é" * draw.randrange(1, 9000) for _ in range(300)] + [None, "", "x" * 70_000, "y" * LENGTHS[-1]]
+    words = ["lamp", "Straße", "it's", "42", "\n", "", "你好", "qzxv" * 9]
+    texts = [" ".join(draw.choices(words, k=draw.randrange(1, 900))) for _ in range(300)]
+    texts += [None, "", " \n", texts[0], "a b\n" * 5000, "qx7" * 9000 + " end", "é" * 3000]
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length long").coalesce(2)
-    rows = pack_documents(df, part=500_000).collect()
+    lengths = (512, 2048, 4096)
+    rows = pack_documents(df, vocabulary, lengths=lengths, part=100_000).collect()
     whole, used = defaultdict(list), defaultdict(list)
     for r in rows:
         whole[r.doc_id].append((r.piece, r.start, r.text))
         used[r.sequence, r.length].append((r.position, r.size))
-        assert r.size == len(r.text)
+        assert r.size == len(library.encode(r.text, add_special_tokens=False).ids) + 1
     assert {k: "".join(p[2] for p in sorted(v)) for k, v in whole.items()} == {i: t for i, t in enumerate(texts) if t}
+    assert all(texts[k][at:].startswith(t) for k, v in whole.items() for _, at, t in v)
+    assert max(map(len, whole.values())) > 2
     for (_, length), pieces in used.items():
         ends = 0
         for at, size in sorted(pieces):
             assert at == ends
             ends = at + size
-        assert ends <= length and length == min(c for c in LENGTHS if c >= ends)
+        assert ends <= length and length == min(c for c in lengths if c >= ends)
     assert sum(r.size for r in rows) / sum(length for _, length in used) > 0.9
-    assert pack_documents(df.where("false")).collect() == []
+    assert pack_documents(df.where("false"), vocabulary).collect() == []
+
+
+def test_rows_are_packed_by_any_size(spark):
+    sizes = [5, 3, None, 0, -1, 9, 8, 3, 5]
+    df = spark.createDataFrame([(n, "kept", "old") for n in sizes], "size int, note string, sequence string").coalesce(1)
+    rows = pack_rows(df, lengths=(4, 8)).collect()
+    assert [r.size for r in rows] == sizes and {r.note for r in rows} == {"kept"}
+    assert [r.position is None for r in rows] == [r.sequence is None for r in rows] == [n not in range(1, 9) for n in sizes]
+    assert sorted(r.length for r in rows if r.length) == [8] * 5
+    assert len({r.sequence for r in rows if r.length}) == 3
+
+
+def cheapest(sizes, lengths):
+    """The least cost of any packing, by trying all."""
+    best = math.inf
+
+    def place(i, loads):
+        nonlocal best
+        if i == len(sizes):
+            best = min(best, sum(sequence_cost(min(c for c in lengths if c >= load)) for load in loads))
+            return
+        for at in range(len(loads)):
+            if loads[at] + sizes[i] <= lengths[-1]:
+                place(i + 1, [*loads[:at], loads[at] + sizes[i], *loads[at + 1 :]])
+        place(i + 1, [*loads, sizes[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packings_cost_little_more_than_the_cheapest():
+    draw = random.Random(4)
+    paid = []
+    for _ in range(150):
+        sizes = [draw.randrange(1, 33) * 256 for _ in range(draw.randrange(1, 8))]
+        lengths = (2048, 4096, 8192)
+        paid.append(sum(map(sequence_cost, pack(sizes, lengths)[1])) / cheapest(sizes, lengths))
+    assert min(paid) >= 1 - 1e-9
+    assert sum(p < 1 + 1e-9 for p in paid) > 130 and max(paid) < 1.2
 
 
 @pytest.mark.parametrize("sizes, lengths", [
