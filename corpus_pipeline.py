@@ -48,7 +48,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the texts into training sequences, one row per piece."""
-    return pack_documents(docs)
+    return pack_documents(docs, vocabulary("word_bpe_49k.json"))
 
 
 STAGES = [
