@@ -30,6 +30,9 @@ from crashgrid.llm.words import gather, number_words, sums, text_slices
 #: How many merged pieces of words a worker remembers before it starts afresh.
 _REMEMBERED = 50_000
 
+#: After how many words a worker that only counts tokens starts afresh.
+_SIZES_REMEMBERED = 500_000
+
 #: Texts that are decoded before they are handed on.
 _DECODED = 256
 
@@ -120,10 +123,24 @@ def encode_texts(texts: list[str], lexicon: Lexicon, merge: WordMerger) -> tuple
     return gather(values, starts, sizes, codes), np.concatenate([[0], np.cumsum(per_text)])
 
 
-def count_tokens(texts: list[str], merge: WordMerger) -> np.ndarray:
-    """How many tokens each text has."""
-    words, codes, bounds = number_words(texts, _split)
-    return sums(np.fromiter((len(merge(w)) for w in words), np.int64, len(words))[codes], bounds)
+class WordSizes(dict):
+    """How many tokens each word has; words seen before are remembered."""
+
+    def __init__(self, vocabulary: str):
+        super().__init__()
+        self._merge = WordMerger(vocabulary)
+
+    def __missing__(self, word: str) -> int:
+        n = len(self._merge(word))
+        if len(word) <= 64:
+            self[word] = n
+        return n
+
+    def total(self, text: str) -> int:
+        """The tokens of a whole text."""
+        if len(self) > _SIZES_REMEMBERED:
+            self.clear()
+        return sum(map(self.__getitem__, _split(text)))
 
 
 def encode(text: Column | str, vocabulary: str, lexicon: str) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashgrid.llm.bpe import WordMerger, count_tokens
+from crashgrid.llm.bpe import WordSizes
 from crashgrid.llm.words import text_slices
 
 #: Permitted sequence lengths in tokens.
@@ -118,28 +118,28 @@ def pack_rows(df: DataFrame, size: str = "size", lengths: tuple[int, ...] = LENG
     return rows.mapInArrow(run, schema)
 
 
-def _words(text: str, start: int, end: int, merge: WordMerger, room: int) -> Iterator[tuple[int, int, bool]]:
+def _words(text: str, start: int, end: int, tokens: WordSizes, room: int) -> Iterator[tuple[int, int, bool]]:
     """Where a word begins, its tokens, and whether it is a later part of one that had to be split to fit ``room``."""
-    n = len(merge(text[start:end]))
+    n = tokens[text[start:end]]
     if n <= room or end - start == 1:
         yield start, n, False
         return
     half = (start + end) // 2
-    yield from _words(text, start, half, merge, room)
-    later = _words(text, half, end, merge, room)
+    yield from _words(text, start, half, tokens, room)
+    later = _words(text, half, end, tokens, room)
     at, n, _ = next(later)
     yield at, n, True
     yield from later
 
 
-def cut(text: str, merge: WordMerger, room: int) -> list[tuple[int, int]]:
+def cut(text: str, tokens: WordSizes, room: int) -> list[tuple[int, int]]:
     """Cut a text into pieces of at most ``room`` tokens: where each begins, and its tokens.
 
     Cuts fall before words; only a word that no piece could hold is itself cut.
     """
     pieces, begin, held = [], 0, 0
     for word in re.finditer("[^ \n]+", text):
-        for start, n, split in _words(text, *word.span(), merge, room):
+        for start, n, split in _words(text, *word.span(), tokens, room):
             if split or held + n > room:
                 pieces.append((begin, held))
                 begin, held = start, 0
@@ -156,19 +156,20 @@ def cut_documents(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merge = WordMerger(vocabulary)
+        tokens = WordSizes(vocabulary)
         for batch in batches:
             done = 0
             for texts in text_slices(batch.column(1)):
                 owner, piece, start, size, body = [], [], [], [], []
-                for i, (whole, n) in enumerate(zip(texts, count_tokens(texts, merge).tolist()), done):
-                    pieces = [(0, n)] if n < longest else cut(whole, merge, longest - 1)
+                for i, whole in enumerate(texts, done):
+                    n = tokens.total(whole)
+                    pieces = [(0, n)] if n < longest else cut(whole, tokens, longest - 1)
                     ends = [a for a, _ in pieces[1:]] + [len(whole)]
-                    for number, ((a, tokens), b) in enumerate(zip(pieces, ends)):
+                    for number, ((a, n), b) in enumerate(zip(pieces, ends)):
                         owner.append(i)
                         piece.append(number)
                         start.append(a)
-                        size.append(tokens + 1)
+                        size.append(n + 1)
                         body.append(whole[a:b])
                 done += len(texts)
                 columns = [batch.column(0).take(pa.array(owner, pa.int64())), *[pa.array(c, pa.int64()) for c in (piece, start, size)], pa.array(body, pa.string())]
