@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashgrid import settings
 from crashgrid.functions.calendar import calendar_date, month_start
 from crashgrid.functions.parsing import parse_us_timestamp
 from crashgrid.functions.text import canonical_label, street_key
 from crashgrid.jobs import context as ctx
 from crashgrid.jobs.checks import LABEL_COLUMNS
 from crashgrid.operators.timing import runs
+from crashgrid.plans.lighting import contradicted_lighting
 from crashgrid.plans.linkage import close_pairs, score_pairs
 from crashgrid.plans.patterns import telling_patterns
 from crashgrid.sources.sinks import replace_table
@@ -36,6 +38,14 @@ def crash_bursts_by_street(spark: SparkSession, data_dir: str) -> DataFrame:
         "street", F.col("run_start").alias("burst_start"), F.col("run_end").alias("burst_end"), F.col("events").alias("crashes"))
 
 
+def lighting_against_sun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crash lines whose recorded lighting contradicts where the sun stood, to find wrong times and labels."""
+    lines = ctx.located(ctx.landed_crashes(spark, data_dir), "LONGITUDE", "LATITUDE", "src_pos", "CRASH_RECORD_ID", "CRASH_DATE",
+                        canonical_label("LIGHTING_CONDITION").alias("lighting"))
+    return contradicted_lighting(lines, "lighting", "CRASH_DATE", "lon", "lat", settings.TIME_ZONE).select(
+        "src_pos", "CRASH_RECORD_ID", "CRASH_DATE", "lighting", F.round("sun_elevation", 1).alias("sun_elevation"), "sun_rising")
+
+
 def injury_condition_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combinations of conditions under which crashes injure people more often than any part explains."""
     t = ctx.datatable(spark, data_dir).select(*[canonical_label(c).alias(c) for c in LABEL_COLUMNS], "INJURIES_TOTAL")

@@ -18,3 +18,6 @@ NO_CONTROLS = "NO CONTROLS"
 CRASH_TABLE = "traffic_crashes"
 VIOLATION_TABLE = "violations"
 DATATABLE = "datatable"
+
+# Time zone of the clock times in both exports.
+TIME_ZONE = "America/Chicago"
