@@ -54,7 +54,8 @@ def fingerprint(text: Column | str, shingle: int) -> Column:
         for batch in batches:
             yield pa.array([simhash(x.as_py(), shingle) for x in batch], pa.int64())
 
-    return run(text)
+    # Filters on fingerprints must not move below them: they would compute every one again.
+    return run.asNondeterministic()(text)
 
 
 def covering_masks(radius: int) -> list[int]:
