@@ -43,6 +43,17 @@ def test_nearest_site_near_far_and_across_the_date_line(spark):
     assert nearest_site(points, sites.limit(0), "x", "y", "site").where("site is not null").isEmpty()
 
 
+def test_nearest_site_does_not_sort_what_it_compares(spark, monkeypatch):
+    sites = spark.range(300).selectExpr("cast(id as string) site", "id / 1000 x", "0.5D y")
+    kind, plans = type(sites), []
+    keep = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *a: plans.append(df._jdf.queryExecution().executedPlan().toString()) or keep(df, *a))
+    found = nearest_site(spark.range(50).selectExpr("id / 1000 + 0.0001 x", "0.5D y"), sites, "x", "y", "site").collect()
+    assert len(found) == 50 and all(r.site == str(round((r.x - 0.0001) * 1000)) for r in found)
+    compared = [p for p in plans if "ASIN" in p]
+    assert compared and not any("SortAggregate" in p for p in compared)
+
+
 def test_within_distance_across_the_date_line(spark):
     sites = spark.createDataFrame([("s", 179.999, 60.0)], "site string, x double, y double")
     points = spark.createDataFrame([(1, -179.999, 60.0), (2, 179.98, 60.0), (3, 179.992, 60.0)], "id int, x double, y double")
