@@ -54,6 +54,18 @@ def test_nearest_site_does_not_sort_what_it_compares(spark, monkeypatch):
     assert compared and not any("SortAggregate" in p for p in compared)
 
 
+def test_repeated_crash_lines_each_have_one_reading(spark, monkeypatch):
+    day = lambda d: dt.datetime(2023, 5, d)
+    lines = [(7, day(4), "-87.6", "41.8")] * 2
+    rows = [("r1", 0, 0, "c", day(1), "5", "-87.6", "41.8"), ("r2", 0, 1, "c", day(4), "6", "-87.6", "41.8")]
+    monkeypatch.setattr(cameras.ctx, "landed_crashes", lambda *_: spark.createDataFrame(
+        lines, "src_pos long, CRASH_DATE timestamp_ntz, LONGITUDE string, LATITUDE string"))
+    monkeypatch.setattr(cameras.ctx, "landed_violations", lambda *_: spark.createDataFrame(
+        rows, "row_id string, page_id long, item int, camera_id string, violation_date timestamp_ntz, violations string, longitude string, latitude string"))
+    got = [tuple(r) for r in cameras.last_camera_reading_before_crash(spark, "").collect()]
+    assert got == [(7, "c", "r1", dt.date(2023, 5, 1), 3, 5)] * 2
+
+
 def test_within_distance_across_the_date_line(spark):
     sites = spark.createDataFrame([("s", 179.999, 60.0)], "site string, x double, y double")
     points = spark.createDataFrame([(1, -179.999, 60.0), (2, 179.98, 60.0), (3, 179.992, 60.0)], "id int, x double, y double")
