@@ -25,7 +25,10 @@ COMPARED = ("STREET_NAME", "STREET_NO", "FIRST_CRASH_TYPE", "TRAFFICWAY_TYPE", "
 def probable_repeat_crashes(spark: SparkSession, data_dir: str, enough: float = 10) -> DataFrame:
     """Pairs of crash records close in place and time, scored by how much their fields agree."""
     records = ctx.current_crashes(spark, data_dir, "LONGITUDE", "LATITUDE", *COMPARED)
-    records = ctx.located(records, "LONGITUDE", "LATITUDE", "CRASH_RECORD_ID", "CRASH_DATE", *[canonical_label(c).alias(c) for c in COMPARED]).checkpoint()
+    records = ctx.located(records, "LONGITUDE", "LATITUDE", "CRASH_RECORD_ID", "CRASH_DATE", *[canonical_label(c).alias(c) for c in COMPARED])
+    path = ctx.fresh_warehouse(spark, "repeat_crashes", data_dir) + "/records"
+    records.write.parquet(path)
+    records = spark.read.parquet(path)
     pairs = close_pairs(records.where(F.col("lon").isNotNull()), "CRASH_RECORD_ID", "CRASH_DATE", "lon", "lat", 200, 3600)
     return score_pairs(pairs, records, "CRASH_RECORD_ID", COMPARED).withColumn("probable", F.col("score") >= enough)
 

@@ -84,6 +84,7 @@ def test_close_pairs_in_place_and_time(spark, monkeypatch):
              rng.choice(["Elm", "Oak", ""]), rng.choice("12")) for i in range(160)]
     df = spark.createDataFrame(rows, "id string, at timestamp_ntz, lon double, lat double, street string, units string")
     pairs = linkage.close_pairs(df, "id", "at", "lon", "lat", 200, 3600)
+    assert pairs.schema["b"].dataType.names == ["id", "at", "lon", "lat"]  # other fields are not copied into every block
     got = {(r.id_a, r.id_b): (r.agreeing, r.score) for r in linkage.score_pairs(pairs, df, "id", ["street", "units"]).collect()}
     wanted = {}
     for a, b in itertools.combinations(rows, 2):
