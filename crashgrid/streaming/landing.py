@@ -13,25 +13,36 @@ from crashgrid.streaming.common import drop_stored_keys, feed, read_batches, run
 CRASH_TIMESTAMPS = ("CRASH_DATE", "DATE_POLICE_NOTIFIED")
 
 
+#: How the columns that must be readable are parsed.
+_PARSED = {**dict.fromkeys(CRASH_TIMESTAMPS, us_timestamp_or_null), "POSTED_SPEED_LIMIT": int_or_null}
+
+
 def type_crash_lines_lenient(raw: DataFrame) -> DataFrame:
     """Typed crash lines plus ``_valid``: unreadable values become NULL
     instead of failing, so a stream can quarantine them."""
     typed = {}
     for c, t in raw.dtypes:
-        if c in CRASH_TIMESTAMPS:
-            typed[c] = us_timestamp_or_null(F.col(c))
-        elif c == "POSTED_SPEED_LIMIT":
-            typed[c] = int_or_null(F.col(c))
+        if c in _PARSED:
+            typed[c] = _PARSED[c](F.col(c))
         elif c != "src_pos" and t == "string":
             typed[c] = F.coalesce(F.col(c), F.lit(""))
     out = raw.withColumns(typed)
     valid = F.lit(True)
-    for c in (*CRASH_TIMESTAMPS, "POSTED_SPEED_LIMIT"):
+    for c in _PARSED:
         if c in raw.columns:
             valid = valid & F.col(c).isNotNull()
     return out.withColumn("_valid", valid)
 
 
+def unreadable_lines(raw: DataFrame) -> DataFrame:
+    """The raw lines that ``type_crash_lines_lenient`` marks as not valid."""
+    unread = F.lit(False)
+    for c, parse in _PARSED.items():
+        if c in raw.columns:
+            unread = unread | parse(F.col(c)).isNull()
+    return raw.where(unread)
+
+
 def land_crash_stream(spark: SparkSession, source_dir: str, landing: str, quarantine: str, checkpoint: str,
                       files_per_batch: int = 1) -> None:
     """Land delivered crash lines; unreadable lines go to the quarantine with their raw text."""
@@ -40,7 +51,7 @@ def land_crash_stream(spark: SparkSession, source_dir: str, landing: str, quaran
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = type_crash_lines_lenient(batch)
         write_batch(typed.where("_valid").drop("_valid"), landing, batch_id)
-        bad = batch.join(typed.where(~F.col("_valid")).select("src_pos"), "src_pos", "left_semi")
+        bad = unreadable_lines(batch)
         write_batch(bad.select(*[F.col(f.name) for f in raw_schema.fields]), quarantine, batch_id)
 
     run_until_caught_up(feed(spark, source_dir, files_per_batch), handle, checkpoint, None)
