@@ -144,25 +144,22 @@ def _lessons(spark: SparkSession) -> DataFrame:
         F.get(around, draw(7, 6)), F.lit(" "), F.get(said, F.pmod(n, F.lit(8)).cast("int")), F.get(around, draw(8, 6))).alias("__text"))
 
 
-def fit_scorer(df: DataFrame, key: str = "doc_id", text: str = "text", max_documents: int = 20_000,
-               precision: float = 0.98, trees: int = 10) -> Scorer:
-    """Fit the trees on the candidates of about ``max_documents`` documents, chosen by a hash of ``key``.
+def fit_scorer(df: DataFrame, key: str = "doc_id", text: str = "text", precision: float = 0.98, trees: int = 10) -> Scorer:
+    """Fit the trees on the candidates of all documents.
 
-    A fifth of them is held out.  A generator's threshold is the lowest score at which
+    A fifth of the documents, chosen by a hash of ``key``, is held out.  A generator's threshold is the lowest score at which
     the share of held-out candidates that cover checked data reaches ``precision``; a
     generator that never reaches it reports nothing.  Some made-up texts are always added,
     so that the trees learn in small collections as they do in large ones.
     """
-    share = min(1.0, max_documents / max(1, df.count()))
-    draw = F.pmod(F.xxhash64(F.col(key)), F.lit(1_000_000))
-    drawn = df.where(draw < F.lit(int(share * 1_000_000))).select(F.col(key).cast("string").alias("__key"), F.col(text).alias("__text"))
-    sample = _candidates(drawn.unionByName(_lessons(df.sparkSession)), "__text")
+    texts = df.select(F.col(key).cast("string").alias("__key"), F.col(text).alias("__text"))
+    found = _candidates(texts.unionByName(_lessons(df.sparkSession)), "__text")
     rows = (
-        sample.select((F.pmod(F.xxhash64(F.lit("fold"), "__key"), F.lit(5)) == 0).alias("held_out"), F.explode_outer("__parts").alias("c"))  # the inner form searches the texts again to see if any part exists
+        found.select("__key", (F.pmod(F.xxhash64(F.lit("fold"), "__key"), F.lit(5)) == 0).alias("held_out"), F.explode_outer("__parts").alias("c"))  # the inner form searches the texts again to see if any part exists
         .where(F.col("c.rank") >= len(CHECKED))
-        .select("held_out", F.col("c.kind").alias("kind"), F.col("c.covered").cast("double").alias("label"),
+        .select("__key", "held_out", F.col("c.kind").alias("kind"), F.col("c.covered").cast("double").alias("label"),
                 F.col("c.features").alias("plain"), array_to_vector("c.features").alias("features"))
-        .repartition(4)
+        .repartition("__key")
         .persist()
     )
     try:
