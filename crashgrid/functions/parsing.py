@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second AM|PM, 12-hour clock.
-US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
+US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (0?[1-9]|1[0-2]):(\d{1,2}):(\d{1,2}) ([AaPp][Mm])\z"
 # year-month-dayThour:minute:second, no fraction and no zone.
 ISO_TIMESTAMP = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})\z"
 # An optional sign followed by digits only.
@@ -32,37 +32,24 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _piece(parts: Column, i: int) -> Column:
-    return F.get(parts, i).try_cast("int")
-
-
 def us_timestamp_or_null(c) -> Column:
     """``M/d/yyyy h:m:s AM`` text as TIMESTAMP_NTZ; NULL when unreadable.
 
     The hour must be 1 to 12; 12 AM is midnight and 12 PM is noon.  An
-    impossible calendar date such as 02/30 gives NULL.  The text is checked
-    once against the pattern and cut once into its seven pieces.
+    impossible calendar date such as 02/30 gives NULL.  The text is put into
+    ISO order and cast, with half a day added or taken off for the 12-hour clock.
     """
     c = _as_col(c)
-    parts = F.split(c, "[/ :]")
-    hour12 = _piece(parts, 3)
-    pm = F.upper(F.get(parts, 6)) == F.lit("PM")
-    hour24 = F.pmod(hour12, F.lit(12)) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
-    ts = F.try_make_timestamp_ntz(
-        _piece(parts, 2), _piece(parts, 0), _piece(parts, 1), hour24, _piece(parts, 4), _piece(parts, 5)
-    )
-    ok = c.rlike(US_TIMESTAMP) & hour12.between(1, 12) & (_piece(parts, 5) < 60)
-    return F.when(ok, ts)
+    ts = F.regexp_replace(c, US_TIMESTAMP, "$3-$1-$2 $4:$5:$6").try_cast("timestamp_ntz")
+    pm, twelve = F.upper(F.right(c, F.lit(2))) == F.lit("PM"), c.contains(" 12:")
+    half_day = F.make_dt_interval(hours=F.lit(12))
+    return F.when(c.rlike(US_TIMESTAMP), F.when(pm & ~twelve, ts + half_day).when(~pm & twelve, ts - half_day).otherwise(ts))
 
 
 def iso_timestamp_or_null(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` text as TIMESTAMP_NTZ; NULL when unreadable."""
     c = _as_col(c)
-    parts = F.split(c, "[-T:]")
-    ts = F.try_make_timestamp_ntz(
-        _piece(parts, 0), _piece(parts, 1), _piece(parts, 2), _piece(parts, 3), _piece(parts, 4), _piece(parts, 5)
-    )
-    return F.when(c.rlike(ISO_TIMESTAMP) & (_piece(parts, 5) < 60), ts)
+    return F.when(c.rlike(ISO_TIMESTAMP), c.try_cast("timestamp_ntz"))
 
 
 def int_or_null(c) -> Column:

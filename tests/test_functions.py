@@ -29,6 +29,12 @@ def test_us_timestamp_twelve_hour_clock(spark):
                    None, None, None, None]
 
 
+def test_us_timestamp_cuts_no_text_into_pieces(spark):
+    # Filters repeat an expression for each use, so it must stay cheap.
+    plan = spark.range(1).select(us_timestamp_or_null(F.col("id").cast("string")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan
+
+
 def test_us_timestamp_ignores_session_zone(spark):
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
