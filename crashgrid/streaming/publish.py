@@ -56,7 +56,8 @@ class StreamingPublisher:
         else:
             violations = self.spark.createDataFrame([], _violation_schema())
         violations = violations.join(days, calendar_date("violation_date") == days["DATE_R"], "left_semi")
-        rows = build_datatable(crashes, violations, self.index, self.start)
+        # Brought together by day, as every task that has rows of a day writes a file for it.
+        rows = build_datatable(crashes, violations, self.index, self.start).hint("rebalance", "DATE_R")
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
