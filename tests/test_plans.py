@@ -36,3 +36,11 @@ def test_defect_ranking_limits_inside_groups(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     plan = R.road_defect_hotspots(ctx.datatable(spark, d))._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_positions_are_read_once(spark):
+    lines = spark.createDataFrame([("-87.6", "41.9", 1), ("0", "41.9", 2), (None, "41.9", 3)], "x string, y string, id int")
+    placed = ctx.located(lines, "x", "y", "id")
+    assert sorted(placed.collect(), key=lambda r: r.id) == [(1, -87.6, 41.9), (2, None, None), (3, None, None)]
+    plan = placed.where("lon IS NOT NULL AND lat > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan and not any("RLIKE" in line for line in plan.splitlines() if "Filter" in line.split("(")[0])
