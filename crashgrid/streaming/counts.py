@@ -22,10 +22,12 @@ from crashgrid.sources.sinks import last_per_key
 from crashgrid.streaming.common import feed, read_batches, run_until_caught_up, write_batch
 
 
-def _count_batches(spark: SparkSession, source_dir: str, table: str, checkpoint: str, files_per_batch: int,
-                   count: Callable[[DataFrame], DataFrame]) -> None:
-    run_until_caught_up(feed(spark, source_dir, files_per_batch),
-                        lambda batch, batch_id: write_batch(count(batch), table, batch_id), checkpoint)
+def _count_batches(lines: DataFrame, table: str, checkpoint: str, count: Callable[[DataFrame], DataFrame]) -> None:
+    """Count the stream ``lines`` batch by batch.
+
+    A batch holds every column of its stream, read or not, so ``lines`` should have only those that ``count`` needs.
+    """
+    run_until_caught_up(lines, lambda batch, batch_id: write_batch(count(batch), table, batch_id), checkpoint)
 
 
 def daily_crash_counts_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
@@ -35,8 +37,9 @@ def daily_crash_counts_stream(spark: SparkSession, source_dir: str, table: str,
     Lines without a readable date belong to no day.
     """
     day = calendar_date(us_timestamp_or_null(F.col("CRASH_DATE"))).alias("crash_day")
-    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, lambda batch: batch.groupBy(
-        day, "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines")).where(F.col("crash_day").isNotNull()))
+    lines = feed(spark, source_dir, files_per_batch).select(day, "CRASH_RECORD_ID")
+    _count_batches(lines, table, checkpoint, lambda batch: batch.where(F.col("crash_day").isNotNull()).groupBy(
+        "crash_day", "CRASH_RECORD_ID").agg(F.count(F.lit(1)).alias("lines")))
 
 
 def daily_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -48,13 +51,14 @@ def daily_counts(spark: SparkSession, table: str) -> DataFrame:
 def hourly_windows_stream(spark: SparkSession, source_dir: str, table: str, checkpoint: str,
                           files_per_batch: int = 1) -> None:
     """Count crash lines per one-hour window of wall-clock time; see :func:`hourly_windows`."""
+    lines = feed(spark, source_dir, files_per_batch).select(us_timestamp_or_null(F.col("CRASH_DATE")).alias("ts"))
+
     def count(batch: DataFrame) -> DataFrame:
-        lines = batch.select(us_timestamp_or_null(F.col("CRASH_DATE")).alias("ts")).where(F.col("ts").isNotNull())
-        return lines.groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("lines")).select(
+        return batch.where(F.col("ts").isNotNull()).groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("lines")).select(
             F.col("window.start").cast("timestamp_ntz").alias("window_start"),
             F.col("window.end").cast("timestamp_ntz").alias("window_end"), "lines")
 
-    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, count)
+    _count_batches(lines, table, checkpoint, count)
 
 
 def hourly_windows(spark: SparkSession, table: str) -> DataFrame:
@@ -65,12 +69,14 @@ def hourly_windows(spark: SparkSession, table: str) -> DataFrame:
 def area_counts_stream(spark: SparkSession, source_dir: str, index: AreaIndex, table: str, checkpoint: str,
                        files_per_batch: int = 1) -> None:
     """Count lines per area and crash record, batch by batch; see :func:`area_counts`."""
+    lines = feed(spark, source_dir, files_per_batch).select(
+        float_or_zero("LONGITUDE").alias("lon"), float_or_zero("LATITUDE").alias("lat"), "CRASH_RECORD_ID")
+
     def count(batch: DataFrame) -> DataFrame:
-        lines = batch.select(float_or_zero("LONGITUDE").alias("lon"), float_or_zero("LATITUDE").alias("lat"), "CRASH_RECORD_ID")
-        return tag_area(lines, index, "lon", "lat", "CRASH_PLACE").groupBy("CRASH_PLACE", "CRASH_RECORD_ID").agg(
+        return tag_area(batch, index, "lon", "lat", "CRASH_PLACE").groupBy("CRASH_PLACE", "CRASH_RECORD_ID").agg(
             F.count(F.lit(1)).alias("lines"))
 
-    _count_batches(spark, source_dir, table, checkpoint, files_per_batch, count)
+    _count_batches(lines, table, checkpoint, count)
 
 
 def area_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -1,8 +1,10 @@
-"""Counts over camera pages that re-send rows; all rows are made up."""
+"""Running counts and splits of both feeds; all rows are made up."""
 
+import datetime as dt
 import os
 
-from crashgrid.streaming import counts
+from crashgrid.operators.spatial import AreaIndex
+from crashgrid.streaming import counts, quarantine
 
 
 def page(spark, folder, number, rows):
@@ -32,3 +34,27 @@ def test_resent_rows_move_their_counts(spark, scratch):
     assert totals() == [("c1", 3, 2, 13)]
     week = counts.violation_weekday_counts(spark, table).collect()
     assert [(r.weekday, r.weekday_no, r.camera_rows, r.violations) for r in week] == [("Tuesday", 2, 2, 13)]
+
+
+def crash_feed(spark, folder):
+    """Three lines, of which the last is ten days late, with a text that no count needs."""
+    rows = [(0, "a", "01/01/2023 10:05:00 AM", "0.3"), (1, "b", "01/12/2023 10:50:00 PM", "0.3"), (2, "a", "01/02/2023 10:59:59 PM", "7")]
+    spark.createDataFrame([(*r, "0.4", "unread") for r in rows],
+                          "src_pos long, CRASH_RECORD_ID string, CRASH_DATE string, LONGITUDE string, LATITUDE string, STREET_NAME string"
+                          ).coalesce(1).write.parquet(folder)
+    return folder
+
+
+def batch_columns(module, monkeypatch):
+    """Record the columns of every stream that ``module`` runs; a batch holds them all."""
+    seen, run = [], module.run_until_caught_up
+    monkeypatch.setattr(module, "run_until_caught_up", lambda stream, *rest: (seen.append(stream.columns), run(stream, *rest)))
+    return seen
+
+
+def test_hourly_batches_hold_only_the_time(spark, scratch, monkeypatch):
+    seen = batch_columns(counts, monkeypatch)
+    counts.hourly_windows_stream(spark, crash_feed(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/progress")
+    got = sorted((r.window_start, r.window_end - r.window_start, r.lines) for r in counts.hourly_windows(spark, f"{scratch}/table").collect())
+    assert got == [(dt.datetime(2023, 1, d, h), dt.timedelta(hours=1), 1) for d, h in ((1, 10), (2, 22), (12, 22))]
+    assert seen == [["ts"]]
