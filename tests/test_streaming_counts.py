@@ -58,3 +58,12 @@ def test_hourly_batches_hold_only_the_time(spark, scratch, monkeypatch):
     got = sorted((r.window_start, r.window_end - r.window_start, r.lines) for r in counts.hourly_windows(spark, f"{scratch}/table").collect())
     assert got == [(dt.datetime(2023, 1, d, h), dt.timedelta(hours=1), 1) for d, h in ((1, 10), (2, 22), (12, 22))]
     assert seen == [["ts"]]
+
+
+def test_area_batches_hold_only_place_and_record(spark, scratch, monkeypatch):
+    seen = batch_columns(counts, monkeypatch)
+    square = [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]]
+    index = AreaIndex(spark.createDataFrame([(0, "A", square)], "area_pos int, community string, geometry array<array<array<array<double>>>>"), 0.5)
+    counts.area_counts_stream(spark, crash_feed(spark, f"{scratch}/feed"), index, f"{scratch}/table", f"{scratch}/progress")
+    assert {tuple(r) for r in counts.area_counts(spark, f"{scratch}/table").collect()} == {("A", 2, 2), (None, 1, 1)}
+    assert seen == [["lon", "lat", "CRASH_RECORD_ID"]]
