@@ -67,3 +67,10 @@ def test_area_batches_hold_only_place_and_record(spark, scratch, monkeypatch):
     counts.area_counts_stream(spark, crash_feed(spark, f"{scratch}/feed"), index, f"{scratch}/table", f"{scratch}/progress")
     assert {tuple(r) for r in counts.area_counts(spark, f"{scratch}/table").collect()} == {("A", 2, 2), (None, 1, 1)}
     assert seen == [["lon", "lat", "CRASH_RECORD_ID"]]
+
+
+def test_daily_batches_hold_only_day_and_record(spark, scratch, monkeypatch):
+    seen = batch_columns(counts, monkeypatch)
+    counts.daily_crash_counts_stream(spark, crash_feed(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/progress")
+    assert {tuple(r) for r in counts.daily_counts(spark, f"{scratch}/table").collect()} == {(dt.date(2023, 1, d), 1, 1) for d in (1, 2, 12)}
+    assert seen == [["crash_day", "CRASH_RECORD_ID"]]
