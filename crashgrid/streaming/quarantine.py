@@ -22,9 +22,7 @@ from crashgrid.streaming.common import feed, read_batches, run_until_caught_up,
 
 def late_quarantine_stream(spark: SparkSession, source_dir: str, on_time: str, late: str, marks: str,
                            checkpoint: str, days: int = 7, files_per_batch: int = 1) -> None:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select("src_pos", "CRASH_RECORD_ID",
-                             us_timestamp_or_null(F.col("CRASH_DATE")).alias("CRASH_DATE"))
+    def handle(lines: DataFrame, batch_id: int) -> None:
         earlier = read_batches(spark, marks, before=batch_id)
         judged = late_lines(lines, "CRASH_DATE", "src_pos", days)
         prior = earlier.agg(F.max("mark")).first()[0] if earlier is not None else None
@@ -42,4 +40,7 @@ def late_quarantine_stream(spark: SparkSession, source_dir: str, on_time: str, l
         write_batch(out.where(~F.col("late")), on_time, batch_id)
         write_batch(lines.agg(F.max("CRASH_DATE").alias("mark")), marks, batch_id)
 
-    run_until_caught_up(feed(spark, source_dir, files_per_batch), handle, checkpoint)
+    # Chosen before the batches are cut, as a batch holds every column of its stream, read or not.
+    stream = feed(spark, source_dir, files_per_batch).select(
+        "src_pos", "CRASH_RECORD_ID", us_timestamp_or_null(F.col("CRASH_DATE")).alias("CRASH_DATE"))
+    run_until_caught_up(stream, handle, checkpoint)

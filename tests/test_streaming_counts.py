@@ -74,3 +74,11 @@ def test_daily_batches_hold_only_day_and_record(spark, scratch, monkeypatch):
     counts.daily_crash_counts_stream(spark, crash_feed(spark, f"{scratch}/feed"), f"{scratch}/table", f"{scratch}/progress")
     assert {tuple(r) for r in counts.daily_counts(spark, f"{scratch}/table").collect()} == {(dt.date(2023, 1, d), 1, 1) for d in (1, 2, 12)}
     assert seen == [["crash_day", "CRASH_RECORD_ID"]]
+
+
+def test_late_split_batches_hold_only_what_is_kept(spark, scratch, monkeypatch):
+    seen = batch_columns(quarantine, monkeypatch)
+    quarantine.late_quarantine_stream(spark, crash_feed(spark, f"{scratch}/feed"), *[f"{scratch}/{t}" for t in ("on_time", "late", "marks", "progress")])
+    assert [r.src_pos for r in spark.read.parquet(f"{scratch}/late").collect()] == [2]
+    assert {r.src_pos for r in spark.read.parquet(f"{scratch}/on_time").collect()} == {0, 1}
+    assert seen == [["src_pos", "CRASH_RECORD_ID", "CRASH_DATE"]]
