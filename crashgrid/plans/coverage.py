@@ -35,6 +35,7 @@ def best_sites(points: DataFrame, k: int = 20, size: float = 0.002, metres: floa
     Points per site are counted once.  After each choice only the points that it covers are looked at again, to take
     them off the sites that they also lie near.
     """
+    tall = math.degrees(metres / EARTH_RADIUS_M) * 1.000001
     points = points.select("lon", "lat").checkpoint()
     total, open_points = points.count(), points
     counts, chosen = _sites_near(points, size, metres).checkpoint(), []
@@ -44,7 +45,8 @@ def best_sites(points: DataFrame, k: int = 20, size: float = 0.002, metres: floa
             break
         chosen.append(best[0])
         at = [F.lit((c + 0.5) * size) for c in best[0][:2]]
-        covered = distance_m(F.col("lon"), F.col("lat"), *at) <= metres
+        # Latitudes alone rule out most points, which then need no distance to any of the sites chosen so far.
+        covered = (F.abs(F.col("lat") - at[1]) <= tall) & (distance_m(F.col("lon"), F.col("lat"), *at) <= metres)
         gone = _sites_near(open_points.where(covered), size, metres).withColumnRenamed("n", "_gone")
         counts = counts.join(gone, ["cell_x", "cell_y"], "left").select(
             "cell_x", "cell_y", (F.col("n") - F.coalesce("_gone", F.lit(0))).alias("n")).checkpoint()
